@@ -1,0 +1,18 @@
+"""Joins to small dimensions, broadcast only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+
+    The check is an action that stops after ``max_rows + 1`` rows.  Above
+    the bound the frame is returned unchanged and Spark plans a shuffle
+    join (which adaptive execution may still turn into a broadcast once
+    the real size is known).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
