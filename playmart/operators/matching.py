@@ -92,3 +92,25 @@ def near_miss_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
         & (F.abs(probe["length"] - cat["duration"]) <= F.lit(NEAR_LENGTH_GAP))
     )
     return probe.join(cat, cond, "left_semi").select(*PLAY_KEYS, "events")
+
+
+# Reference SQL (DuckDB) over ``listen_events`` and ``song_catalog``.
+UNMATCHED_PLAYS_SQL = """
+SELECT song, artist, length, count(*) AS events
+FROM listen_events e
+WHERE page = 'NextSong' AND NOT EXISTS (
+  SELECT 1 FROM song_catalog s
+  WHERE s.title = e.song AND s.artist_name = e.artist AND s.duration = e.length)
+GROUP BY song, artist, length
+"""
+
+MULTI_MATCH_PLAYS_SQL = """
+WITH ids AS (
+  SELECT title, artist_name, duration, count(DISTINCT song_id) AS song_ids
+  FROM song_catalog GROUP BY title, artist_name, duration HAVING count(DISTINCT song_id) >= 2)
+SELECT e.song, e.artist, e.length, any_value(i.song_ids) AS song_ids, count(*) AS events
+FROM listen_events e
+JOIN ids i ON i.title = e.song AND i.artist_name = e.artist AND i.duration = e.length
+WHERE e.page = 'NextSong'
+GROUP BY e.song, e.artist, e.length
+"""

@@ -53,25 +53,25 @@ def width_counts(df: DataFrame, table_name: str, widths: dict[str, int]) -> Data
     return out.select("table_name", "column_name", F.col("max_width").cast("int"), "over_count")
 
 
-def violations(df: DataFrame, spec: TableSpec, check_widths: bool = True) -> dict[str, int]:
-    """Count NULLs in required columns and over-wide strings in one pass."""
+def violations(df: DataFrame, spec: TableSpec) -> dict[str, int]:
+    """Count NULLs in required columns and over-wide checked strings in one pass."""
     exprs, labels = [], []
     for c in spec.required:
         exprs.append(F.count_if(F.col(c).isNull()))
         labels.append(f"{c} is null")
-    if check_widths:
-        for c, w in spec.string_widths().items():
-            exprs.append(F.count_if(F.length(F.col(c)) > F.lit(w)))
-            labels.append(f"{c} longer than {w}")
+    for c in spec.checked_widths:
+        w = spec.width_of(c)
+        exprs.append(F.count_if(F.length(F.col(c)) > F.lit(w)))
+        labels.append(f"{c} longer than {w}")
     if not exprs:
         return {}
     row = df.agg(*[e.alias(f"_v{i}") for i, e in enumerate(exprs)]).first()
     return {labels[i]: int(row[i]) for i in range(len(labels)) if row[i]}
 
 
-def require_valid(df: DataFrame, spec: TableSpec, check_widths: bool = True) -> None:
+def require_valid(df: DataFrame, spec: TableSpec) -> None:
     """Raise ``DataQualityError`` if ``df`` breaks ``spec``'s constraints."""
-    bad = violations(df, spec, check_widths)
+    bad = violations(df, spec)
     if bad:
         detail = ", ".join(f"{k}: {v} rows" for k, v in sorted(bad.items()))
         raise DataQualityError(f"{spec.name}: {detail}")

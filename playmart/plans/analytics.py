@@ -15,12 +15,11 @@ from playmart.operators.joins import broadcast_if_small
 from playmart.operators.topk import top_k, top_k_per_group
 from playmart.plans.star import DIM_TIME_SQL, DIM_USERS_SQL, SONGPLAY_ROWS_SQL
 
-ONE = F.lit(1)
 
 
 def top_songs_counts(fact: DataFrame, songs: DataFrame) -> DataFrame:
     """Joined fact rows per title (a song id listed twice counts each fact twice)."""
-    per_song = fact.groupBy("song_id").agg(F.count(ONE).alias("n"))
+    per_song = fact.groupBy("song_id").agg(F.count("*").alias("n"))
     joined = per_song.join(songs.select("song_id", "title"), "song_id", "inner")
     return joined.groupBy("title").agg(F.sum("n").cast("long").alias("play_count"))
 
@@ -32,7 +31,7 @@ def top_songs(fact: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
 
 def top_locations(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` locations with most fact rows; NULL is a group, sorted last."""
-    counts = fact.groupBy("location").agg(F.count(ONE).alias("play_count"))
+    counts = fact.groupBy("location").agg(F.count("*").alias("play_count"))
     return top_k(counts, k, "play_count", ["location"])
 
 
@@ -42,7 +41,7 @@ def users_by_level(users: DataFrame) -> DataFrame:
 
 
 def top_artists(fact: DataFrame, k: int = 10) -> DataFrame:
-    counts = fact.groupBy("artist_id").agg(F.count(ONE).alias("play_count"))
+    counts = fact.groupBy("artist_id").agg(F.count("*").alias("play_count"))
     return top_k(counts, k, "play_count", ["artist_id"])
 
 
@@ -53,20 +52,20 @@ def plays_per_day(fact: DataFrame) -> DataFrame:
     user, then day) rather than an Expand over several distinct columns.
     """
     per_session = fact.groupBy(F.to_date("start_time").alias("day"), "user_id", "session_id").agg(
-        F.count(ONE).alias("n")
+        F.count("*").alias("n")
     )
     per_user = per_session.groupBy("day", "user_id").agg(
-        F.sum("n").alias("n"), F.count(ONE).alias("s")
+        F.sum("n").alias("n"), F.count("*").alias("s")
     )
     return per_user.groupBy("day").agg(
         F.sum("n").cast("long").alias("plays"),
-        F.count(ONE).alias("users"),
+        F.count("*").alias("users"),
         F.sum("s").cast("long").alias("sessions"),
     )
 
 
 def _per_second(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("start_time").agg(F.count(ONE).alias("n"))
+    return fact.groupBy("start_time").agg(F.count("*").alias("n"))
 
 
 def plays_by_hour_weekday(fact: DataFrame, time: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def plays_by_week(fact: DataFrame, time: DataFrame) -> DataFrame:
 
 
 def top_songs_by_level(fact: DataFrame, k: int = 5) -> DataFrame:
-    counts = fact.groupBy("level", "song_id").agg(F.count(ONE).alias("play_count"))
+    counts = fact.groupBy("level", "song_id").agg(F.count("*").alias("play_count"))
     ranked = top_k_per_group(counts, ["level"], k, "play_count", ["song_id"])
     return ranked.select("level", F.col("rank").cast("int"), "song_id", "play_count")
 
@@ -90,7 +89,7 @@ def top_songs_by_level(fact: DataFrame, k: int = 5) -> DataFrame:
 def user_play_counts(fact: DataFrame) -> DataFrame:
     """Per user: fact rows, distinct songs, first and last play second."""
     per_song = fact.groupBy("user_id", "song_id").agg(
-        F.count(ONE).alias("n"), F.min("start_time").alias("f"), F.max("start_time").alias("l")
+        F.count("*").alias("n"), F.min("start_time").alias("f"), F.max("start_time").alias("l")
     )
     return per_song.groupBy("user_id").agg(
         F.sum("n").cast("long").alias("plays"),
@@ -102,7 +101,7 @@ def user_play_counts(fact: DataFrame) -> DataFrame:
 
 def paid_share_by_location(fact: DataFrame) -> DataFrame:
     agg = fact.groupBy("location").agg(
-        F.count(ONE).alias("plays"),
+        F.count("*").alias("plays"),
         F.count_if(F.col("level") == F.lit("paid")).alias("paid_plays"),
     )
     return agg.withColumn("paid_share", F.col("paid_plays").cast("double") / F.col("plays"))
@@ -117,7 +116,7 @@ def songs_never_played(songs: DataFrame, fact: DataFrame) -> DataFrame:
 def top_locations_by_month(fact: DataFrame, k: int = 3) -> DataFrame:
     counts = fact.groupBy(
         F.year("start_time").alias("year"), F.month("start_time").alias("month"), "location"
-    ).agg(F.count(ONE).alias("plays"))
+    ).agg(F.count("*").alias("plays"))
     ranked = top_k_per_group(counts, ["year", "month"], k, "plays", ["location"])
     return ranked.select("year", "month", F.col("rank").cast("int"), "location", "plays")
 
@@ -132,13 +131,13 @@ def plays_by_current_level(fact: DataFrame, users: DataFrame, max_broadcast_rows
     """
     dim = broadcast_if_small(users.select("user_id", "level"), max_broadcast_rows)
     joined = fact.select("user_id").join(dim, "user_id", "inner")
-    return joined.groupBy(F.col("level").alias("current_level")).agg(F.count(ONE).alias("plays"))
+    return joined.groupBy(F.col("level").alias("current_level")).agg(F.count("*").alias("plays"))
 
 
 def plays_by_title_colocated(fact: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays per title from a join on ``song_id`` of two tables bucketed on it."""
     joined = fact.select("song_id").join(songs.select("song_id", "title"), "song_id", "inner")
-    return joined.groupBy("title").agg(F.count(ONE).alias("play_count"))
+    return joined.groupBy("title").agg(F.count("*").alias("play_count"))
 
 
 # Reference SQL (DuckDB) over ``listen_events`` and ``song_catalog``.

@@ -25,6 +25,8 @@ class TableSpec:
     key: str | None = None
     sort_key: str | None = None
     bucket_key: str | None = None
+    # String columns whose declared width is enforced when the table is built.
+    checked_widths: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -94,6 +96,7 @@ SONGS = TableSpec(
     key="song_id",
     sort_key="song_id",
     bucket_key="song_id",
+    checked_widths=("song_id", "artist_id", "title"),
 )
 
 ARTISTS = TableSpec(

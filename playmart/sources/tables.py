@@ -56,7 +56,7 @@ class Warehouse:
         return f"{quote(self.database)}.{quote(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{quote(self.database)}.{quote(name)}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -130,6 +130,29 @@ class Warehouse:
         self.publish(self.stage(df, spec, layout, run_id), spec.name)
         return self.read(spec.name)
 
+    # ------------------------------------------------------- batch logs
+    def batch_log_path(self, name: str) -> str:
+        return path_join(self.root, name, "batches")
+
+    def create_batch_log(self, spec: TableSpec) -> None:
+        """Create an append-only table stored as one folder per load batch."""
+        cols = ", ".join(f"{quote(f.name)} {_sql_type(f.dataType)}" for f in spec.schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(spec.name)} ({cols}) USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{self.batch_log_path(spec.name)}'"
+        )
+
+    def write_batch(self, df: DataFrame, spec: TableSpec, batch_id: str) -> DataFrame:
+        """Write one batch of a batch-log table; rewriting a batch replaces it.
+
+        Returns the batch as stored.
+        """
+        path = path_join(self.batch_log_path(spec.name), f"batch-{batch_id}")
+        data = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        data.write.mode("overwrite").parquet(path)
+        self.spark.catalog.refreshTable(self.qualified(spec.name))
+        return self.spark.read.schema(spec.schema).parquet(path)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to an existing table, matching columns by name."""
         target = self.read(name)
