@@ -343,32 +343,31 @@ def audit_foreign_key(spark, folder):
 
 
 # ---------------------------------------------------------------- loading
+def _staged_lines(spark, folder):
+    location = scratch_location(spark, "parsed_lines")
+    return loading.stage_log_lines(st.log_lines(spark, folder), st.event_paths(spark, folder), location)
+
+
 def quarantine_bad_log_lines(spark, folder):
-    parsed = loading.parse_log_lines(st.log_lines(spark, folder), st.event_paths(spark, folder))
-    return loading.bad_log_lines(parsed)
+    return _staged_lines(spark, folder)[1]
 
 
 def quarantine_bad_song_docs(spark, folder):
-    return loading.bad_song_docs(loading.parse_song_docs(st.song_docs(spark, folder)))
+    return loading.stage_song_docs(st.song_docs(spark, folder), scratch_location(spark, "parsed_docs"))[1]
 
 
 def late_log_lines(spark, folder):
-    parsed = loading.parse_log_lines(st.log_lines(spark, folder), st.event_paths(spark, folder))
-    return loading.late_log_lines(parsed)
+    return loading.late_log_lines(_staged_lines(spark, folder)[0])
 
 
 def load_staging_events(spark, folder):
     wh = new_warehouse(spark, "stage_events")
-    parsed = loading.parse_log_lines(st.log_lines(spark, folder), st.event_paths(spark, folder))
-    wh.replace(loading.bad_log_lines(parsed), pipeline.LINE_QUARANTINE, "plain")
-    return wh.replace(loading.staged_events(parsed), STAGING_EVENTS, "plain")
+    return pipeline.load_staging_events(wh, st.log_lines(spark, folder), st.event_paths(spark, folder))
 
 
 def load_staging_songs(spark, folder):
     wh = new_warehouse(spark, "stage_songs")
-    parsed = loading.parse_song_docs(st.song_docs(spark, folder))
-    wh.replace(loading.bad_song_docs(parsed), pipeline.DOC_QUARANTINE, "plain")
-    return wh.replace(loading.staged_songs(parsed), STAGING_SONGS, "plain")
+    return pipeline.load_staging_songs(wh, st.song_docs(spark, folder))
 
 
 def load_staging(spark, folder):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playmart.functions.time import start_time
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.files import file_date
-from playmart.sources.json_records import bad_rows, good_rows, key_path, parse_records
+from playmart.sources.json_records import bad_rows, good_rows, key_path, parse_records, split_by_reason
 
 LINE_KEYS = ["path", "line_no"]
 DOC_KEYS = ["path"]
@@ -47,6 +47,20 @@ def parse_song_docs(docs: DataFrame) -> DataFrame:
     return parse_records(docs, "body", STAGING_SONGS, mapping, DOC_KEYS)
 
 
+def stage_log_lines(lines: DataFrame, paths: DataFrame | dict[str, str], location: str):
+    """Parse log lines once into ``location``; return (good lines, bad lines).
+
+    Good lines keep ``path`` and ``line_no`` beside the staged columns; bad
+    lines are ``(path, line_no, reason)``.
+    """
+    return split_by_reason(parse_log_lines(lines, paths), STAGING_EVENTS, LINE_KEYS, location)
+
+
+def stage_song_docs(docs: DataFrame, location: str):
+    """Parse song files once into ``location``; return (good files, bad files)."""
+    return split_by_reason(parse_song_docs(docs), STAGING_SONGS, DOC_KEYS, location)
+
+
 def staged_events(parsed_lines: DataFrame) -> DataFrame:
     return good_rows(parsed_lines, STAGING_EVENTS)
 
@@ -65,9 +79,9 @@ def bad_song_docs(parsed_docs: DataFrame) -> DataFrame:
     return bad_rows(parsed_docs, DOC_KEYS)
 
 
-def late_log_lines(parsed_lines: DataFrame) -> DataFrame:
+def late_log_lines(good_lines: DataFrame) -> DataFrame:
     """Good lines filed under a later day than their event's UTC date."""
-    good = parsed_lines.where(F.col("reason").isNull() & F.col("ts").isNotNull())
+    good = good_lines.where(F.col("ts").isNotNull())
     dated = good.select(
         "path",
         "line_no",

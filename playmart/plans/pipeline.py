@@ -26,7 +26,7 @@ from playmart.operators.latest import latest_per_key
 from playmart.operators.quality import require_valid
 from playmart.plans import loading, star
 from playmart.schemas import (
-    ARTISTS, QUARANTINE, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME,
+    ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME,
     USERS, USERS_MAX_TS, TableSpec, _struct,
 )
 from playmart.sources.files import file_date
@@ -59,7 +59,6 @@ LAYOUTS = {
     USERS_STATE.name: "sorted",
     STAGING_EVENTS.name: "plain",
     STAGING_SONGS.name: "plain",
-    QUARANTINE.name: "plain",
     USERS_MAX_TS.name: "sorted",
     USERS.name: "sorted",
     SONGS.name: "bucketed",
@@ -69,6 +68,7 @@ LAYOUTS = {
 }
 
 STAGING_ORDER = (STAGING_EVENTS, STAGING_SONGS)
+QUARANTINES = (LINE_QUARANTINE, DOC_QUARANTINE)
 STAR_ORDER = (USERS_MAX_TS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
 ETL_TABLES = STAGING_ORDER + STAR_ORDER
 
@@ -96,21 +96,44 @@ def _notify(on_publish: Callable[[str], None] | None, name: str) -> None:
 
 
 def reset_schema(wh: Warehouse) -> None:
-    """Drop the eight tables and the quarantine, then create them empty."""
-    for spec in ETL_TABLES + (QUARANTINE,):
+    """Drop the eight tables and the quarantines, then create them empty."""
+    for spec in ETL_TABLES + QUARANTINES:
         wh.drop(spec.name)
-    for spec in ETL_TABLES + (QUARANTINE,):
+    for spec in ETL_TABLES + QUARANTINES:
         wh.create_empty(spec, LAYOUTS[spec.name])
 
 
-def quarantine_rows(bad_lines: DataFrame, bad_docs: DataFrame) -> DataFrame:
-    lines = bad_lines.select(
-        F.lit("log").alias("source"), "path", F.col("line_no").cast("int"), "reason"
-    )
-    docs = bad_docs.select(
-        F.lit("song").alias("source"), "path", F.lit(None).cast("int").alias("line_no"), "reason"
-    )
-    return lines.unionByName(docs)
+def load_staging_events(
+    wh: Warehouse, lines: DataFrame, paths: DataFrame, run_id: str | None = None,
+    on_publish: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Stage log lines into ``staging_events`` and ``quarantine_log_lines``.
+
+    The lines are parsed once into a version folder of ``staging_events``;
+    both tables are then registered over its good and bad halves, so the
+    staged rows are written exactly once.
+    """
+    location = wh.new_version_path(STAGING_EVENTS.name)
+    loading.stage_log_lines(lines, paths, location)
+    wh.adopt(f"{location}/_good=false", LINE_QUARANTINE, run_id)
+    _notify(on_publish, LINE_QUARANTINE.name)
+    staged = wh.adopt(f"{location}/_good=true", STAGING_EVENTS, run_id)
+    _notify(on_publish, STAGING_EVENTS.name)
+    return staged
+
+
+def load_staging_songs(
+    wh: Warehouse, docs: DataFrame, run_id: str | None = None,
+    on_publish: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Stage song files into ``staging_songs`` and ``quarantine_song_docs``."""
+    location = wh.new_version_path(STAGING_SONGS.name)
+    loading.stage_song_docs(docs, location)
+    wh.adopt(f"{location}/_good=false", DOC_QUARANTINE, run_id)
+    _notify(on_publish, DOC_QUARANTINE.name)
+    staged = wh.adopt(f"{location}/_good=true", STAGING_SONGS, run_id)
+    _notify(on_publish, STAGING_SONGS.name)
+    return staged
 
 
 def load_staging(
@@ -119,39 +142,20 @@ def load_staging(
     run_id: str | None = None,
     on_publish: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Stage events, then songs, and quarantine bad records.
+    """Stage events, then songs, quarantining bad records.
 
-    Returns ``(table_name, loaded_rows, rejected_rows)``.  Each raw dataset
-    is parsed once; the parse is kept on executors while its good rows and
-    its bad rows are written (a lost executor recomputes its share).
+    Returns ``(table_name, loaded_rows, rejected_rows)``.
     """
-    spark = wh.spark
-    parsed_lines = loading.parse_log_lines(raw.lines, raw.paths).persist(StorageLevel.MEMORY_AND_DISK)
-    parsed_docs = loading.parse_song_docs(raw.docs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.replace(loading.staged_events(parsed_lines), STAGING_EVENTS, "plain", run_id)
-        _notify(on_publish, STAGING_EVENTS.name)
-        wh.replace(loading.staged_songs(parsed_docs), STAGING_SONGS, "plain", run_id)
-        _notify(on_publish, STAGING_SONGS.name)
-        bad = quarantine_rows(loading.bad_log_lines(parsed_lines), loading.bad_song_docs(parsed_docs))
-        wh.replace(bad, QUARANTINE, "plain", run_id)
-        _notify(on_publish, QUARANTINE.name)
-    finally:
-        parsed_lines.unpersist()
-        parsed_docs.unpersist()
+    load_staging_events(wh, raw.lines, raw.paths, run_id, on_publish)
+    load_staging_songs(wh, raw.docs, run_id, on_publish)
     return staging_report(wh)
 
 
 def staging_report(wh: Warehouse) -> DataFrame:
     """Rows loaded into each staging table and records rejected for it."""
-    q = wh.read(QUARANTINE.name)
-    rejected = {
-        r["source"]: r["n"]
-        for r in q.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
     rows = [
-        (STAGING_EVENTS.name, wh.read(STAGING_EVENTS.name).count(), rejected.get("log", 0)),
-        (STAGING_SONGS.name, wh.read(STAGING_SONGS.name).count(), rejected.get("song", 0)),
+        (STAGING_EVENTS.name, wh.read(STAGING_EVENTS.name).count(), wh.read(LINE_QUARANTINE.name).count()),
+        (STAGING_SONGS.name, wh.read(STAGING_SONGS.name).count(), wh.read(DOC_QUARANTINE.name).count()),
     ]
     return wh.spark.createDataFrame(rows, "table_name string, loaded_rows bigint, rejected_rows bigint")
 
@@ -221,7 +225,7 @@ def run_etl(
 
     if not resume:
         reset_schema(wh)
-    if not (resume and done(STAGING_ORDER + (QUARANTINE,))):
+    if not (resume and done(STAGING_ORDER + QUARANTINES)):
         load_staging(wh, raw, run_id, on_publish)
     if not (resume and done(STAR_ORDER)):
         events = wh.read(STAGING_EVENTS.name)

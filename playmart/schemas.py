@@ -140,9 +140,3 @@ SONGPLAY_COLUMNS = [c for c in SONGPLAYS.columns if c != "songplay_id"]
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (USERS_MAX_TS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
-
-# Quarantine of raw records that could not be staged.
-QUARANTINE = TableSpec(
-    name="quarantine",
-    schema=_struct(("source", S), ("path", S), ("line_no", I), ("reason", S)),
-)

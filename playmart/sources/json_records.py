@@ -47,36 +47,28 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(f"^{_WS}$")
 
 
-def parse_object(text: Column) -> tuple[Column, Column]:
-    """``(variant, malformed)`` for a record that must be one JSON object."""
-    v = F.try_parse_json(text)
-    whole_object = text.rlike(f"^{_WS}\\{{") & text.rlike(f"\\}}{_WS}$")
-    return v, v.isNull() | ~whole_object
-
-
-def convert(v: Column, path: str, dtype: T.DataType) -> tuple[Column, Column]:
-    """``(typed value, type error)`` of the value at ``path``."""
-    raw = F.try_variant_get(v, path, "string")
-    text = F.when(raw != F.lit(""), raw)
-    if isinstance(dtype, T.StringType):
-        return text, F.lit(False)
+def object_shape(text: Column) -> Column:
+    """True when the text starts with ``{`` and ends with ``}`` (ignoring white space)."""
+    return text.rlike(f"^{_WS}\\{{") & text.rlike(f"\\}}{_WS}$")
+
+
+def _numeric(text: Column, dtype: T.DataType) -> Column:
+    """The text as a wide number, NULL when it does not parse."""
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        lo, hi = _INT_RANGES[dtype.simpleString()]
-        dec = text.try_cast("decimal(38,9)")
-        ok = (
-            dec.isNotNull()
-            & (dec == F.floor(dec))
-            & (dec >= F.lit(lo))
-            & (dec <= F.lit(hi))
-        )
-        return F.when(ok, dec.cast(dtype)), text.isNotNull() & ~ok
+        return text.try_cast("decimal(38,9)")
     if isinstance(dtype, T.DoubleType):
-        num = text.try_cast("double")
-        ok = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
-        return F.when(ok, num), text.isNotNull() & ~ok
+        return text.try_cast("double")
     raise TypeError(f"unsupported staged type {dtype}")
 
 
+def _fits(num: Column, dtype: T.DataType) -> Column:
+    """Whether a parsed number is a valid value of the column type."""
+    if isinstance(dtype, T.DoubleType):
+        return ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
+    lo, hi = _INT_RANGES[dtype.simpleString()]
+    return (num == F.floor(num)) & (num >= F.lit(lo)) & (num <= F.lit(hi))
+
+
 def parse_records(
     records: DataFrame,
     text_col: str,
@@ -89,40 +81,82 @@ def parse_records(
     ``paths`` maps staged column names to JSON paths; columns without a
     path are NULL.  ``keep`` lists record columns carried along (such as
     the file path and line number) for the quarantine.
+
+    The work is laid out in successive projections (parse once, extract
+    each path once, convert each value once, then check) so that no
+    expression is evaluated twice per record.
     """
     text = F.col(text_col)
+    fields = spec.schema.fields
     rows = records.where(~is_blank(text))
-    v, malformed = parse_object(text)
-    staged = rows.select(*keep, v.alias("_v"), malformed.alias("_malformed"))
+    parsed = rows.select(*keep, F.try_parse_json(text).alias("_v"), object_shape(text).alias("_shape"))
+    raw = parsed.select(
+        *keep,
+        (F.col("_v").isNull() | ~F.col("_shape")).alias("_malformed"),
+        *[
+            (F.try_variant_get(F.col("_v"), paths[f.name], "string") if f.name in paths
+             else F.lit(None).cast("string")).alias(f"_r{i}")
+            for i, f in enumerate(fields)
+        ],
+    )
+    texts = raw.select(
+        *keep, "_malformed",
+        *[F.when(F.col(f"_r{i}") != F.lit(""), F.col(f"_r{i}")).alias(f"_s{i}") for i in range(len(fields))],
+    )
+    numbers = texts.select(
+        *keep, "_malformed",
+        *[F.col(f"_s{i}") for i in range(len(fields))],
+        *[_numeric(F.col(f"_s{i}"), f.dataType).alias(f"_n{i}")
+          for i, f in enumerate(fields) if not isinstance(f.dataType, T.StringType)],
+    )
     values, type_errors = [], []
-    for field in spec.schema.fields:
-        path = paths.get(field.name)
-        if path is None:
-            values.append(F.lit(None).cast(field.dataType).alias(field.name))
+    for i, f in enumerate(fields):
+        if isinstance(f.dataType, T.StringType):
+            values.append(F.col(f"_s{i}").alias(f.name))
             continue
-        value, bad = convert(F.col("_v"), path, field.dataType)
-        values.append(value.alias(field.name))
-        type_errors.append(bad)
-    typed = staged.select(*keep, "_malformed", *values, *[
-        e.alias(f"_t{i}") for i, e in enumerate(type_errors)
-    ])
+        n = F.col(f"_n{i}")
+        ok = n.isNotNull() & _fits(n, f.dataType)
+        values.append(F.when(ok, n.cast(f.dataType)).alias(f.name))
+        type_errors.append(F.col(f"_s{i}").isNotNull() & ~ok)
     type_bad = F.lit(False)
-    for i in range(len(type_errors)):
-        type_bad = type_bad | F.col(f"_t{i}")
+    for e in type_errors:
+        type_bad = type_bad | e
+    typed = numbers.select(*keep, "_malformed", type_bad.alias("_type_bad"), *values)
     width_bad = F.lit(False)
     for c, w in spec.string_widths().items():
         width_bad = width_bad | F.coalesce(F.length(F.col(c)) > F.lit(w), F.lit(False))
     reason = (
         F.when(F.col("_malformed"), F.lit(REASON_MALFORMED))
-        .when(type_bad, F.lit(REASON_TYPE))
+        .when(F.col("_type_bad"), F.lit(REASON_TYPE))
         .when(width_bad, F.lit(REASON_WIDTH))
     )
     return typed.select(*keep, *spec.columns, reason.alias("reason"))
 
 
+def split_by_reason(parsed: DataFrame, spec: TableSpec, keep: list[str], location: str) -> tuple[DataFrame, DataFrame]:
+    """Write a parse once, partitioned good/bad, and read both sides back.
+
+    Filtering the parse on ``reason`` directly would let the optimizer push
+    the whole conversion into the filter and evaluate it twice; one
+    partitioned write evaluates it once, and each side is then a pruned
+    scan of stored rows (so it also survives executor loss).
+    """
+    spark = parsed.sparkSession
+    parsed.withColumn("_good", F.col("reason").isNull()).write.mode("errorifexists").partitionBy(
+        "_good"
+    ).parquet(location)
+    schema = T.StructType(parsed.schema.fields + [T.StructField("_good", T.BooleanType())])
+    stored = spark.read.schema(schema).parquet(location)
+    good = stored.where(F.col("_good")).select(*keep, *spec.columns)
+    bad = stored.where(~F.col("_good")).select(*keep, "reason")
+    return good, bad
+
+
 def good_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Good records of a parse that is already materialized (cached or stored)."""
     return parsed.where(F.col("reason").isNull()).select(*spec.columns)
 
 
 def bad_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """Bad records of a parse that is already materialized (cached or stored)."""
     return parsed.where(F.col("reason").isNotNull()).select(*keep, "reason")

@@ -116,6 +116,30 @@ class Warehouse:
             )
         return staging
 
+    def new_version_path(self, name: str) -> str:
+        """A fresh folder for a new version of table ``name``."""
+        return self._version_path(name, uuid.uuid4().hex[:12])
+
+    def adopt(self, folder: str, spec: TableSpec, run_id: str | None = None) -> DataFrame:
+        """Publish Parquet files already written to ``folder`` as table ``spec.name``.
+
+        The files may hold more columns than the table; only the spec's
+        columns are exposed.  A missing folder gives an empty table.
+        """
+        token = uuid.uuid4().hex[:12]
+        staging = f"{spec.name}__incoming_{token}"
+        cols = ", ".join(f"{quote(f.name)} {_sql_type(f.dataType)}" for f in spec.schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(staging)} ({cols}) USING parquet LOCATION '{folder}'"
+        )
+        if run_id is not None:
+            self.spark.sql(
+                f"ALTER TABLE {self.qualified(staging)} SET TBLPROPERTIES "
+                f"('{RUN_PROPERTY}' = '{run_id}')"
+            )
+        self.publish(staging, spec.name)
+        return self.read(spec.name)
+
     def publish(self, staging: str, name: str) -> None:
         """Make a staged version the table ``name`` (catalog-only switch)."""
         self.drop(name)

@@ -107,7 +107,8 @@ def test_round_trip_through_json_files(spark, sf001):
     as_json.coalesce(2).write.text(f"{root}/log_data/2018/11")
     lines = read_log_lines(spark, root, glob="*.txt")
     paths = st.event_paths(spark, sf001)
-    back = loading.staged_events(loading.parse_log_lines(lines, paths))
+    back, _ = loading.stage_log_lines(lines, paths, tempfile.mkdtemp(prefix="playmart-parse-") + "/p")
+    back = back.select(*STAGING_EVENTS.columns)
     original = sorted(map(tuple, ev.collect()), key=repr)
     # Empty strings load as NULL, so compare after the same rule.
     original = sorted((tuple(None if v == "" else v for v in r) for r in original), key=repr)
@@ -129,8 +130,9 @@ def test_song_tree_reads_every_nested_file(spark):
 
 
 def test_late_lines_are_good_lines_filed_later(spark, sf01):
-    parsed = loading.parse_log_lines(st.log_lines(spark, sf01), st.event_paths(spark, sf01))
-    late = loading.late_log_lines(parsed).collect()
+    good, _ = loading.stage_log_lines(st.log_lines(spark, sf01), st.event_paths(spark, sf01),
+                                      tempfile.mkdtemp(prefix="playmart-parse-") + "/parsed")
+    late = loading.late_log_lines(good).collect()
     assert late
     for r in late:
         assert r.days_late == (r.file_date - r.event_date).days > 0
