@@ -1,22 +1,26 @@
 """Dense surrogate keys: number rows 1..n without a single-partition window.
 
 A global ``row_number()`` window moves every row through one task.  Here
-the rows are range-partitioned and sorted on a total order, checkpointed
-to reliable storage (range bounds are sampled, so the layout must be
-fixed before ids are derived from it), and each row's id is its
-partition's offset plus its position inside the partition.  Only one
-count per partition reaches the driver, a number bounded by the partition
-count, never by the data.
+the rows are range-partitioned and sorted on a total order and written
+once as Parquet to the shared checkpoint folder (range bounds are sampled,
+so the layout must be fixed before ids are derived from it).  Each write
+task produces files named by its partition number, in key order, so a
+row's id is the number of rows in earlier files plus its row index inside
+its own file.  Only one count per file reaches the driver, a number
+bounded by the file count, never by the data, and a recomputation after
+an executor loss reads the same files and yields the same ids.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import checkpoint_dir
+from playmart.session import scratch_location
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+_PART = re.compile(r"part-(\d+)(?:-[^.]*)?(?:\.c(\d+))?")
 
 
 def sort_order(columns: list[str]) -> list[Column]:
@@ -24,37 +28,44 @@ def sort_order(columns: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
+def _file_rank(name: str) -> tuple[int, int, str]:
+    m = _PART.search(name)
+    if not m:
+        return (1 << 62, 0, name)
+    return (int(m.group(1)), int(m.group(2) or 0), name)
+
+
 def assign_dense_ids(
     ordered: DataFrame,
     id_col: str,
     start: int | Column = 1,
     first: bool = True,
+    location: str | None = None,
 ) -> DataFrame:
-    """Give each row of an already partitioned and sorted frame a dense id.
+    """Give each row of a range-partitioned, sorted frame a dense id.
 
-    Ids follow the frame's partition order, then row order inside each
-    partition.  ``start`` is the first id (a literal or a one-row scalar
-    column); the frame is checkpointed first so that recomputation after an
-    executor loss can never renumber rows.
+    Ids follow partition order, then row order inside each partition.
+    ``start`` is the first id (a literal or a scalar column).
     """
     spark = ordered.sparkSession
-    checkpoint_dir(spark)
-    fixed = ordered.checkpoint(eager=True)
-    cols = fixed.columns
-    tagged = fixed.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), _ROW_BITS)
-    counts = tagged.groupBy(part.alias("_part")).count().collect()
+    folder = location or scratch_location(spark, "dense-ids")
+    ordered.write.mode("errorifexists").parquet(folder)
+    stored = spark.read.schema(ordered.schema).parquet(folder)
+    cols = stored.columns
+    tagged = stored.select(
+        *cols,
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
+    counts = tagged.groupBy("_file").agg(F.count("*").alias("n")).collect()
     offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets.append((int(row["_part"]), running))
-        running += int(row["count"])
-    offsets_df = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
+    for row in sorted(counts, key=lambda r: _file_rank(r["_file"])):
+        offsets.append((row["_file"], running))
+        running += int(row["n"])
+    offsets_df = spark.createDataFrame(offsets or [("", 0)], "_file string, _offset long")
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    rank_in_part = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    numbered = (
-        tagged.withColumn("_part", part)
-        .join(F.broadcast(offsets_df), "_part")
-        .withColumn(id_col, (start_col + F.col("_offset") + rank_in_part).cast("long"))
+    numbered = tagged.join(F.broadcast(offsets_df), "_file").withColumn(
+        id_col, (start_col + F.col("_offset") + F.col("_row")).cast("long")
     )
     out = [id_col] + cols if first else cols + [id_col]
     return numbered.select(*out)

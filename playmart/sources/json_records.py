@@ -37,6 +37,20 @@ _INT_RANGES = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Split a record set that arrives in fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound per record; a large raw dataset already has many
+    file splits and is left untouched, while a small one packed in a single
+    file is dealt round-robin over the cores before parsing.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def key_path(key: str) -> str:
     """JSON path selecting one top-level key exactly (case included)."""
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
@@ -88,7 +102,7 @@ def parse_records(
     """
     text = F.col(text_col)
     fields = spec.schema.fields
-    rows = records.where(~is_blank(text))
+    rows = spread(records).where(~is_blank(text))
     parsed = rows.select(*keep, F.try_parse_json(text).alias("_v"), object_shape(text).alias("_shape"))
     raw = parsed.select(
         *keep,
