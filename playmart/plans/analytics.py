@@ -50,17 +50,19 @@ def plays_per_day(fact: DataFrame) -> DataFrame:
 
     Distinct counts are computed by nesting plain aggregates (session, then
     user, then day) rather than an Expand over several distinct columns.
+    As in ``count(DISTINCT ...)``, NULL users and incomplete pairs are not
+    counted.
     """
     per_session = fact.groupBy(F.to_date("start_time").alias("day"), "user_id", "session_id").agg(
         F.count("*").alias("n")
     )
     per_user = per_session.groupBy("day", "user_id").agg(
-        F.sum("n").alias("n"), F.count("*").alias("s")
+        F.sum("n").alias("n"), F.count("session_id").alias("s")
     )
     return per_user.groupBy("day").agg(
         F.sum("n").cast("long").alias("plays"),
-        F.count("*").alias("users"),
-        F.sum("s").cast("long").alias("sessions"),
+        F.count("user_id").alias("users"),
+        F.coalesce(F.sum(F.when(F.col("user_id").isNotNull(), F.col("s"))), F.lit(0)).cast("long").alias("sessions"),
     )
 
 
@@ -172,7 +174,8 @@ PLAYS_PER_DAY_SQL = f"""
 WITH {_FACT}
 SELECT CAST(start_time AS DATE) AS day, count(*) AS plays,
        count(DISTINCT user_id) AS users,
-       count(DISTINCT (user_id, session_id)) AS sessions
+       count(DISTINCT CASE WHEN user_id IS NOT NULL AND session_id IS NOT NULL
+                           THEN (user_id, session_id) END) AS sessions
 FROM songplays GROUP BY 1
 """
 
@@ -214,8 +217,8 @@ FROM songplays GROUP BY location
 
 SONGS_NEVER_PLAYED_SQL = f"""
 WITH {_FACT}
-SELECT DISTINCT song_id FROM song_catalog
-WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM songplays)
+SELECT DISTINCT song_id FROM song_catalog c
+WHERE song_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM songplays f WHERE f.song_id = c.song_id)
 """
 
 TOP_LOCATIONS_BY_MONTH_SQL = f"""
