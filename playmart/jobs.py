@@ -179,6 +179,23 @@ def near_miss_song_matches(spark, folder):
     return matching.near_miss_counts(_events(spark, folder), _songs(spark, folder))
 
 
+def match_rate_by_day(spark, folder):
+    """Daily share of plays that match the catalog exactly (a health check of the join)."""
+    return matching.match_rate_by_day(_events(spark, folder), _songs(spark, folder))
+
+
+def artist_listeners(spark, folder):
+    return analytics.artist_listeners(_fact_rows(spark, folder))
+
+
+def quarantine_summary(spark, folder):
+    """Bad raw records per source and reason."""
+    bad_lines = _staged_lines(spark, folder)[1].select(F.lit("log_lines").alias("source"), "reason")
+    bad_docs = loading.stage_song_docs(st.song_docs(spark, folder), scratch_location(spark, "parsed_docs"))[1]
+    both = bad_lines.unionByName(bad_docs.select(F.lit("song_docs").alias("source"), "reason"))
+    return both.groupBy("source", "reason").agg(F.count("*").alias("records"))
+
+
 # ---------------------------------------------------------- approximate
 def approx_distinct_listeners_daily(spark, folder):
     return approx.approx_distinct_listeners_daily(_events(spark, folder))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import loose_text_key
+from playmart.functions.time import millis_to_date
 
 PLAY_PAGE = "NextSong"
 PLAY_KEYS = ["song", "artist", "length"]
@@ -63,6 +64,24 @@ def multi_match_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def match_rate_by_day(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per UTC day: plays, plays with at least one exact catalog match, and their share.
+
+    Plays are first counted per (day, song, artist, length), so the join
+    to the catalog's distinct match keys sees each key once per day.
+    """
+    keys = plays(events).groupBy(millis_to_date("ts").alias("day"), *PLAY_KEYS).agg(
+        F.count("*").alias("events")
+    )
+    cat = catalog.select(*CATALOG_KEYS).distinct().withColumn("_hit", F.lit(True))
+    flagged = keys.join(cat, match_condition(keys, cat), "left")
+    out = flagged.groupBy("day").agg(
+        F.sum("events").cast("long").alias("plays"),
+        F.coalesce(F.sum(F.when(F.col("_hit"), F.col("events"))), F.lit(0)).cast("long").alias("matched_plays"),
+    )
+    return out.withColumn("match_rate", F.col("matched_plays").cast("double") / F.col("plays"))
+
+
 def near_miss_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Unmatched play keys that match once names are compared loosely.
 
@@ -114,3 +133,14 @@ JOIN ids i ON i.title = e.song AND i.artist_name = e.artist AND i.duration = e.l
 WHERE e.page = 'NextSong'
 GROUP BY e.song, e.artist, e.length
 """
+
+MATCH_RATE_BY_DAY_SQL = """
+SELECT CAST(make_timestamp((ts // 1000) * 1000000) AS DATE) AS day, count(*) AS plays,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM song_catalog s WHERE s.title = e.song
+                                      AND s.artist_name = e.artist AND s.duration = e.length))
+         AS matched_plays,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM song_catalog s WHERE s.title = e.song
+                                      AND s.artist_name = e.artist AND s.duration = e.length))
+            AS DOUBLE) / count(*) AS match_rate
+FROM listen_events e WHERE page = 'NextSong' GROUP BY 1
+"""

@@ -142,6 +142,14 @@ def plays_by_title_colocated(fact: DataFrame, songs: DataFrame) -> DataFrame:
     return joined.groupBy("title").agg(F.count("*").alias("play_count"))
 
 
+def artist_listeners(fact: DataFrame) -> DataFrame:
+    """Per artist id: fact rows and distinct listening users."""
+    per_user = fact.groupBy("artist_id", "user_id").agg(F.count("*").alias("n"))
+    return per_user.groupBy("artist_id").agg(
+        F.sum("n").cast("long").alias("plays"), F.count("user_id").alias("listeners")
+    )
+
+
 # Reference SQL (DuckDB) over ``listen_events`` and ``song_catalog``.
 _FACT = f"songplays AS ({SONGPLAY_ROWS_SQL})"
 
@@ -237,3 +245,9 @@ SELECT u.level AS current_level, count(*) AS plays
 FROM songplays f JOIN ({DIM_USERS_SQL}) u ON f.user_id = u.user_id
 GROUP BY u.level
 """
+
+ARTIST_LISTENERS_SQL = f"""
+WITH {_FACT}
+SELECT artist_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM songplays GROUP BY artist_id
+"""

@@ -79,3 +79,13 @@ def test_merge_ignores_late_rows_and_keeps_ties(spark):
     merged = pipeline.merge_users_state(pipeline.users_state(old), batch)
     got = sorted((r.user_id, r.level, r.ts) for r in merged.collect())
     assert got == [(1, "paid", 11), (2, "free", 20), (2, "paid", 20), (3, "paid", 30), (4, "free", 40)]
+
+
+def test_quarantine_summary_counts_the_quarantines(spark, sf01):
+    got = {(r.source, r.reason): r.records for r in jobs.quarantine_summary(spark, sf01).collect()}
+    want = {}
+    for source, df in (("log_lines", jobs.quarantine_bad_log_lines(spark, sf01)),
+                       ("song_docs", jobs.quarantine_bad_song_docs(spark, sf01))):
+        for r in df.collect():
+            want[(source, r.reason)] = want.get((source, r.reason), 0) + 1
+    assert got == want

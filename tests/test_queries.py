@@ -50,6 +50,8 @@ CASES = [
     (jobs.check_width, jobs.CHECK_WIDTH_SQL),
     (jobs.audit_primary_key, jobs.AUDIT_PRIMARY_KEY_SQL),
     (jobs.audit_foreign_key, jobs.AUDIT_FOREIGN_KEY_SQL),
+    (jobs.match_rate_by_day, matching.MATCH_RATE_BY_DAY_SQL),
+    (jobs.artist_listeners, analytics.ARTIST_LISTENERS_SQL),
 ]
 
 
@@ -66,6 +68,7 @@ def test_job_matches_sql(spark, sf01, job, sql):
     (jobs.page_funnel, activity.PAGE_FUNNEL_SQL),
     (jobs.top_locations, analytics.TOP_LOCATIONS_SQL),
     (jobs.plays_per_day, analytics.PLAYS_PER_DAY_SQL),
+    (jobs.match_rate_by_day, matching.MATCH_RATE_BY_DAY_SQL),
     (jobs.songs_never_played, analytics.SONGS_NEVER_PLAYED_SQL),
     (jobs.user_play_counts, analytics.USER_PLAY_COUNTS_SQL),
     (jobs.registration_cohorts, activity.REGISTRATION_COHORTS_SQL),
