@@ -242,6 +242,54 @@ def table_append(spark, folder):
     return wh.append(shuffled, SONGS.name)
 
 
+# ------------------------------------------------------ single operators
+def filter_equals(spark, folder):
+    """Play events: rows whose page is exactly NextSong."""
+    return matching.plays(_events(spark, folder))
+
+
+def filter_not_null(spark, folder):
+    """Events of known users: rows with a userid."""
+    return _events(spark, folder).where(F.col("userid").isNotNull())
+
+
+def join_composite_key(spark, folder):
+    """Every (play, matching catalog row) pair as fact columns, before deduplication."""
+    return star.songplay_candidates(_events(spark, folder), _songs(spark, folder))
+
+
+def join_to_aggregate(spark, folder):
+    """Events joined back to their user's latest time: the rows the users dimension keeps."""
+    events = _events(spark, folder).select("userid", "ts", "firstname", "lastname", "gender", "level")
+    return _latest_rows(events, "userid", "ts", maxima=star.users_max_ts(events), max_col="mx_ts")
+
+
+def join_fact_dimension(spark, folder):
+    """Numbered facts joined to the songs dimension: (songplay_id, song_id, title)."""
+    fact = star.fact_songplays(_events(spark, folder), _songs(spark, folder))
+    songs = star.dim_songs(_songs(spark, folder))
+    return fact.select("songplay_id", "song_id").join(songs.select("song_id", "title"), "song_id")
+
+
+def json_load_paths(spark, folder):
+    """Log lines staged through the key-path list (good lines only)."""
+    good, _ = _staged_lines(spark, folder)
+    return good.select(*STAGING_EVENTS.columns)
+
+
+def json_load_auto(spark, folder):
+    """Song files staged by matching keys to column names (good files only)."""
+    good, _ = loading.stage_song_docs(st.song_docs(spark, folder), scratch_location(spark, "parsed_docs"))
+    return good.select(*STAGING_SONGS.columns)
+
+
+def load_coerce(spark, folder):
+    """Every non-blank log line with its typed values and its reason (NULL when good)."""
+    location = scratch_location(spark, "coerce")
+    loading.stage_log_lines(st.log_lines(spark, folder), st.event_paths(spark, folder), location)
+    return spark.read.parquet(location).select(*loading.LINE_KEYS, *STAGING_EVENTS.columns, "reason")
+
+
 # --------------------------------------------------------------- builders
 def users_max_ts(spark, folder):
     wh = new_warehouse(spark, "users_max_ts")
@@ -463,6 +511,22 @@ def _star_ctes() -> str:
     )
 
 
+FILTER_EQUALS_SQL = "SELECT * FROM listen_events WHERE page = 'NextSong'"
+
+FILTER_NOT_NULL_SQL = "SELECT * FROM listen_events WHERE userid IS NOT NULL"
+
+JOIN_COMPOSITE_KEY_SQL = star.SONGPLAY_ROWS_SQL.replace("SELECT DISTINCT", "SELECT", 1)
+
+JOIN_TO_AGGREGATE_SQL = f"""
+SELECT e.userid, e.ts, e.firstname, e.lastname, e.gender, e.level
+FROM listen_events e JOIN ({star.USERS_MAX_TS_SQL}) m ON e.userid = m.userid AND e.ts = m.mx_ts
+"""
+
+JOIN_FACT_DIMENSION_SQL = f"""
+SELECT f.song_id, f.songplay_id, s.title
+FROM ({star.FACT_SONGPLAYS_SQL}) f JOIN song_catalog s ON f.song_id = s.song_id
+"""
+
 LATEST_PER_KEY_SQL = """
 SELECT s.* FROM song_catalog s
 JOIN (SELECT artist_id, max(year) AS y FROM song_catalog

@@ -89,3 +89,12 @@ def test_quarantine_summary_counts_the_quarantines(spark, sf01):
         for r in df.collect():
             want[(source, r.reason)] = want.get((source, r.reason), 0) + 1
     assert got == want
+
+
+def test_staging_jobs_agree(spark, sf001):
+    coerced = jobs.load_coerce(spark, sf001)
+    good = coerced.where("reason IS NULL").drop("path", "line_no", "reason")
+    assert rows_of(good) == rows_of(jobs.json_load_paths(spark, sf001))
+    assert rows_of(coerced.where("reason IS NOT NULL").select("path", "line_no", "reason")) == \
+        rows_of(jobs.quarantine_bad_log_lines(spark, sf001))
+    assert rows_of(jobs.json_load_auto(spark, sf001)) == rows_of(jobs.load_staging_songs(spark, sf001))

@@ -52,6 +52,11 @@ CASES = [
     (jobs.audit_foreign_key, jobs.AUDIT_FOREIGN_KEY_SQL),
     (jobs.match_rate_by_day, matching.MATCH_RATE_BY_DAY_SQL),
     (jobs.artist_listeners, analytics.ARTIST_LISTENERS_SQL),
+    (jobs.filter_equals, jobs.FILTER_EQUALS_SQL),
+    (jobs.filter_not_null, jobs.FILTER_NOT_NULL_SQL),
+    (jobs.join_composite_key, jobs.JOIN_COMPOSITE_KEY_SQL),
+    (jobs.join_to_aggregate, jobs.JOIN_TO_AGGREGATE_SQL),
+    (jobs.join_fact_dimension, jobs.JOIN_FACT_DIMENSION_SQL),
 ]
 
 
