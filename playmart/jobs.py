@@ -51,9 +51,11 @@ def _raw(spark, folder) -> pipeline.RawInputs:
 
 def new_warehouse(spark: SparkSession, label: str, num_buckets: int | None = None) -> Warehouse:
     """A fresh database whose tables live below the checkpoint folder."""
-    buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    buckets = min(num_buckets or partitions, 64)
     name = f"playmart_{label}_{uuid.uuid4().hex[:10]}"
-    return Warehouse(spark, name, scratch_location(spark, label), num_buckets=min(buckets, 64))
+    return Warehouse(spark, name, scratch_location(spark, label), num_buckets=buckets,
+                     files_per_bucket=max(1, partitions // buckets))
 
 
 def _store(wh: Warehouse, df: DataFrame, spec) -> DataFrame:

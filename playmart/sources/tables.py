@@ -45,6 +45,9 @@ class Warehouse:
     database: str
     root: str
     num_buckets: int = 8
+    # Write tasks (and files) per bucket; more than one spreads a hot key's
+    # bucket over several tasks instead of one.
+    files_per_bucket: int = 1
 
     def __post_init__(self) -> None:
         self.spark.sql(
@@ -92,7 +95,11 @@ class Warehouse:
     def _layout(self, df: DataFrame, spec: TableSpec, layout: str):
         if layout == "bucketed":
             key = spec.bucket_key
-            data = df.repartition(self.num_buckets, F.col(key))
+            # Spark assigns bucket pmod(murmur3(key), n); partitioning on that
+            # id plus a salt gives each write task rows of a single bucket.
+            bucket = F.pmod(F.hash(F.col(key)), F.lit(self.num_buckets))
+            salt = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(self.files_per_bucket))
+            data = df.repartition(self.num_buckets * self.files_per_bucket, bucket, salt)
             return data.write.bucketBy(self.num_buckets, key).sortBy(key)
         if layout == "sorted":
             key = spec.sort_key
