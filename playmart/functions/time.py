@@ -24,16 +24,19 @@ def millis_to_seconds(col_name: str) -> Column:
     return F.expr(f"{_quote(col_name)} div 1000")
 
 
-def epoch_seconds_to_timestamp(seconds_col_name: str) -> Column:
+def seconds_to_timestamp(seconds: Column) -> Column:
     """Zoneless timestamp ``seconds`` after the epoch (interval arithmetic)."""
-    return F.expr(f"{EPOCH_NTZ} + make_dt_interval(0, 0, 0, {_quote(seconds_col_name)})")
+    zero = F.lit(0)
+    return F.expr(EPOCH_NTZ) + F.make_dt_interval(zero, zero, zero, seconds)
+
+
+def epoch_seconds_to_timestamp(seconds_col_name: str) -> Column:
+    return seconds_to_timestamp(F.col(seconds_col_name))
 
 
 def start_time(ts_col_name: str = "ts") -> Column:
     """``TIMESTAMP_NTZ`` of an epoch-millisecond column at second precision."""
-    return F.expr(
-        f"{EPOCH_NTZ} + make_dt_interval(0, 0, 0, {_quote(ts_col_name)} div 1000)"
-    )
+    return seconds_to_timestamp(millis_to_seconds(ts_col_name))
 
 
 def millis_to_date(ts_col_name: str = "ts") -> Column:

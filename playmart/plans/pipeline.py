@@ -26,7 +26,7 @@ from playmart.operators.latest import latest_per_key
 from playmart.operators.quality import require_valid
 from playmart.plans import loading, star
 from playmart.schemas import (
-    ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME,
+    ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, TIME,
     USERS, USERS_MAX_TS, TableSpec, _struct,
 )
 from playmart.sources.files import file_date
@@ -67,9 +67,9 @@ LAYOUTS = {
     SONGPLAYS.name: "bucketed",
 }
 
-STAGING_ORDER = (STAGING_EVENTS, STAGING_SONGS)
+STAGING_ORDER = STAGING_TABLES
 QUARANTINES = (LINE_QUARANTINE, DOC_QUARANTINE)
-STAR_ORDER = (USERS_MAX_TS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
+STAR_ORDER = STAR_TABLES
 ETL_TABLES = STAGING_ORDER + STAR_ORDER
 
 

@@ -103,8 +103,6 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) over the staged tables ``listen_events`` and
 # ``song_catalog``; the tests compare each builder with these statements.
-START_TIME_SQL = "make_timestamp((ts // 1000) * 1000000)"
-
 USERS_MAX_TS_SQL = """
 SELECT userid, max(ts) AS mx_ts
 FROM listen_events

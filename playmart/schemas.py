@@ -137,6 +137,6 @@ SONGPLAYS = TableSpec(
 # The fact columns that identify a play; the generated id numbers them.
 SONGPLAY_COLUMNS = [c for c in SONGPLAYS.columns if c != "songplay_id"]
 
+# Tables in the order the pipeline loads and builds them.
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (USERS_MAX_TS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
-ALL_TABLES = STAGING_TABLES + STAR_TABLES
