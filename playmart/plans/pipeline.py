@@ -247,28 +247,27 @@ def load_new_log_files(wh: Warehouse, lines: DataFrame, paths: DataFrame) -> Dat
     """Stage the lines of log files not loaded before; return the appended rows.
 
     Exactly once, also when re-run after a failure: the new files name a
-    batch id, the batch's rows and quarantine go to folders of that id
-    (overwritten, never added to), and the files are recorded in the
-    ledger last.  A re-run after a failure finds the same new files, so it
-    rewrites the same batch folders.
+    batch id; the batch's rows and quarantine go to the batch logs of
+    ``staging_events`` and ``quarantine_log_lines``, and the files are
+    recorded in the ledger last.  A re-run after a failure finds the same
+    new files, so it writes the same batch again, which replaces the
+    unfinished attempt for readers.
     """
-    for spec in (STAGING_EVENTS, LINE_QUARANTINE, LOADED_FILES):
-        if not wh.exists(spec.name):
-            wh.create_batch_log(spec)
-    loaded = wh.read(LOADED_FILES.name).select("path")
-    new_lines = lines.join(loaded, "path", "left_anti")
+    events_log = wh.batch_log(STAGING_EVENTS)
+    bad_log = wh.batch_log(LINE_QUARANTINE)
+    ledger = wh.batch_log(LOADED_FILES)
+    new_lines = lines.join(ledger.read().select("path"), "path", "left_anti")
     new_files = [r["path"] for r in new_lines.select("path").distinct().collect()]
     if not new_files:
         return wh.spark.createDataFrame([], STAGING_EVENTS.schema)
     batch = batch_id_of(new_files)
     parsed = loading.parse_log_lines(new_lines, paths).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = wh.write_batch(loading.staged_events(parsed), STAGING_EVENTS, batch)
-        wh.write_batch(loading.bad_log_lines(parsed), LINE_QUARANTINE, batch)
+        rows = events_log.write(loading.staged_events(parsed), batch)
+        bad_log.write(loading.bad_log_lines(parsed), batch)
     finally:
         parsed.unpersist()
-    files = wh.spark.createDataFrame([(p, batch) for p in new_files], LOADED_FILES.schema)
-    wh.write_batch(files, LOADED_FILES, batch)
+    ledger.write(wh.spark.createDataFrame([(p, batch) for p in new_files], LOADED_FILES.schema), batch)
     return rows
 
 

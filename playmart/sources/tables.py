@@ -19,6 +19,7 @@ Layouts mirror the warehouse declarations of the original schema:
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -162,27 +163,9 @@ class Warehouse:
         return self.read(spec.name)
 
     # ------------------------------------------------------- batch logs
-    def batch_log_path(self, name: str) -> str:
-        return path_join(self.root, name, "batches")
-
-    def create_batch_log(self, spec: TableSpec) -> None:
-        """Create an append-only table stored as one folder per load batch."""
-        cols = ", ".join(f"{quote(f.name)} {_sql_type(f.dataType)}" for f in spec.schema.fields)
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(spec.name)} ({cols}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{self.batch_log_path(spec.name)}'"
-        )
-
-    def write_batch(self, df: DataFrame, spec: TableSpec, batch_id: str) -> DataFrame:
-        """Write one batch of a batch-log table; rewriting a batch replaces it.
-
-        Returns the batch as stored.
-        """
-        path = path_join(self.batch_log_path(spec.name), f"batch-{batch_id}")
-        data = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-        data.write.mode("overwrite").parquet(path)
-        self.spark.catalog.refreshTable(self.qualified(spec.name))
-        return self.spark.read.schema(spec.schema).parquet(path)
+    def batch_log(self, spec: TableSpec) -> "BatchLog":
+        """The append-only batch log of table ``spec.name`` below this warehouse."""
+        return BatchLog(self.spark, path_join(self.root, spec.name, "batches"), spec.schema)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to an existing table, matching columns by name."""
@@ -191,3 +174,54 @@ class Warehouse:
         ordered.write.insertInto(self.qualified(name), overwrite=False)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
+
+
+class BatchLog:
+    """An append-only table kept as one folder per load batch.
+
+    Every attempt at a batch writes a new folder and then a one-row commit
+    record naming it; readers take the last committed folder of each batch.
+    A batch retried after a failure therefore replaces its earlier attempt
+    for readers without anything being deleted or rewritten in place.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema) -> None:
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def _commits_path(self) -> str:
+        return path_join(self.root, "commits")
+
+    def write(self, df: DataFrame, batch_id: str) -> DataFrame:
+        """Store one batch; returns the batch as stored."""
+        folder = path_join(self.root, "data", f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
+        data = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        data.write.mode("errorifexists").parquet(folder)
+        commit = self.spark.createDataFrame(
+            [(str(batch_id), folder, time.time_ns())], "batch_id string, folder string, committed_ns long"
+        )
+        commit.coalesce(1).write.mode("append").parquet(self._commits_path())
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def folders(self) -> list[str]:
+        """The committed folder of each batch (one row per batch reaches the driver)."""
+        try:
+            commits = self.spark.read.parquet(self._commits_path())
+        except Exception:
+            return []
+        latest = commits.groupBy("batch_id").agg(F.max_by("folder", "committed_ns").alias("folder"))
+        return sorted(r["folder"] for r in latest.collect())
+
+    def batch_ids(self) -> set[str]:
+        try:
+            commits = self.spark.read.parquet(self._commits_path())
+        except Exception:
+            return set()
+        return {r["batch_id"] for r in commits.select("batch_id").distinct().collect()}
+
+    def read(self) -> DataFrame:
+        folders = self.folders()
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)

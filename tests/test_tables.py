@@ -109,3 +109,16 @@ def test_scans_prune_columns_and_push_filters(spark, sf01):
     plan = _plan(star.songplay_rows(ev, so))
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)" in plan
     assert "auth" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_batch_log_retry_replaces_earlier_attempt(spark):
+    from pyspark.sql import types as T
+    from playmart.sources.tables import BatchLog
+    schema = T.StructType([T.StructField("k", T.IntegerType())])
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="playmart-log-"), schema)
+    assert log.read().count() == 0
+    log.write(spark.createDataFrame([(1,), (2,)], schema), "a")
+    log.write(spark.createDataFrame([(3,)], schema), "b")
+    log.write(spark.createDataFrame([(1,), (2,), (9,)], schema), "a")
+    assert sorted(r.k for r in log.read().collect()) == [1, 2, 3, 9]
+    assert log.batch_ids() == {"a", "b"}
