@@ -98,3 +98,32 @@ def test_staging_jobs_agree(spark, sf001):
     assert rows_of(coerced.where("reason IS NOT NULL").select("path", "line_no", "reason")) == \
         rows_of(jobs.quarantine_bad_log_lines(spark, sf001))
     assert rows_of(jobs.json_load_auto(spark, sf001)) == rows_of(jobs.load_staging_songs(spark, sf001))
+
+
+def test_stop_inside_a_table_write_then_restart(spark, sf001, monkeypatch):
+    from playmart.sources.tables import Warehouse
+    uninterrupted = _counts(jobs.etl_end_to_end(spark, sf001))
+    wh = jobs.new_warehouse(spark, "stop_inside")
+    raw = jobs._raw(spark, sf001)
+    real_stage = Warehouse.stage
+
+    def stage_then_stop(self, df, spec, layout="plain", run_id=None):
+        name = real_stage(self, df, spec, layout, run_id)
+        if spec.name == "time":
+            raise pipeline.StopRequested("stopped while writing time")
+        return name
+
+    monkeypatch.setattr(Warehouse, "stage", stage_then_stop)
+    try:
+        pipeline.run_etl(wh, raw)
+    except pipeline.StopRequested:
+        pass
+    monkeypatch.setattr(Warehouse, "stage", real_stage)
+    # The half-built star was never published: the public tables are the empty ones.
+    assert wh.read("songplays").count() == 0
+    assert _counts(pipeline.run_etl(wh, raw, resume=True)) == uninterrupted
+
+
+def test_full_run_leaves_no_orphans(spark, sf01):
+    assert {r.foreign_key: r.orphans for r in jobs.audit_foreign_key(spark, sf01).collect()} == {
+        "start_time": 0, "user_id": 0, "song_id": 0, "artist_id": 0}
