@@ -62,8 +62,14 @@ def is_blank(text: Column) -> Column:
 
 
 def object_shape(text: Column) -> Column:
-    """True when the text starts with ``{`` and ends with ``}`` (ignoring white space)."""
-    return text.rlike(f"^{_WS}\\{{") & text.rlike(f"\\}}{_WS}$")
+    """True when the text is exactly one JSON value that starts with ``{`` and ends with ``}``.
+
+    The variant parser stops after the first value, so trailing content is
+    checked separately: wrapped as ``[text,0]`` the text must give an array
+    of exactly two elements, which holds only when it is one complete value.
+    """
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == F.lit(2)
+    return text.rlike(f"^{_WS}\\{{") & text.rlike(f"\\}}{_WS}$") & F.coalesce(single, F.lit(False))
 
 
 def _numeric(text: Column, dtype: T.DataType) -> Column:

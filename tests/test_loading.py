@@ -80,6 +80,9 @@ def test_conversion_rules(spark):
         ("i", '{"song_id":"S","title":"Jalape\\u00f1o"}'),
         ("j", '{"song_id":"S","duration":1e400}'),
         ("k", '{"SONG_ID":"S"}'),
+        ("l", '{"song_id":"S"} {"title":"t"}'),
+        ("m", '{"song_id":"S"},{"title":"t"}'),
+        ("n", '{"song_id":"S"}]}'),
     ]
     docs = spark.createDataFrame(records, "path string, body string")
     got = {r.path: r for r in loading.parse_song_docs(docs).collect()}
@@ -94,6 +97,7 @@ def test_conversion_rules(spark):
     assert got["i"].title == "Jalapeño"
     assert got["j"].reason == "type"
     assert got["k"].reason is None and got["k"].song_id is None
+    assert got["l"].reason == got["m"].reason == got["n"].reason == "malformed"
 
 
 def test_round_trip_through_json_files(spark, sf001):
