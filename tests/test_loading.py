@@ -140,3 +140,23 @@ def test_late_lines_are_good_lines_filed_later(spark, sf01):
     assert late
     for r in late:
         assert r.days_late == (r.file_date - r.event_date).days > 0
+
+
+def test_late_lines_match_python(spark, sf01):
+    import datetime as dt
+    import re
+    lines, paths = st.log_lines(spark, sf01), st.event_paths(spark, sf01)
+    fields = _event_fields([tuple(r) for r in paths.collect()])
+    want = []
+    for r in lines.collect():
+        row, reason = ref.stage(r.line, fields)
+        if reason is not None or row["ts"] is None:
+            continue
+        event_date = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(row["ts"] / 1000))).date()
+        file_date = dt.date.fromisoformat(re.search(r"\d{4}-\d{2}-\d{2}", r.path).group(0))
+        if event_date < file_date:
+            want.append((r.path, r.line_no, event_date, file_date, (file_date - event_date).days))
+    from playmart import jobs
+    got = sorted(tuple(r) for r in jobs.late_log_lines(spark, sf01).collect())
+    assert got == sorted(want)
+    assert want

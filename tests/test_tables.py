@@ -122,3 +122,10 @@ def test_batch_log_retry_replaces_earlier_attempt(spark):
     log.write(spark.createDataFrame([(1,), (2,), (9,)], schema), "a")
     assert sorted(r.k for r in log.read().collect()) == [1, 2, 3, 9]
     assert log.batch_ids() == {"a", "b"}
+
+
+def test_colocated_counts_equal_plain_join(spark, sf01):
+    from playmart import jobs
+    ev, so = st.staged_events(spark, sf01), st.staged_songs(spark, sf01)
+    want = sorted(tuple(r) for r in analytics.top_songs_counts(star.songplay_rows(ev, so), so).collect())
+    assert sorted(tuple(r) for r in jobs.join_colocated(spark, sf01).collect()) == want
