@@ -55,22 +55,25 @@ def path_join(base: str, *parts: str) -> str:
     return _join(base, *parts)
 
 
-def recommended_conf(shared_checkpoint_dir: str, cores: int) -> dict[str, str]:
+def recommended_conf(shared_checkpoint_dir: str, cores: int, input_bytes: int = 0) -> dict[str, str]:
     """Session settings for running the pipeline on a cluster.
 
     Adaptive execution re-plans joins from real sizes, coalesces small
-    shuffle partitions and splits skewed ones (a hot song or user);
-    ``cores`` sizes the initial shuffle so each task's share fits in memory
-    before adaptive coalescing; RocksDB keeps large streaming dedup state off
-    the heap; the checkpoint folder must be shared by all executors.
+    shuffle partitions and splits skewed ones (a hot song or user).  The
+    initial shuffle partition count gives each task about 256 MB of the
+    input (``input_bytes``) and at least three tasks per core, so partitions
+    fit in executor memory before adaptive coalescing.  RocksDB keeps large
+    streaming dedup state off the heap; the checkpoint folder must be shared
+    by all executors.
     """
+    partitions = max(8, cores * 3, input_bytes // (256 * 1024 * 1024))
     return {
         "spark.checkpoint.dir": shared_checkpoint_dir,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.shuffle.partitions": str(max(8, cores * 3)),
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
