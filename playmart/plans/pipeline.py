@@ -340,6 +340,11 @@ def merge_users(wh: Warehouse, batch_events: DataFrame, run_id: str | None = Non
     return _publish_users(wh, state, run_id)
 
 
+def publish_users_from_state(wh: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Rewrite ``users`` from the stored users state."""
+    return _publish_users(wh, wh.read(USERS_STATE.name), run_id)
+
+
 def _stage_validated(wh: Warehouse, df: DataFrame, spec: TableSpec, run_id: str | None) -> DataFrame:
     name = wh.stage(df, spec, LAYOUTS[spec.name], run_id)
     try:
