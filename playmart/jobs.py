@@ -502,7 +502,7 @@ def upsert_users_dim(spark, folder):
     return pipeline.merge_users(wh, batch)
 
 
-# --------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results in DuckDB SQL
 # Statements over ``listen_events`` and ``song_catalog`` stating what the
 # composite jobs above return; the tests compare each job with them.
 def _star_ctes() -> str:

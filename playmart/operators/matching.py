@@ -113,7 +113,7 @@ def near_miss_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return probe.join(cat, cond, "left_semi").select(*PLAY_KEYS, "events")
 
 
-# Reference SQL (DuckDB) over ``listen_events`` and ``song_catalog``.
+# DuckDB statements of the same results, over ``listen_events`` and ``song_catalog``.
 UNMATCHED_PLAYS_SQL = """
 SELECT song, artist, length, count(*) AS events
 FROM listen_events e

@@ -150,7 +150,7 @@ def artist_listeners(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over ``listen_events`` and ``song_catalog``.
+# DuckDB statements of the same results, over ``listen_events`` and ``song_catalog``.
 _FACT = f"songplays AS ({SONGPLAY_ROWS_SQL})"
 
 TOP_SONGS_SQL = f"""

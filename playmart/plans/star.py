@@ -101,7 +101,7 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     return songplay_candidates(events, songs).distinct()
 
 
-# Reference SQL (DuckDB) over the staged tables ``listen_events`` and
+# DuckDB statements of the same results, over the staged tables ``listen_events`` and
 # ``song_catalog``; the tests compare each builder with these statements.
 USERS_MAX_TS_SQL = """
 SELECT userid, max(ts) AS mx_ts

@@ -12,7 +12,7 @@ from playmart.plans import loading
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources import staged as st
 from playmart.sources.files import read_log_lines, read_song_docs
-from tests import json_reference as ref
+from tests import json_bruteforce as ref
 
 
 def _event_fields(paths_rows):

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, at sf0.01, against DuckDB."""
+"""Every job with a DuckDB statement of its result, at sf0.01."""
 
 from __future__ import annotations
 

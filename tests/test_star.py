@@ -1,4 +1,4 @@
-"""Star builders against reference SQL, plus id and time-zone properties."""
+"""Star builders against their DuckDB statements, plus id and time-zone properties."""
 
 from __future__ import annotations
 
