@@ -51,7 +51,8 @@ def _raw(spark, folder) -> pipeline.RawInputs:
 
 def new_warehouse(spark: SparkSession, label: str, num_buckets: int | None = None) -> Warehouse:
     """A fresh database whose tables live below the checkpoint folder."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     buckets = min(num_buckets or partitions, 64)
     name = f"playmart_{label}_{uuid.uuid4().hex[:10]}"
     return Warehouse(spark, name, scratch_location(spark, label), num_buckets=buckets,
