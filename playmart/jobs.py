@@ -73,58 +73,72 @@ def _store(wh: Warehouse, df: DataFrame, spec) -> DataFrame:
 
 # --------------------------------------------------------------- analytics
 def top_songs(spark, folder):
+    """Ten most played titles (joined fact rows per title), ties by title."""
     return analytics.top_songs(_fact_rows(spark, folder), star.dim_songs(_songs(spark, folder)))
 
 
 def top_locations(spark, folder):
+    """Ten locations with the most fact rows; NULL is a group, ranked last on ties."""
     return analytics.top_locations(_fact_rows(spark, folder))
 
 
 def users_by_level(spark, folder):
+    """Users-dimension rows per subscription level."""
     return analytics.users_by_level(star.dim_users(_events(spark, folder)))
 
 
 def top_artists(spark, folder):
+    """Ten artist ids with the most fact rows, ties by artist id."""
     return analytics.top_artists(_fact_rows(spark, folder))
 
 
 def plays_per_day(spark, folder):
+    """Per date: fact rows, distinct users and distinct (user, session) pairs."""
     return analytics.plays_per_day(_fact_rows(spark, folder))
 
 
 def plays_by_hour_weekday(spark, folder):
+    """Fact rows per (weekday, hour) as the time dimension labels them."""
     return analytics.plays_by_hour_weekday(_fact_rows(spark, folder), star.dim_time(_events(spark, folder)))
 
 
 def plays_by_week(spark, folder):
+    """Fact rows per (calendar year, ISO week) of the time dimension."""
     return analytics.plays_by_week(_fact_rows(spark, folder), star.dim_time(_events(spark, folder)))
 
 
 def top_songs_by_level(spark, folder):
+    """Five most played song ids within each subscription level."""
     return analytics.top_songs_by_level(_fact_rows(spark, folder))
 
 
 def user_play_counts(spark, folder):
+    """Per user: fact rows, distinct songs, first and last play second."""
     return analytics.user_play_counts(_fact_rows(spark, folder))
 
 
 def paid_share_by_location(spark, folder):
+    """Per location: fact rows, paid fact rows and their share."""
     return analytics.paid_share_by_location(_fact_rows(spark, folder))
 
 
 def songs_never_played(spark, folder):
+    """Catalog song ids that no fact row references."""
     return analytics.songs_never_played(_songs(spark, folder), _fact_rows(spark, folder))
 
 
 def top_locations_by_month(spark, folder):
+    """Three locations with the most fact rows in each calendar month."""
     return analytics.top_locations_by_month(_fact_rows(spark, folder))
 
 
 def registration_cohorts(spark, folder):
+    """Known users and their fact rows by UTC month of registration."""
     return activity.registration_cohorts(_events(spark, folder), _fact_rows(spark, folder))
 
 
 def join_broadcast(spark, folder):
+    """Fact rows per users-dimension level, joining to a size-checked broadcast of users."""
     return analytics.plays_by_current_level(_fact_rows(spark, folder), star.dim_users(_events(spark, folder)))
 
 
@@ -138,47 +152,58 @@ def join_colocated(spark, folder):
 
 # ------------------------------------------------------------ event log
 def daily_active_users(spark, folder):
+    """Distinct known users per day and how many of them were paid that day."""
     return activity.daily_active_users(_events(spark, folder))
 
 
 def session_summary(spark, folder):
+    """Per (user, session): events, plays, first and last ts and the span in seconds."""
     return activity.session_summary(_events(spark, folder))
 
 
 def duplicate_event_rows(spark, folder):
+    """Staged event rows occurring more than once, with their copy counts."""
     return activity.duplicate_event_rows(_events(spark, folder))
 
 
 def page_funnel(spark, folder):
+    """Events and distinct known users per (auth, page)."""
     return activity.page_funnel(_events(spark, folder))
 
 
 def listening_time_per_user(spark, folder):
+    """Play rows and total seconds of play length per known user."""
     return activity.listening_time_per_user(_events(spark, folder))
 
 
 def new_users_per_day(spark, folder):
+    """Known users counted on the UTC day of their first event."""
     return activity.new_users_per_day(_events(spark, folder))
 
 
 def level_changes(spark, folder):
+    """Each change of a user's level between consecutive events."""
     return activity.level_changes(_events(spark, folder))
 
 
 def user_level_history(spark, folder):
+    """Validity intervals of each user's subscription level."""
     return activity.user_level_history(_events(spark, folder))
 
 
 # ------------------------------------------------------------- matching
 def unmatched_plays(spark, folder):
+    """Plays with no exact catalog match, per (song, artist, length)."""
     return matching.unmatched_play_counts(_events(spark, folder), _songs(spark, folder))
 
 
 def multi_match_plays(spark, folder):
+    """Play keys whose exact match covers two or more distinct song ids."""
     return matching.multi_match_counts(_events(spark, folder), _songs(spark, folder))
 
 
 def near_miss_song_matches(spark, folder):
+    """Unmatched plays that match once case, outer spaces, Unicode form and tiny length gaps are ignored."""
     return matching.near_miss_counts(_events(spark, folder), _songs(spark, folder))
 
 
@@ -188,6 +213,7 @@ def match_rate_by_day(spark, folder):
 
 
 def artist_listeners(spark, folder):
+    """Per artist id: fact rows and distinct listening users."""
     return analytics.artist_listeners(_fact_rows(spark, folder))
 
 
@@ -201,18 +227,22 @@ def quarantine_summary(spark, folder):
 
 # ---------------------------------------------------------- approximate
 def approx_distinct_listeners_daily(spark, folder):
+    """Approximate distinct listeners per day (HyperLogLog++)."""
     return approx.approx_distinct_listeners_daily(_events(spark, folder))
 
 
 def approx_top_songs(spark, folder):
+    """Titles with at least 1% of all joined fact rows, with their counts."""
     return approx.heavy_hitter_titles(_fact_rows(spark, folder), star.dim_songs(_songs(spark, folder)))
 
 
 def approx_session_length_quantiles(spark, folder):
+    """Approximate median, 90th and 99th percentile of events per session."""
     return approx.approx_session_length_quantiles(_events(spark, folder))
 
 
 def approx_play_length_quantiles(spark, folder):
+    """Approximate quartiles and 99th percentile of play length."""
     return approx.approx_play_length_quantiles(_events(spark, folder))
 
 
@@ -295,31 +325,37 @@ def load_coerce(spark, folder):
 
 # --------------------------------------------------------------- builders
 def users_max_ts(spark, folder):
+    """Store and return the latest event time of each known user."""
     wh = new_warehouse(spark, "users_max_ts")
     return _store(wh, star.users_max_ts(_events(spark, folder)), USERS_MAX_TS)
 
 
 def dim_users(spark, folder):
+    """Store and return the users dimension (attributes at each user's latest event)."""
     wh = new_warehouse(spark, "users")
     return _store(wh, star.dim_users(_events(spark, folder)), USERS)
 
 
 def dim_songs(spark, folder):
+    """Store and return the songs dimension, bucketed and sorted on song_id."""
     wh = new_warehouse(spark, "songs")
     return _store(wh, star.dim_songs(_songs(spark, folder)), SONGS)
 
 
 def dim_artists(spark, folder):
+    """Store and return the distinct artist descriptions, sorted by artist_id."""
     wh = new_warehouse(spark, "artists")
     return _store(wh, star.dim_artists(_songs(spark, folder)), ARTISTS)
 
 
 def dim_time(spark, folder):
+    """Store and return the calendar fields of every distinct event second."""
     wh = new_warehouse(spark, "time")
     return _store(wh, star.dim_time(_events(spark, folder)), TIME)
 
 
 def fact_songplays(spark, folder):
+    """Store and return the numbered fact of distinct matched plays, bucketed on song_id."""
     wh = new_warehouse(spark, "songplays")
     return _store(wh, star.fact_songplays(_events(spark, folder), _songs(spark, folder)), SONGPLAYS)
 
@@ -350,6 +386,7 @@ def write_sorted(spark, folder):
 
 
 def build_star(spark, folder):
+    """Build, validate and store the six star tables; report their row counts."""
     wh = new_warehouse(spark, "star")
     return pipeline.build_star(wh, _events(spark, folder), _songs(spark, folder))
 
@@ -381,6 +418,7 @@ def check_width(spark, folder):
 
 
 def audit_primary_key(spark, folder):
+    """Key values that repeat in the dimensions and the fact."""
     events, songs = _events(spark, folder), _songs(spark, folder)
     parts = [
         quality.duplicate_keys(star.dim_users(events), "users", "user_id"),
@@ -396,6 +434,7 @@ def audit_primary_key(spark, folder):
 
 
 def audit_foreign_key(spark, folder):
+    """Fact rows whose keys have no row in the matching dimension."""
     events, songs = _events(spark, folder), _songs(spark, folder)
     fact = star.songplay_rows(events, songs)
     parts = [
@@ -417,39 +456,47 @@ def _staged_lines(spark, folder):
 
 
 def quarantine_bad_log_lines(spark, folder):
+    """Log lines that cannot be staged, with the reason."""
     return _staged_lines(spark, folder)[1]
 
 
 def quarantine_bad_song_docs(spark, folder):
+    """Song files that cannot be staged, with the reason."""
     return loading.stage_song_docs(st.song_docs(spark, folder), scratch_location(spark, "parsed_docs"))[1]
 
 
 def late_log_lines(spark, folder):
+    """Good log lines filed under a later day than their event date."""
     return loading.late_log_lines(_staged_lines(spark, folder)[0])
 
 
 def load_staging_events(spark, folder):
+    """Stage the raw log lines into staging_events, quarantining bad lines."""
     wh = new_warehouse(spark, "stage_events")
     return pipeline.load_staging_events(wh, st.log_lines(spark, folder), st.event_paths(spark, folder))
 
 
 def load_staging_songs(spark, folder):
+    """Stage the raw song files into staging_songs, quarantining bad files."""
     wh = new_warehouse(spark, "stage_songs")
     return pipeline.load_staging_songs(wh, st.song_docs(spark, folder))
 
 
 def load_staging(spark, folder):
+    """Stage both raw datasets and report loaded and rejected counts."""
     wh = new_warehouse(spark, "staging")
     return pipeline.load_staging(wh, _raw(spark, folder))
 
 
 # --------------------------------------------------------------- pipelines
 def etl_end_to_end(spark, folder):
+    """Raw JSON records to populated staging and star tables in one run."""
     wh = new_warehouse(spark, "etl")
     return pipeline.run_etl(wh, _raw(spark, folder))
 
 
 def etl_rerun_replace(spark, folder):
+    """Run the end-to-end job twice; the second run replaces, never appends."""
     wh = new_warehouse(spark, "etl_rerun")
     raw = _raw(spark, folder)
     pipeline.run_etl(wh, raw)
