@@ -225,3 +225,23 @@ class BatchLog:
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def latest_before(self, batch_id: str) -> DataFrame:
+        """The last committed batch with an id below ``batch_id`` (ids compare as text).
+
+        Used when each batch stores a full snapshot: a retried batch reads
+        the same predecessor again, so its result does not depend on tries.
+        """
+        try:
+            commits = self.spark.read.parquet(self._commits_path())
+        except Exception:
+            return self.spark.createDataFrame([], self.schema)
+        row = (
+            commits.where(F.col("batch_id") < F.lit(batch_id))
+            .orderBy(F.col("batch_id").desc(), F.col("committed_ns").desc())
+            .select("folder")
+            .first()
+        )
+        if row is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(row["folder"])

@@ -129,3 +129,16 @@ def test_colocated_counts_equal_plain_join(spark, sf01):
     ev, so = st.staged_events(spark, sf01), st.staged_songs(spark, sf01)
     want = sorted(tuple(r) for r in analytics.top_songs_counts(star.songplay_rows(ev, so), so).collect())
     assert sorted(tuple(r) for r in jobs.join_colocated(spark, sf01).collect()) == want
+
+
+def test_batch_log_snapshot_predecessor(spark):
+    from pyspark.sql import types as T
+    from playmart.sources.tables import BatchLog
+    schema = T.StructType([T.StructField("k", T.IntegerType())])
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="playmart-snap-"), schema)
+    assert log.latest_before("000001").count() == 0
+    log.write(spark.createDataFrame([(1,)], schema), "000001")
+    log.write(spark.createDataFrame([(1,), (2,)], schema), "000002")
+    log.write(spark.createDataFrame([(7,)], schema), "000001")
+    assert sorted(r.k for r in log.latest_before("000002").collect()) == [7]
+    assert sorted(r.k for r in log.latest_before("000003").collect()) == [1, 2]
