@@ -27,7 +27,7 @@ from playmart.operators.quality import require_valid
 from playmart.plans import loading, star
 from playmart.schemas import (
     ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, TIME,
-    USERS, USERS_MAX_TS, TableSpec, _struct,
+    USERS, USERS_MAX_TS, TableSpec, struct_of,
 )
 from playmart.sources.files import file_date
 from playmart.sources.tables import Warehouse
@@ -36,15 +36,15 @@ S, I, L = T.StringType(), T.IntegerType(), T.LongType()
 
 # Bad records of one raw dataset, as loaded on their own.
 LINE_QUARANTINE = TableSpec(
-    name="quarantine_log_lines", schema=_struct(("path", S), ("line_no", I), ("reason", S))
+    name="quarantine_log_lines", schema=struct_of(("path", S), ("line_no", I), ("reason", S))
 )
-DOC_QUARANTINE = TableSpec(name="quarantine_song_docs", schema=_struct(("path", S), ("reason", S)))
+DOC_QUARANTINE = TableSpec(name="quarantine_song_docs", schema=struct_of(("path", S), ("reason", S)))
 # Log files already staged by incremental loads, with the batch that staged them.
-LOADED_FILES = TableSpec(name="loaded_log_files", schema=_struct(("path", S), ("batch_id", S)))
+LOADED_FILES = TableSpec(name="loaded_log_files", schema=struct_of(("path", S), ("batch_id", S)))
 # The users dimension together with the event time its rows describe.
 USERS_STATE = TableSpec(
     name="users_state",
-    schema=_struct(*[(f.name, f.dataType) for f in USERS.schema.fields], ("ts", L)),
+    schema=struct_of(*[(f.name, f.dataType) for f in USERS.schema.fields], ("ts", L)),
     required=USERS.required + ("ts",),
     key="user_id",
     sort_key="user_id",

@@ -43,7 +43,7 @@ class TableSpec:
         return {c: self.width_of(c) for c in self.columns if self.width_of(c) is not None}
 
 
-def _struct(*cols: tuple[str, T.DataType]) -> T.StructType:
+def struct_of(*cols: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in cols])
 
 
@@ -52,7 +52,7 @@ TS = T.TimestampNTZType()
 
 STAGING_EVENTS = TableSpec(
     name="staging_events",
-    schema=_struct(
+    schema=struct_of(
         ("artist", S), ("auth", S), ("firstname", S), ("gender", S),
         ("iteminsession", I), ("lastname", S), ("length", D), ("level", S),
         ("location", S), ("method", S), ("page", S), ("registration", L),
@@ -64,7 +64,7 @@ STAGING_EVENTS = TableSpec(
 
 STAGING_SONGS = TableSpec(
     name="staging_songs",
-    schema=_struct(
+    schema=struct_of(
         ("num_songs", I), ("artist_id", S), ("artist_latitude", D),
         ("artist_longitude", D), ("artist_location", S), ("artist_name", S),
         ("song_id", S), ("title", S), ("duration", D), ("year", I),
@@ -74,14 +74,14 @@ STAGING_SONGS = TableSpec(
 
 USERS_MAX_TS = TableSpec(
     name="users_max_ts",
-    schema=_struct(("userid", I), ("mx_ts", L)),
+    schema=struct_of(("userid", I), ("mx_ts", L)),
     required=("userid", "mx_ts"),
     sort_key="userid",
 )
 
 USERS = TableSpec(
     name="users",
-    schema=_struct(("user_id", I), ("first_name", S), ("last_name", S), ("gender", S), ("level", S)),
+    schema=struct_of(("user_id", I), ("first_name", S), ("last_name", S), ("gender", S), ("level", S)),
     required=("user_id", "first_name", "last_name", "level"),
     widths={"gender": 1},
     key="user_id",
@@ -90,7 +90,7 @@ USERS = TableSpec(
 
 SONGS = TableSpec(
     name="songs",
-    schema=_struct(("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", D)),
+    schema=struct_of(("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", D)),
     required=("song_id", "title", "artist_id", "duration"),
     widths={"song_id": 19, "artist_id": 19},
     key="song_id",
@@ -101,7 +101,7 @@ SONGS = TableSpec(
 
 ARTISTS = TableSpec(
     name="artists",
-    schema=_struct(("artist_id", S), ("name", S), ("location", S), ("latitude", D), ("longitude", D)),
+    schema=struct_of(("artist_id", S), ("name", S), ("location", S), ("latitude", D), ("longitude", D)),
     required=("artist_id", "name"),
     widths={"artist_id": 19},
     key="artist_id",
@@ -110,7 +110,7 @@ ARTISTS = TableSpec(
 
 TIME = TableSpec(
     name="time",
-    schema=_struct(
+    schema=struct_of(
         ("start_time", TS), ("hour", I), ("day", I), ("week", I),
         ("month", I), ("year", I), ("weekday", I),
     ),
@@ -121,7 +121,7 @@ TIME = TableSpec(
 
 SONGPLAYS = TableSpec(
     name="songplays",
-    schema=_struct(
+    schema=struct_of(
         ("songplay_id", L), ("start_time", TS), ("user_id", I), ("level", S),
         ("song_id", S), ("artist_id", S), ("session_id", I), ("location", S),
         ("user_agent", S),
