@@ -24,7 +24,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     gets a fresh temporary folder of its own; on a cluster the setting must
     name a shared filesystem, so an unset value is an error there.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

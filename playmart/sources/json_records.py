@@ -44,11 +44,12 @@ def spread(df: DataFrame) -> DataFrame:
     file splits and is left untouched, while a small one packed in a single
     file is dealt round-robin over the cores before parsing.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access keep the input layout
+    return df.repartition(cores) if parts < cores else df
 
 
 def key_path(key: str) -> str:
