@@ -53,28 +53,42 @@ def width_counts(df: DataFrame, table_name: str, widths: dict[str, int]) -> Data
     return out.select("table_name", "column_name", F.col("max_width").cast("int"), "over_count")
 
 
-def violations(df: DataFrame, spec: TableSpec) -> dict[str, int]:
-    """Count NULLs in required columns and over-wide checked strings in one pass."""
-    exprs, labels = [], []
-    for c in spec.required:
-        exprs.append(F.count_if(F.col(c).isNull()))
-        labels.append(f"{c} is null")
-    for c in spec.checked_widths:
-        w = spec.width_of(c)
-        exprs.append(F.count_if(F.length(F.col(c)) > F.lit(w)))
-        labels.append(f"{c} longer than {w}")
-    if not exprs:
-        return {}
-    row = df.agg(*[e.alias(f"_v{i}") for i, e in enumerate(exprs)]).first()
-    return {labels[i]: int(row[i]) for i in range(len(labels)) if row[i]}
-
-
 def require_valid(df: DataFrame, spec: TableSpec) -> None:
     """Raise ``DataQualityError`` if ``df`` breaks ``spec``'s constraints."""
-    bad = violations(df, spec)
+    require_all_valid([(df, spec)])
+
+
+def _violation_rows(df: DataFrame, spec: TableSpec) -> DataFrame | None:
+    checks = [(f"{c} is null", F.col(c).isNull()) for c in spec.required]
+    checks += [(f"{c} longer than {spec.width_of(c)}", F.length(F.col(c)) > F.lit(spec.width_of(c)))
+               for c in spec.checked_widths]
+    if not checks:
+        return None
+    agg = df.agg(*[F.count_if(cond).alias(f"_v{i}") for i, (_, cond) in enumerate(checks)])
+    pairs = F.array(*[
+        F.struct(F.lit(label).alias("check"), F.col(f"_v{i}").alias("rows"))
+        for i, (label, _) in enumerate(checks)
+    ])
+    return agg.select(F.lit(spec.name).alias("table_name"), F.explode(pairs).alias("_p")).select(
+        "table_name", "_p.check", "_p.rows"
+    )
+
+
+def require_all_valid(tables: list[tuple[DataFrame, TableSpec]]) -> None:
+    """Check several tables in one Spark job; raise listing every violation."""
+    parts = [p for p in (_violation_rows(df, spec) for df, spec in tables) if p is not None]
+    if not parts:
+        return
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    bad = [r for r in union.where(F.col("rows") > 0).collect()]
     if bad:
-        detail = ", ".join(f"{k}: {v} rows" for k, v in sorted(bad.items()))
-        raise DataQualityError(f"{spec.name}: {detail}")
+        by_table: dict[str, list[str]] = {}
+        for r in bad:
+            by_table.setdefault(r["table_name"], []).append(f"{r['check']}: {r['rows']} rows")
+        detail = "; ".join(f"{t}: {', '.join(sorted(v))}" for t, v in by_table.items())
+        raise DataQualityError(detail)
 
 
 def duplicate_keys(df: DataFrame, table_name: str, key: str, fmt: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.latest import latest_per_key
-from playmart.operators.quality import require_valid
+from playmart.operators.quality import require_all_valid, require_valid
 from playmart.plans import loading, star
 from playmart.schemas import (
     ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, TIME,
@@ -188,8 +188,7 @@ def build_star(
         stage(star.dim_artists(songs), ARTISTS)
         stage(star.dim_time(events), TIME)
         stage(star.fact_songplays(events, songs), SONGPLAYS)
-        for spec in STAR_ORDER:
-            require_valid(wh.read(staged[spec.name]), spec)
+        require_all_valid([(wh.read(staged[spec.name]), spec) for spec in STAR_ORDER])
     except Exception:
         for name in staged.values():
             wh.discard(name)
