@@ -204,12 +204,14 @@ class BatchLog:
         commit.coalesce(1).write.mode("append").parquet(self._commits_path())
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def folders(self) -> list[str]:
+    def folders(self, after: str | None = None) -> list[str]:
         """The committed folder of each batch (one row per batch reaches the driver)."""
         try:
             commits = self.spark.read.parquet(self._commits_path())
         except Exception:
             return []
+        if after is not None:
+            commits = commits.where(F.col("batch_id") > F.lit(after))
         latest = commits.groupBy("batch_id").agg(F.max_by("folder", "committed_ns").alias("folder"))
         return sorted(r["folder"] for r in latest.collect())
 
@@ -220,12 +222,24 @@ class BatchLog:
             return set()
         return {r["batch_id"] for r in commits.select("batch_id").distinct().collect()}
 
-    def read(self) -> DataFrame:
-        folders = self.folders()
+    def read(self, after: str | None = None) -> DataFrame:
+        """All committed batches, or only those with an id above ``after``."""
+        folders = self.folders(after)
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def latest(self) -> tuple[str | None, DataFrame]:
+        """``(batch id, rows)`` of the highest committed batch id."""
+        try:
+            commits = self.spark.read.parquet(self._commits_path())
+        except Exception:
+            return None, self.spark.createDataFrame([], self.schema)
+        row = commits.orderBy(F.col("batch_id").desc(), F.col("committed_ns").desc()).first()
+        if row is None:
+            return None, self.spark.createDataFrame([], self.schema)
+        return row["batch_id"], self.spark.read.schema(self.schema).parquet(row["folder"])
+
     def latest_before(self, batch_id: str) -> DataFrame:
         """The last committed batch with an id below ``batch_id`` (ids compare as text).
 

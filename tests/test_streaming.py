@@ -41,10 +41,13 @@ def test_stream_songplays_equals_batch(spark, sf001):
     assert rows_of(sj.read_songplays(spark, f"{root}/sink")) == rows_of(want)
 
 
-def test_stream_hourly_plays_equals_batch(spark, sf001):
-    root = _twice(spark, sf001, lambda ev, root, ck: sj.start_hourly_plays(ev, f"{root}/partials", ck))
+def test_stream_hourly_plays_equals_batch(spark, sf001, monkeypatch):
+    monkeypatch.setattr(sj, "COMPACT_EVERY", 3)
+    root = _twice(spark, sf001, lambda ev, root, ck: sj.start_hourly_plays(ev, f"{root}/hourly", ck))
     want = activity.hourly_plays(st.staged_events(spark, sf001))
-    assert rows_of(sj.read_hourly_plays(spark, f"{root}/partials")) == rows_of(want)
+    assert rows_of(sj.read_hourly_plays(spark, f"{root}/hourly")) == rows_of(want)
+    snap_id, _ = sj._hourly_logs(spark, f"{root}/hourly")[1].latest()
+    assert snap_id is not None
 
 
 def test_stream_users_and_top_songs_equal_batch(spark, sf001):
