@@ -127,3 +127,22 @@ def test_stop_inside_a_table_write_then_restart(spark, sf001, monkeypatch):
 def test_full_run_leaves_no_orphans(spark, sf01):
     assert {r.foreign_key: r.orphans for r in jobs.audit_foreign_key(spark, sf01).collect()} == {
         "start_time": 0, "user_id": 0, "song_id": 0, "artist_id": 0}
+
+
+def test_restart_leaves_the_tables_of_an_uninterrupted_run(spark, sf001):
+    raw = jobs._raw(spark, sf001)
+    clean = jobs.new_warehouse(spark, "clean")
+    pipeline.run_etl(clean, raw)
+    stopped = jobs.new_warehouse(spark, "stopped")
+
+    def stop(name):
+        if name == "artists":
+            raise pipeline.StopRequested(name)
+
+    try:
+        pipeline.run_etl(stopped, raw, on_publish=stop)
+    except pipeline.StopRequested:
+        pass
+    pipeline.run_etl(stopped, raw, resume=True)
+    for spec in pipeline.ETL_TABLES + pipeline.QUARANTINES:
+        assert rows_of(stopped.read(spec.name)) == rows_of(clean.read(spec.name)), spec.name
