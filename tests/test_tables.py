@@ -142,3 +142,25 @@ def test_batch_log_snapshot_predecessor(spark):
     log.write(spark.createDataFrame([(7,)], schema), "000001")
     assert sorted(r.k for r in log.latest_before("000002").collect()) == [7]
     assert sorted(r.k for r in log.latest_before("000003").collect()) == [1, 2]
+
+
+def test_skew_safe_plan_shapes(spark, sf01):
+    from playmart.plans import activity
+    ev, so = st.staged_events(spark, sf01), st.staged_songs(spark, sf01)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = _plan(activity.level_changes(ev))
+        users = _plan(star.dim_users(ev))
+        fact = _plan(star.songplay_candidates(ev, so).select(*star.SONGPLAY_COLUMNS)
+                     .repartitionByRange("start_time").distinct())
+        top = _plan(analytics.top_songs(star.songplay_rows(ev, so), so))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Level changes: the full-size window is keyed by (user, hour), never by user alone.
+    assert "hashpartitioning(userid#" in changes and "_day#" in changes.split("Window [lag(level")[1].split("\n")[0]
+    # Users: events are shuffled on (userid, ts), which spreads a hot user.
+    assert any("hashpartitioning(userid" in line and "ts#" in line for line in users.splitlines())
+    # The fact's deduplication runs on a range exchange led by start time.
+    assert "rangepartitioning(start_time" in fact
+    # Per-song counts are combined map-side before their shuffle.
+    assert "partial_count" in top
