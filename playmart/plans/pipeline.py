@@ -30,7 +30,8 @@ from playmart.schemas import (
     USERS, USERS_MAX_TS, TableSpec, struct_of,
 )
 from playmart.sources.files import file_date
-from playmart.sources.tables import Warehouse
+from playmart.session import path_join
+from playmart.sources.tables import BucketedState, Warehouse
 
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
 
@@ -56,7 +57,6 @@ LAYOUTS = {
     LINE_QUARANTINE.name: "plain",
     DOC_QUARANTINE.name: "plain",
     LOADED_FILES.name: "plain",
-    USERS_STATE.name: "sorted",
     STAGING_EVENTS.name: "plain",
     STAGING_SONGS.name: "plain",
     USERS_MAX_TS.name: "sorted",
@@ -326,34 +326,39 @@ def merge_users_state(state: DataFrame, batch_events: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
-def publish_users_state(wh: Warehouse, events: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Store the users state built from ``events`` and the users table from it."""
-    state = _stage_validated(wh, users_state(events), USERS_STATE, run_id)
-    return _publish_users(wh, state, run_id)
+def users_store(wh: Warehouse) -> BucketedState:
+    """The users state (users rows plus the event time they describe), bucketed by user id."""
+    return BucketedState(wh.spark, path_join(wh.root, USERS_STATE.name), USERS_STATE.schema, "user_id",
+                         buckets=wh.num_buckets)
 
 
-def merge_users(wh: Warehouse, batch_events: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Merge a batch of events into the stored users state; return ``users``."""
-    merged = merge_users_state(wh.read(USERS_STATE.name), batch_events)
-    state = _stage_validated(wh, merged, USERS_STATE, run_id)
-    return _publish_users(wh, state, run_id)
+def publish_users_state(wh: Warehouse, events: DataFrame, batch_id: str = "000000000000") -> DataFrame:
+    """Store the users state built from ``events``; return the users rows."""
+    store = users_store(wh)
+    store.write(users_state(events), list(range(store.buckets)), batch_id,
+                check=lambda stored: require_valid(stored, USERS_STATE))
+    return read_users(wh)
 
 
-def publish_users_from_state(wh: Warehouse, run_id: str | None = None) -> DataFrame:
-    """Rewrite ``users`` from the stored users state."""
-    return _publish_users(wh, wh.read(USERS_STATE.name), run_id)
+def merge_users(wh: Warehouse, batch_events: DataFrame, batch_id: str) -> DataFrame:
+    """Merge a batch of events into the stored users state; return the users rows.
 
-
-def _stage_validated(wh: Warehouse, df: DataFrame, spec: TableSpec, run_id: str | None) -> DataFrame:
-    name = wh.stage(df, spec, LAYOUTS[spec.name], run_id)
-    try:
-        require_valid(wh.read(name), spec)
-    except Exception:
-        wh.discard(name)
-        raise
-    wh.publish(name, spec.name)
-    return wh.read(spec.name)
-
-
-def _publish_users(wh: Warehouse, state: DataFrame, run_id: str | None) -> DataFrame:
-    return wh.replace(state.select(*USERS.columns), USERS, LAYOUTS[USERS.name], run_id)
+    Only the buckets of the batch's users are read and rewritten.  The
+    merge reads the state as it was before ``batch_id``, so running the
+    same batch again gives the same result.
+    """
+    store = users_store(wh)
+    users = batch_events.where(F.col("userid").isNotNull()).select(
+        store.bucket_of(F.col("userid")).alias("_b")).distinct()
+    touched = sorted(int(r["_b"]) for r in users.collect())
+    if not touched:
+        return read_users(wh)
+    before = store.read(touched, before=batch_id)
+    merged = merge_users_state(before, batch_events)
+    store.write(merged, touched, batch_id, check=lambda stored: require_valid(stored, USERS_STATE))
+    return read_users(wh)
+
+
+def read_users(wh: Warehouse) -> DataFrame:
+    """The users dimension as currently stored in the users state."""
+    return users_store(wh).read().select(*USERS.columns)

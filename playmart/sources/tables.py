@@ -259,3 +259,66 @@ class BatchLog:
         if row is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(row["folder"])
+
+
+class BucketedState:
+    """A keyed table kept as hash buckets; an update rewrites only the buckets it touches.
+
+    Each write stores the new contents of some buckets in a new folder and
+    then one commit record per bucket.  Readers take, for every bucket, the
+    folder of its latest commit.  ``before`` reads the state as it was
+    before a given batch id, so a retried batch merges against the same
+    state as its first attempt.  Nothing is rewritten or deleted in place.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, key: str, buckets: int = 64) -> None:
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, col) -> "F.Column":
+        return F.pmod(F.hash(col), F.lit(self.buckets))
+
+    def _commits_path(self) -> str:
+        return path_join(self.root, "commits")
+
+    def _current(self, before: str | None = None) -> dict[int, str]:
+        try:
+            commits = self.spark.read.parquet(self._commits_path())
+        except Exception:
+            return {}
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < F.lit(before))
+        latest = commits.groupBy("bucket").agg(
+            F.max_by("folder", F.struct("batch_id", "committed_ns")).alias("folder")
+        )
+        return {int(r["bucket"]): r["folder"] for r in latest.collect() if r["folder"]}
+
+    def read(self, buckets: list[int] | None = None, before: str | None = None) -> DataFrame:
+        current = self._current(before)
+        folders = [f for b, f in sorted(current.items()) if buckets is None or b in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def write(self, rows: DataFrame, touched: list[int], batch_id: str, check=None) -> None:
+        """Store ``rows`` as the new contents of the ``touched`` buckets.
+
+        ``check`` is called with the stored rows before anything is
+        committed; if it raises, readers never see the new folder.
+        """
+        folder = path_join(self.root, "data", f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
+        data = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        data = data.withColumn("_bucket", self.bucket_of(F.col(self.key)))
+        data.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+        stored = self.spark.read.parquet(folder)
+        if check is not None:
+            check(stored.select(*[f.name for f in self.schema.fields]))
+        filled = {int(r["_bucket"]) for r in stored.select("_bucket").distinct().collect()}
+        now = time.time_ns()
+        records = [(b, path_join(folder, f"_bucket={b}") if b in filled else "", str(batch_id), now)
+                   for b in sorted(set(touched) | filled)]
+        commit = self.spark.createDataFrame(records, "bucket int, folder string, batch_id string, committed_ns long")
+        commit.coalesce(1).write.mode("append").parquet(self._commits_path())

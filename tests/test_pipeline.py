@@ -146,3 +146,22 @@ def test_restart_leaves_the_tables_of_an_uninterrupted_run(spark, sf001):
     pipeline.run_etl(stopped, raw, resume=True)
     for spec in pipeline.ETL_TABLES + pipeline.QUARANTINES:
         assert rows_of(stopped.read(spec.name)) == rows_of(clean.read(spec.name)), spec.name
+
+
+def test_users_merge_rewrites_only_touched_buckets_and_retries_cleanly(spark):
+    # Made-up events: batch 1 builds three users, batch 2 updates user 1 only.
+    cols = "userid int, ts bigint, firstname string, lastname string, gender string, level string"
+    first = spark.createDataFrame([(1, 10, "A", "a", "F", "free"), (2, 20, "B", "b", "M", "free"),
+                                   (3, 30, "C", "c", None, "paid")], cols)
+    second = spark.createDataFrame([(1, 11, "A", "a", "F", "paid"), (1, 11, "A", "a", "F", "paid")], cols)
+    wh = jobs.new_warehouse(spark, "buckets")
+    pipeline.publish_users_state(wh, first, "000000000000")
+    store = pipeline.users_store(wh)
+    before = store._current()
+    pipeline.merge_users(wh, second, "000000000001")
+    pipeline.merge_users(wh, second, "000000000001")  # a retried batch
+    after = store._current()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert changed == {int(r[0]) for r in spark.range(1).select(store.bucket_of(F.lit(1))).collect()}
+    got = sorted((r.user_id, r.level) for r in pipeline.read_users(wh).collect())
+    assert got == [(1, "paid"), (1, "paid"), (2, "free"), (3, "paid")]

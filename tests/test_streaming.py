@@ -54,7 +54,7 @@ def test_stream_users_and_top_songs_equal_batch(spark, sf001):
     wh = Warehouse(spark, f"s_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="playmart-wh-"))
     _twice(spark, sf001, lambda ev, root, ck: sj.start_users_latest(ev, wh, ck))
     events = st.staged_events(spark, sf001)
-    assert rows_of(wh.read("users")) == rows_of(star.dim_users(events))
+    assert rows_of(sj.read_users_latest(wh)) == rows_of(star.dim_users(events))
     songs = st.staged_songs(spark, sf001)
     wh2 = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="playmart-wh-"))
     _twice(spark, sf001, lambda ev, root, ck: sj.start_top_songs(ev, songs, f"{root}/partials", wh2, ck))
