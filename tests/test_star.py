@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from playmart.plans import star
 from playmart.schemas import SONGPLAY_COLUMNS
