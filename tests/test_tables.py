@@ -164,3 +164,22 @@ def test_skew_safe_plan_shapes(spark, sf01):
     assert "rangepartitioning(start_time" in fact
     # Per-song counts are combined map-side before their shuffle.
     assert "partial_count" in top
+
+
+def test_recommended_settings_are_valid_spark_settings(spark, sf001):
+    from playmart import jobs
+    from playmart.session import recommended_conf
+    conf = recommended_conf("/shared/checkpoints", cores=4, input_bytes=10 * 2**30)
+    assert conf["spark.sql.shuffle.partitions"] == "40"
+    previous = {k: spark.conf.get(k, None) for k in conf if k != "spark.checkpoint.dir"}
+    try:
+        for k, v in conf.items():
+            if k != "spark.checkpoint.dir":
+                spark.conf.set(k, v)
+        assert jobs.top_locations(spark, sf001).count() == 10
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
