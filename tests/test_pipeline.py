@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from playmart import jobs
 from playmart.plans import loading, pipeline, star
-from playmart.schemas import SONGPLAY_COLUMNS
+from playmart.schemas import SONGPLAY_COLUMNS, STAGING_EVENTS
 from playmart.sources import staged as st
 from tests.conftest import rows_of
 
@@ -165,3 +165,14 @@ def test_users_merge_rewrites_only_touched_buckets_and_retries_cleanly(spark):
     assert changed == {int(r[0]) for r in spark.range(1).select(store.bucket_of(F.lit(1))).collect()}
     got = sorted((r.user_id, r.level) for r in pipeline.read_users(wh).collect())
     assert got == [(1, "paid"), (1, "paid"), (2, "free"), (3, "paid")]
+
+
+def test_incremental_load_rerun_appends_nothing(spark, sf001):
+    wh = jobs.new_warehouse(spark, "incr_rerun")
+    lines, paths = st.log_lines(spark, sf001), st.event_paths(spark, sf001)
+    first = pipeline.load_new_log_files(wh, pipeline.log_files_up_to(lines, "2018-12-31"), paths)
+    second = pipeline.load_new_log_files(wh, lines, paths)
+    assert pipeline.load_new_log_files(wh, lines, paths).count() == 0
+    total = wh.batch_log(STAGING_EVENTS).read()
+    assert total.count() == first.count() + second.count()
+    assert rows_of(total) == rows_of(jobs.json_load_paths(spark, sf001))
