@@ -15,16 +15,22 @@ from playmart.llm.words import mix, powers
 
 _PLACE_BITS = 26
 #: Window starts handled at once, also within one long text.
-BLOCK = 1 << 20
+BLOCK = 1 << 16
 
 
 class Runs(NamedTuple):
-    """Neighbouring windows with one anchor: first start, number of starts, anchor hash, hash of all their bytes."""
+    """Neighbouring windows with one anchor."""
 
-    start: np.ndarray
-    count: np.ndarray
-    anchor: np.ndarray
-    content: np.ndarray
+    start: np.ndarray  # of the first window
+    count: np.ndarray  # of windows
+    place: np.ndarray  # of the anchor, after the start
+    anchor: np.ndarray  # its hash
+    content: np.ndarray  # hash of all bytes that the windows cover
+
+
+def _no_runs() -> Runs:
+    none = np.zeros(0, np.int64)
+    return Runs(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
 
 
 def _running_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -40,14 +46,11 @@ def _running_min(values: np.ndarray, width: int) -> np.ndarray:
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int, gram: int = 100) -> Runs:
     """Runs of all windows of ``width`` bytes that lie inside one text; starts count from ``data``'s."""
     parts = [_block(data[at: at + BLOCK + width - 1], offsets, at, width, gram) for at in range(0, max(0, len(data) - width + 1), BLOCK)]
-    none = np.zeros(0, np.int64)
-    if not parts:
-        return Runs(none, none, none.astype(np.uint64), none.astype(np.uint64))
-    return Runs(*map(np.concatenate, zip(*parts, strict=True)))
+    return Runs(*map(np.concatenate, zip(*parts, strict=True))) if parts else _no_runs()
 
 
 def _block(data: np.ndarray, offsets: np.ndarray, base: int, width: int, gram: int) -> Runs:
-    up, down = powers(1 << 21)
+    up, down = powers(2 * BLOCK)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     n = len(data) - gram + 1
@@ -61,12 +64,11 @@ def _block(data: np.ndarray, offsets: np.ndarray, base: int, width: int, gram: i
         valid[max(0, edge - width + 1): max(0, edge)] = False
     starts = np.flatnonzero(valid)
     if not len(starts):
-        none = np.zeros(0, np.int64)
-        return Runs(none, none, none.astype(np.uint64), none.astype(np.uint64))
+        return _no_runs()
     at = chosen[starts]
     new = np.concatenate([[True], (at[1:] != at[:-1]) | (np.diff(starts) != 1)])
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(starts)))
     start = starts[first]
     content = mix((sums[start + count + width - 1] - sums[start]) * down[start] + count.astype(np.uint64))
-    return Runs(start + base, count, hashes[at[first]], content)
+    return Runs(start + base, count, at[first] - start, hashes[at[first]], content)
