@@ -73,14 +73,14 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) ->
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     ends = np.flatnonzero(solid & ~after) + 1
     size = 1 << max(21, int(len(data)).bit_length())
-    powers, inverse = powers(size)
+    up, down = powers(size)
     values = data.astype(np.uint64) + np.uint64(1)
     if lower:
         values[(data >= 65) & (data <= 90)] += np.uint64(32)
-    values *= powers[: len(data)]
+    values *= up[: len(data)]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return starts, ends, hashes, np.searchsorted(starts, offsets).astype(np.int64)
 
 
