@@ -3,11 +3,10 @@
 1.  Every document becomes a set of n-gram hashes.  The hashes are brought together by
     value; those that no other document holds cannot be shared, so a document keeps only
     the others, in one global order: rare ones first.
-2.  Two similar sets share one of their first n-grams in that order.  These connect each
-    document with the most central one that holds the same n-gram, and after that only
-    documents that are not yet in one group.
-3.  The sets to compare with one document form a prefix tree.  Its walk counts the overlap
-    of shared beginnings once and leaves a subtree when what remains is too short.
+2.  Two similar sets share one of their first n-grams in that order.  All that share one
+    gather round the most central of them, so that near copies meet in few places.
+3.  The sets of a gathering form a prefix tree.  Its walk counts the overlap of shared
+    beginnings once, for all sets together, and stops where what remains is too short.
 """
 
 from __future__ import annotations
@@ -142,55 +141,63 @@ def _gather(percent: int):
     return run
 
 
-def overlaps(probe: np.ndarray, probe_size: int, sets: list[np.ndarray], sizes: list[int], percent: int) -> np.ndarray:
-    """Which sets are similar to the probe.
+def tree_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all similar sets, at most one fewer than there are sets.
 
-    In sorted order the sets are the leaves of a prefix tree, left to right.  ``counts``
-    holds the overlap at each depth of the current path, so a set pays only for the part
-    that it doesn't share with the one before.
+    In sorted order the sets are the leaves of a prefix tree, left to right.  The walk
+    carries the overlap with every set along the path; ``forks`` keeps it where paths part,
+    so that what two sets begin with is counted once.  A leaf is left out when even a full
+    match of what remains would be too short for all sets.
     """
-    found = np.zeros(len(sets), bool)
-    wanted = np.sort(probe)
-    order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-    path, counts, cut = np.zeros(0, np.uint64), np.zeros(1, np.int64), None
-    for i in order:
-        own, total = sets[i], probe_size + sizes[i]
-        need = -(-percent * total // (100 + percent))
-        n = min(len(path), len(own))
-        differs = np.flatnonzero(path[:n] != own[:n])
-        depth = int(differs[0]) if len(differs) else n
-        if cut is not None and depth >= cut and counts[cut] + len(own) - cut < need:
-            continue  # in a subtree that was left, and no longer than what was too short
-        depth = min(depth, len(counts) - 1)
-        counts, path, cut = counts[: depth + 1], own, None
-        while len(counts) <= len(own):
-            at = len(counts) - 1
-            if counts[at] + len(own) - at < need:
-                cut = at
-                break
-            step = own[at: at + 64]
-            if not len(step):
-                break
-            place = np.minimum(np.searchsorted(wanted, step), len(wanted) - 1)
-            counts = np.concatenate([counts, counts[at] + np.cumsum(wanted[place] == step)])
-        if cut is None:
-            found[i] = 100 * counts[len(own)] >= percent * (total - counts[len(own)])
-    return found
-
-
-def _verify(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a = batch["a"].to_numpy()
-            order = np.argsort(a, kind="stable")
-            sizes_a, sizes_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
-            similar = np.zeros(len(a), bool)
-            for lo, hi in zip(*runs(a[order]), strict=True):
-                at = order[lo:hi]
-                sets = [np.frombuffer(batch["set_b"][int(i)].as_py(), np.uint64) for i in at]
-                probe = np.frombuffer(batch["set_a"][int(at[0])].as_py(), np.uint64)
-                similar[at] = overlaps(probe, int(sizes_a[at[0]]), sets, sizes_b[at].tolist(), percent)
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(similar)), batch["b"].filter(pa.array(similar))], ["a", "b"])
+    stops = np.cumsum([len(s) for s in sets])
+    tokens, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    paths = np.split(flat, stops[:-1])
+    order = sorted(range(len(sets)), key=lambda i: paths[i].astype(">u4").tobytes())
+    group, links = np.arange(len(sets)), []
+    width = max(1, (16 << 20) // max(1, len(tokens)))  # sets followed at once; bounds the memory
+    for at in range(0, len(sets), width):
+        stop = min(at + width, len(sets))
+        holds = np.zeros((len(tokens), stop - at), np.uint8)
+        for k in range(at, stop):
+            holds[paths[k], k - at] = 1
+        forks, last = [(0, np.zeros(stop - at, np.int32))], paths[order[0]][:0]
+        for i in order:
+            path = paths[i]
+            n = min(len(path), len(last))
+            differs = np.flatnonzero(path[:n] != last[:n])
+            depth, last = (int(differs[0]) if len(differs) else n), path
+            while forks[-1][0] > depth:
+                forks.pop()
+            above, overlap = forks[-1]
+            if above < depth:
+                overlap = overlap + holds[path[above:depth]].sum(0, dtype=np.int32)
+                forks.append((depth, overlap))
+            both = sizes[i] + sizes[at:stop]
+            if not (100 * (overlap + len(path) - depth) >= percent * (both - overlap - len(path) + depth)).any():
+                continue
+            overlap = overlap + holds[path[depth:]].sum(0, dtype=np.int32)
+            similar = np.flatnonzero(100 * overlap >= percent * (both - overlap)) + at
+            others, where = np.unique(group[similar], return_index=True)
+            new = others != group[i]
+            if new.any():
+                links += [(i, int(j)) for j in similar[where[new]]]
+                group[np.isin(group, others)] = group[i]
+    return links
+
+
+def _compare(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        centre, low, high = (table[c].to_numpy() for c in ("centre", "low", "high"))
+        order = np.lexsort((high, low, centre))
+        new = np.ones(len(order), bool)
+        new[1:] = np.any([c[order][1:] != c[order][:-1] for c in (centre, low, high)], axis=0)
+        doc, sizes, shared = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy(), table["shared"].combine_chunks()
+        found = []
+        for at in np.split(order, np.flatnonzero(new)[1:]):
+            sets = [np.frombuffer(shared[int(i)].as_buffer(), np.uint64) for i in at]
+            found += [(doc[at[i]], doc[at[j]]) for i, j in tree_links(sets, sizes[at], percent)]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
 
@@ -224,38 +231,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, bucket_by
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
 
 
-def _link(members: DataFrame, sets: DataFrame, percent: int, most_rounds: int = 6) -> DataFrame:
+def _link(members: DataFrame, sets: DataFrame, percent: int, most_sets: int = 2048, rows_per_task: int = 8192) -> DataFrame:
     """(node, component) of the sets that have links."""
-    spark = members.sparkSession
-    sets = stored(sets, "compared-sets")
-    groups = spark.createDataFrame([], "node bigint, component bigint")
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    fits = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.col("a").alias("a"), F.col("b").alias("b")).distinct()
-        second = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("shared").alias("set_b"))
-        first = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("shared").alias("set_a"))
-        return pairs.join(second, "b").join(first, "a").filter(fits).mapInArrow(_verify(percent), "a bigint, b bigint")
-
-    for number in range(most_rounds + 1):
-        grouped = (members.join(groups, F.col("doc_id") == F.col("node"), "left")
-                   .select("key", "doc_id", "n_shingles", "own", F.coalesce("component", "doc_id").alias("component")))
-        # The set with the fewest n-grams of its own is the most central; later rounds try others.
-        rank = F.struct("own", "doc_id", "component") if number == 0 else F.struct(F.xxhash64("component", F.lit(number)), "doc_id", "component")
-        centres = (grouped.groupBy("key").agg(F.min(rank).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high"))
-                   .filter("low < high").select("key", F.col("centre.doc_id").alias("a"), F.col("centre.component").alias("of")))
-        open_members = stored(grouped.join(centres, "key"), "open")
-        others = open_members.filter("component <> of")
-        facts = open_members.agg(F.count("*").alias("all"), F.count_if(F.expr("component <> of")).alias("others")).first()
-        if not facts["others"]:
-            break
-        if number == most_rounds or number and facts["others"] <= 2000:
-            # What is left is compared in full, but never two sets of one group.
-            x = others.select("key", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("n_shingles").alias("size_a"))
-            y = open_members.select("key", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("n_shingles").alias("size_b"))
-            links = stored(links.union(verified(x.join(y, "key").filter("ca <> cb").filter(fits))), "similar")
-            return components(links)
-        links = stored(links.union(verified(others.select("a", F.col("doc_id").alias("b")))), "similar")
-        groups = stored(components(links), "groups")
-    return groups
+    # All that share an n-gram gather round the set that has the fewest n-grams of its own.
+    centres = (members.groupBy("key").agg(F.min(F.struct("own", "doc_id")).alias("c"), F.count("*").alias("n"))
+               .filter("n > 1").select("key", F.col("c.doc_id").alias("centre")))
+    around = stored(members.join(centres, "key").select("centre", "doc_id").distinct(), "neighbours")
+    # A gathering too large for a task is cut into blocks, and every two blocks meet.
+    blocks = around.groupBy("centre").agg(F.ceil(F.count("*") / most_sets).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    meeting = (around.join(blocks, "centre").withColumn("own", own)
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select("centre", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    tasks = max(1, around.count() // rows_per_task)
+    found = (meeting.join(sets, "doc_id").withColumn("task", F.pmod(F.xxhash64("centre", "low", "high"), F.lit(tasks)))
+             .groupBy("task").applyInArrow(_compare(percent), "a bigint, b bigint"))
+    return components(found)
