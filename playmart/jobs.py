@@ -53,15 +53,15 @@ def new_warehouse(spark: SparkSession, label: str, num_buckets: int | None = Non
     """A fresh database whose tables live below the checkpoint folder."""
     setting = str(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
-    buckets = min(num_buckets or partitions, 64)
+    buckets = num_buckets or partitions
     name = f"playmart_{label}_{uuid.uuid4().hex[:10]}"
     return Warehouse(spark, name, scratch_location(spark, label), num_buckets=buckets,
                      files_per_bucket=max(1, partitions // buckets))
 
 
-def _store(wh: Warehouse, df: DataFrame, spec) -> DataFrame:
+def _store(wh: Warehouse, df: DataFrame, spec, layout: str | None = None) -> DataFrame:
     """Stage, validate and publish one table; return it from storage."""
-    name = wh.stage(df, spec, pipeline.LAYOUTS[spec.name])
+    name = wh.stage(df, spec, layout or pipeline.LAYOUTS[spec.name])
     try:
         quality.require_valid(wh.read(name), spec)
     except Exception:
@@ -270,8 +270,9 @@ def table_append(spark, folder):
     """Append songs rows (columns in another order) to a table already holding them."""
     wh = new_warehouse(spark, "append")
     songs = star.dim_songs(_songs(spark, folder))
-    wh.replace(songs, SONGS, "plain")
+    _store(wh, songs, SONGS, "plain")
     shuffled = songs.select(*reversed(songs.columns))
+    quality.require_valid(shuffled, SONGS)
     return wh.append(shuffled, SONGS.name)
 
 
@@ -380,7 +381,7 @@ def write_sorted(spark, folder):
     ]
     rows = []
     for spec, df in tables:
-        stored = wh.replace(df, spec, "sorted")
+        stored = _store(wh, df, spec, "sorted")
         rows.append((spec.name, stored.count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

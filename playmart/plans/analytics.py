@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import broadcast_if_small
 from playmart.operators.topk import top_k, top_k_per_group
 from playmart.plans.star import DIM_TIME_SQL, DIM_USERS_SQL, SONGPLAY_ROWS_SQL
 
@@ -123,23 +122,22 @@ def top_locations_by_month(fact: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("year", "month", F.col("rank").cast("int"), "location", "plays")
 
 
-def plays_by_current_level(fact: DataFrame, users: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def plays_by_current_level(fact: DataFrame, users: DataFrame) -> DataFrame:
     """Facts counted by the user's level in the users dimension.
 
-    The users dimension is broadcast when its row count is within
-    ``max_broadcast_rows``, so the fact table is scanned and aggregated
-    in place with no shuffle of fact rows; a larger dimension falls back
-    to a shuffle join.
+    Facts are counted per user first, so the join sees one row per user however active
+    one is.  Spark broadcasts the users dimension if its measured size allows.
     """
-    dim = broadcast_if_small(users.select("user_id", "level"), max_broadcast_rows)
-    joined = fact.select("user_id").join(dim, "user_id", "inner")
-    return joined.groupBy(F.col("level").alias("current_level")).agg(F.count("*").alias("plays"))
+    per_user = fact.groupBy("user_id").agg(F.count("*").alias("n"))
+    joined = per_user.join(users.select("user_id", "level"), "user_id", "inner")
+    return joined.groupBy(F.col("level").alias("current_level")).agg(F.sum("n").alias("plays"))
 
 
 def plays_by_title_colocated(fact: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays per title from a join on ``song_id`` of two tables bucketed on it."""
-    joined = fact.select("song_id").join(songs.select("song_id", "title"), "song_id", "inner")
-    return joined.groupBy("title").agg(F.count("*").alias("play_count"))
+    per_song = fact.groupBy("song_id").agg(F.count("*").alias("n"))  # inside the buckets
+    joined = per_song.join(songs.select("song_id", "title").hint("merge"), "song_id", "inner")
+    return joined.groupBy("title").agg(F.sum("n").alias("play_count"))
 
 
 def artist_listeners(fact: DataFrame) -> DataFrame:

@@ -27,12 +27,10 @@ DOC_KEYS = ["path"]
 def event_path_map(paths: DataFrame) -> dict[str, str]:
     """Staged column name -> JSON path, by position in the key-path list."""
     cols = STAGING_EVENTS.columns
-    mapping = {}
-    for row in paths.select("position", "json_path").collect():
-        i = int(row["position"]) - 1
-        if 0 <= i < len(cols):
-            mapping[cols[i]] = row["json_path"]
-    return mapping
+    rows = paths.select("position", "json_path").orderBy("position").limit(len(cols) + 1).collect()
+    if [r["position"] for r in rows] != list(range(1, len(cols) + 1)):
+        raise ValueError(f"the key-path list must have one path for each position from 1 to {len(cols)}")
+    return {c: r["json_path"] for c, r in zip(cols, rows, strict=True)}
 
 
 def parse_log_lines(lines: DataFrame, paths: DataFrame | dict[str, str]) -> DataFrame:

@@ -30,6 +30,7 @@ REASON_MALFORMED = "malformed"
 REASON_TYPE = "type"
 REASON_WIDTH = "width"
 
+_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$"
 _WS = "[ \\t\\n\\r]*"
 _INT_RANGES = {
     "int": (-(2**31), 2**31 - 1),
@@ -37,21 +38,6 @@ _INT_RANGES = {
 }
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Split a record set that arrives in fewer partitions than the cluster has cores.
-
-    Parsing is CPU-bound per record; a large raw dataset already has many
-    file splits and is left untouched, while a small one packed in a single
-    file is dealt round-robin over the cores before parsing.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access keep the input layout
-    return df.repartition(cores) if parts < cores else df
-
-
 def key_path(key: str) -> str:
     """JSON path selecting one top-level key exactly (case included)."""
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
@@ -74,11 +60,13 @@ def object_shape(text: Column) -> Column:
 
 
 def _numeric(text: Column, dtype: T.DataType) -> Column:
-    """The text as a wide number, NULL when it does not parse."""
+    """The text as a wide number, NULL when it is not a number as JSON writes them."""
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return text.try_cast("decimal(38,9)")
+        # Without an exponent any digit of the fraction counts, also beyond the decimal's scale.
+        whole = text.rlike(r"^-?\d+(\.0+)?$") | text.rlike("[eE]")
+        return F.when(text.rlike(_NUMBER) & whole, text.try_cast("decimal(38,18)"))
     if isinstance(dtype, T.DoubleType):
-        return text.try_cast("double")
+        return F.when(text.rlike(_NUMBER), text.try_cast("double"))
     raise TypeError(f"unsupported staged type {dtype}")
 
 
@@ -109,7 +97,9 @@ def parse_records(
     """
     text = F.col(text_col)
     fields = spec.schema.fields
-    rows = spread(records).where(~is_blank(text))
+    # A key that repeats within an object is allowed; its last value counts.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows = records.where(~is_blank(text))
     parsed = rows.select(*keep, F.try_parse_json(text).alias("_v"), object_shape(text).alias("_shape"))
     raw = parsed.select(
         *keep,

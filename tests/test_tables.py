@@ -50,7 +50,7 @@ def test_small_users_dimension_is_broadcast(spark, wh):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = _plan(analytics.plays_by_current_level(fact, users, max_broadcast_rows=1))
+        big = _plan(analytics.plays_by_current_level(fact, users))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastExchange" not in big and "SortMergeJoin" in big
