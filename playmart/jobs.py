@@ -548,7 +548,8 @@ def upsert_users_dim(spark, folder):
     before = events.where(F.col("ts") < F.lit(BATCH_CUTOFF_MS))
     batch = events.where(F.col("ts") >= F.lit(BATCH_CUTOFF_MS))
     pipeline.publish_users_state(wh, before, "000000000000")
-    return pipeline.merge_users(wh, batch, "000000000001")
+    pipeline.merge_users(wh, batch, "000000000001")
+    return pipeline.publish_users(wh)
 
 
 # ------------------------------------------- the same results in DuckDB SQL

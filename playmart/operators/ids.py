@@ -35,12 +35,18 @@ def _file_rank(name: str) -> tuple[int, int, str]:
     return (int(m.group(1)), int(m.group(2) or 0), name)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once below the checkpoint folder and read back."""
+    folder = scratch_location(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def assign_dense_ids(
     ordered: DataFrame,
     id_col: str,
     start: int | Column = 1,
     first: bool = True,
-    location: str | None = None,
 ) -> DataFrame:
     """Give each row of a range-partitioned, sorted frame a dense id.
 
@@ -48,9 +54,7 @@ def assign_dense_ids(
     ``start`` is the first id (a literal or a scalar column).
     """
     spark = ordered.sparkSession
-    folder = location or scratch_location(spark, "dense-ids")
-    ordered.write.mode("errorifexists").parquet(folder)
-    stored = spark.read.schema(ordered.schema).parquet(folder)
+    stored = written(ordered, "dense-ids")
     cols = stored.columns
     tagged = stored.select(
         *cols,

@@ -8,49 +8,33 @@ never reject, as the declared keys are informational.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.schemas import TableSpec
 from playmart.session import DataQualityError
 
 
-def _long_rows(aggregated: DataFrame, names: list[str], fixed: list[tuple[str, object]],
-               value_name: str, extra: dict[str, list] | None = None) -> DataFrame:
-    """Turn one wide aggregate row into one row per column name."""
-    spark = aggregated.sparkSession
-    pieces = []
-    for i, name in enumerate(names):
-        cols = [F.lit(v).alias(k) for k, v in fixed]
-        cols.append(F.lit(name).alias("column_name"))
-        for k, values in (extra or {}).items():
-            cols.append(F.lit(values[i]).alias(k))
-        cols.append(F.col(f"_c{i}").cast("long").alias(value_name))
-        pieces.append(aggregated.select(*cols))
-    if not pieces:
-        return spark.createDataFrame([], f"table_name string, column_name string, {value_name} bigint")
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
+def _counts(df: DataFrame, table_name: str, rows: list[tuple[str, dict, Column]], count_name: str) -> DataFrame:
+    """One row per ``(column name, further fields, condition)`` with the rows that meet the condition.
+
+    All conditions are counted in one pass; exploding one array keeps Spark from reading
+    the table again for each output row.
+    """
+    counted = df.agg(*[F.count_if(condition).alias(f"_c{i}") for i, (_, _, condition) in enumerate(rows)])
+    listed = F.array(*[F.struct(F.lit(name).alias("column_name"), *[F.lit(v).alias(k) for k, v in more.items()],
+                                F.col(f"_c{i}").alias(count_name)) for i, (name, more, _) in enumerate(rows)])
+    return counted.select(F.lit(table_name).alias("table_name"), F.explode(listed).alias("_row")).select("table_name", "_row.*")
 
 
 def null_counts(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
     """``(table_name, column_name, null_count)`` for each listed column, zeros kept."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_c{i}") for i, c in enumerate(columns)])
-    return _long_rows(agg, columns, [("table_name", table_name)], "null_count")
+    return _counts(df, table_name, [(c, {}, F.col(c).isNull()) for c in columns], "null_count")
 
 
 def width_counts(df: DataFrame, table_name: str, widths: dict[str, int]) -> DataFrame:
     """``(table_name, column_name, max_width, over_count)``; length counts code points."""
-    names = list(widths)
-    agg = df.agg(*[
-        F.count_if(F.length(F.col(c)) > F.lit(widths[c])).alias(f"_c{i}")
-        for i, c in enumerate(names)
-    ])
-    out = _long_rows(agg, names, [("table_name", table_name)], "over_count",
-                     extra={"max_width": [widths[c] for c in names]})
-    return out.select("table_name", "column_name", F.col("max_width").cast("int"), "over_count")
+    return _counts(df, table_name, [(c, {"max_width": w}, F.length(c) > w) for c, w in widths.items()], "over_count")
 
 
 def require_valid(df: DataFrame, spec: TableSpec) -> None:
@@ -105,7 +89,9 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str, fmt: str | None = N
 def orphan_count(fact: DataFrame, fact_col: str, dim: DataFrame, dim_col: str, label: str) -> DataFrame:
     """``(foreign_key, orphans)``: fact rows whose value has no equal dimension key."""
     keys = dim.select(F.col(dim_col).alias("_k")).distinct()
-    missing = fact.select(fact_col).join(keys, F.col(fact_col) == F.col("_k"), "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("orphans")).select(
+    # Counting first leaves one row per value, however often the fact repeats it.
+    used = fact.groupBy(F.col(fact_col).alias("_used")).agg(F.count("*").alias("_n"))
+    missing = used.join(keys, F.col("_used") == F.col("_k"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans")).select(
         F.lit(label).alias("foreign_key"), "orphans"
     )

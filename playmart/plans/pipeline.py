@@ -14,10 +14,10 @@ same run and redoes the rest.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +30,7 @@ from playmart.schemas import (
     USERS, USERS_MAX_TS, TableSpec, struct_of,
 )
 from playmart.sources.files import file_date
-from playmart.session import path_join
+from playmart.session import DataQualityError, path_join
 from playmart.sources.tables import BucketedState, Warehouse
 
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
@@ -40,13 +40,12 @@ LINE_QUARANTINE = TableSpec(
     name="quarantine_log_lines", schema=struct_of(("path", S), ("line_no", I), ("reason", S))
 )
 DOC_QUARANTINE = TableSpec(name="quarantine_song_docs", schema=struct_of(("path", S), ("reason", S)))
-# Log files already staged by incremental loads, with the batch that staged them.
-LOADED_FILES = TableSpec(name="loaded_log_files", schema=struct_of(("path", S), ("batch_id", S)))
+# Log files whose lines are staged.
+LOADED_FILES = TableSpec(name="loaded_log_files", schema=struct_of(("path", S)))
 # The users dimension together with the event time its rows describe.
 USERS_STATE = TableSpec(
     name="users_state",
     schema=struct_of(*[(f.name, f.dataType) for f in USERS.schema.fields], ("ts", L)),
-    required=USERS.required + ("ts",),
     key="user_id",
     sort_key="user_id",
 )
@@ -54,10 +53,10 @@ USERS_STATE = TableSpec(
 # Storage layout of each table: the fact and songs are co-located on
 # song_id; the other dimensions are stored in key order.
 LAYOUTS = {
-    LINE_QUARANTINE.name: "plain",
+    LINE_QUARANTINE.name: "batches",
     DOC_QUARANTINE.name: "plain",
-    LOADED_FILES.name: "plain",
-    STAGING_EVENTS.name: "plain",
+    LOADED_FILES.name: "batches",
+    STAGING_EVENTS.name: "batches",
     STAGING_SONGS.name: "plain",
     USERS_MAX_TS.name: "sorted",
     USERS.name: "sorted",
@@ -71,6 +70,9 @@ STAGING_ORDER = STAGING_TABLES
 QUARANTINES = (LINE_QUARANTINE, DOC_QUARANTINE)
 STAR_ORDER = STAR_TABLES
 ETL_TABLES = STAGING_ORDER + STAR_ORDER
+# Tables that a batch of log files goes to; the last one makes the batch count.
+LINE_TABLES = (LINE_QUARANTINE, LOADED_FILES, STAGING_EVENTS)
+FULL_LOAD = "full"
 
 
 @dataclass
@@ -96,10 +98,10 @@ def _notify(on_publish: Callable[[str], None] | None, name: str) -> None:
 
 
 def reset_schema(wh: Warehouse) -> None:
-    """Drop the eight tables and the quarantines, then create them empty."""
-    for spec in ETL_TABLES + QUARANTINES:
+    """Drop the eight tables, the quarantines and the list of loaded files, then create them empty."""
+    for spec in ETL_TABLES + QUARANTINES + (LOADED_FILES,):
         wh.drop(spec.name)
-    for spec in ETL_TABLES + QUARANTINES:
+    for spec in ETL_TABLES + QUARANTINES + (LOADED_FILES,):
         wh.create_empty(spec, LAYOUTS[spec.name])
 
 
@@ -107,19 +109,27 @@ def load_staging_events(
     wh: Warehouse, lines: DataFrame, paths: DataFrame, run_id: str | None = None,
     on_publish: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Stage log lines into ``staging_events`` and ``quarantine_log_lines``.
+    """Stage log lines into ``staging_events`` and ``quarantine_log_lines``, replacing all rows.
 
-    The lines are parsed once into a version folder of ``staging_events``;
-    both tables are then registered over its good and bad halves, so the
-    staged rows are written exactly once.
+    The lines are parsed and written once; both tables then hold one half of that write.
     """
-    location = wh.new_version_path(STAGING_EVENTS.name)
-    loading.stage_log_lines(lines, paths, location)
-    wh.adopt(f"{location}/_good=false", LINE_QUARANTINE, run_id)
-    _notify(on_publish, LINE_QUARANTINE.name)
-    staged = wh.adopt(f"{location}/_good=true", STAGING_EVENTS, run_id)
-    _notify(on_publish, STAGING_EVENTS.name)
-    return staged
+    stage_lines(wh, lines, paths, lines.select("path").distinct(), FULL_LOAD)
+    for spec in LINE_TABLES:
+        wh.forget_batches(spec.name, wh.batches(spec.name) - {FULL_LOAD})
+    for spec in (LINE_QUARANTINE, STAGING_EVENTS):
+        wh.set_run_id(spec.name, run_id)
+        _notify(on_publish, spec.name)
+    return wh.read(STAGING_EVENTS.name)
+
+
+def stage_lines(wh: Warehouse, lines: DataFrame, paths: DataFrame | dict[str, str], files: DataFrame, batch: str) -> DataFrame:
+    """Stage ``lines`` as one batch of the line tables; return its good rows."""
+    listed, parsed = wh.new_version_path(LOADED_FILES.name), wh.new_version_path(STAGING_EVENTS.name)
+    files.write.parquet(listed)
+    loading.stage_log_lines(lines, paths, parsed)
+    wh.add_batch(f"{parsed}/_good=false", LINE_QUARANTINE, batch)
+    wh.add_batch(listed, LOADED_FILES, batch)
+    return wh.add_batch(f"{parsed}/_good=true", STAGING_EVENTS, batch)
 
 
 def load_staging_songs(
@@ -222,6 +232,7 @@ def run_etl(
     def done(specs) -> bool:
         return all(wh.run_id_of(s.name) == run_id for s in specs)
 
+    wh.discard_unpublished()
     if not resume:
         reset_schema(wh)
     if not (resume and done(STAGING_ORDER + QUARANTINES)):
@@ -238,36 +249,26 @@ class StopRequested(RuntimeError):
 
 
 # ------------------------------------------------------- incremental loads
-def batch_id_of(paths: list[str]) -> str:
-    return hashlib.sha1("\n".join(sorted(paths)).encode()).hexdigest()[:16]
-
-
 def load_new_log_files(wh: Warehouse, lines: DataFrame, paths: DataFrame) -> DataFrame:
-    """Stage the lines of log files not loaded before; return the appended rows.
-
-    Exactly once, also when re-run after a failure: the new files name a
-    batch id; the batch's rows and quarantine go to the batch logs of
-    ``staging_events`` and ``quarantine_log_lines``, and the files are
-    recorded in the ledger last.  A re-run after a failure finds the same
-    new files, so it writes the same batch again, which replaces the
-    unfinished attempt for readers.
+    """Append the lines of log files not loaded before to ``staging_events``; return them.
+
+    Exactly once, also after a stop: a batch counts only when ``staging_events`` holds it,
+    which is its last step.  What a stopped load left in the other tables is taken out
+    first, so its files are new again, together with any that arrived since.
     """
-    events_log = wh.batch_log(STAGING_EVENTS)
-    bad_log = wh.batch_log(LINE_QUARANTINE)
-    ledger = wh.batch_log(LOADED_FILES)
-    new_lines = lines.join(ledger.read().select("path"), "path", "left_anti")
-    new_files = [r["path"] for r in new_lines.select("path").distinct().collect()]
-    if not new_files:
+    for spec in LINE_TABLES:
+        if not wh.exists(spec.name):
+            wh.create_empty(spec, LAYOUTS[spec.name])
+    complete = wh.batches(STAGING_EVENTS.name)
+    for spec in (LINE_QUARANTINE, LOADED_FILES):
+        wh.forget_batches(spec.name, wh.batches(spec.name) - complete)
+    new_files = lines.select("path").distinct().join(wh.read(LOADED_FILES.name), "path", "left_anti")
+    if new_files.isEmpty():
         return wh.spark.createDataFrame([], STAGING_EVENTS.schema)
-    batch = batch_id_of(new_files)
-    parsed = loading.parse_log_lines(new_lines, paths).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = events_log.write(loading.staged_events(parsed), batch)
-        bad_log.write(loading.bad_log_lines(parsed), batch)
-    finally:
-        parsed.unpersist()
-    ledger.write(wh.spark.createDataFrame([(p, batch) for p in new_files], LOADED_FILES.schema), batch)
-    return rows
+    location = wh.new_version_path("new_log_files")
+    new_files.write.parquet(location)
+    found = wh.spark.read.schema(LOADED_FILES.schema).parquet(location)
+    return stage_lines(wh, lines.join(found, "path", "left_semi"), paths, found, uuid.uuid4().hex)
 
 
 def log_files_up_to(lines: DataFrame, last_day: str) -> DataFrame:
@@ -286,8 +287,7 @@ def append_songplays(wh: Warehouse, batch_events: DataFrame, songs: DataFrame) -
     start = stored.agg(F.coalesce(F.max("songplay_id"), F.lit(0)) + F.lit(1)).first()[0]
     facts = star.fact_songplays(batch_events, songs, first_id=int(start))
     require_valid(facts, SONGPLAYS)
-    wh.append(facts, SONGPLAYS.name)
-    return facts
+    return wh.append(facts, SONGPLAYS.name).where(F.col("songplay_id") >= int(start))
 
 
 # ------------------------------------------------------------ user merges
@@ -333,32 +333,35 @@ def users_store(wh: Warehouse) -> BucketedState:
 
 
 def publish_users_state(wh: Warehouse, events: DataFrame, batch_id: str = "000000000000") -> DataFrame:
-    """Store the users state built from ``events``; return the users rows."""
+    """Store the users state built from ``events`` and publish ``users`` from it."""
     store = users_store(wh)
-    store.write(users_state(events), list(range(store.buckets)), batch_id,
-                check=lambda stored: require_valid(stored, USERS_STATE))
-    return read_users(wh)
+    store.write(users_state(events), list(range(store.buckets)), batch_id)
+    return publish_users(wh)
+
 
+def publish_users(wh: Warehouse) -> DataFrame:
+    """Make the rows of the users state the table ``users``, once they are valid."""
+    staged = wh.stage(users_store(wh).read().select(*USERS.columns), USERS, LAYOUTS[USERS.name])
+    try:
+        require_valid(wh.read(staged), USERS)
+    except DataQualityError:
+        wh.discard(staged)
+        raise
+    wh.publish(staged, USERS.name)
+    return wh.read(USERS.name)
 
-def merge_users(wh: Warehouse, batch_events: DataFrame, batch_id: str) -> DataFrame:
-    """Merge a batch of events into the stored users state; return the users rows.
+
+def merge_users(wh: Warehouse, batch_events: DataFrame, batch_id: str) -> None:
+    """Merge a batch of events into the users state; ``publish_users`` then updates ``users``.
 
     Only the buckets of the batch's users are read and rewritten.  The
     merge reads the state as it was before ``batch_id``, so running the
-    same batch again gives the same result.
+    same batch again gives the same result.  The state may lack a required
+    value that a later event supplies; only published rows are checked.
     """
     store = users_store(wh)
     users = batch_events.where(F.col("userid").isNotNull()).select(
         store.bucket_of(F.col("userid")).alias("_b")).distinct()
     touched = sorted(int(r["_b"]) for r in users.collect())
-    if not touched:
-        return read_users(wh)
-    before = store.read(touched, before=batch_id)
-    merged = merge_users_state(before, batch_events)
-    store.write(merged, touched, batch_id, check=lambda stored: require_valid(stored, USERS_STATE))
-    return read_users(wh)
-
-
-def read_users(wh: Warehouse) -> DataFrame:
-    """The users dimension as currently stored in the users state."""
-    return users_store(wh).read().select(*USERS.columns)
+    if touched:
+        store.write(merge_users_state(store.read(touched, before=batch_id), batch_events), touched, batch_id)

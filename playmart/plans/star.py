@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.time import calendar_fields, start_time
-from playmart.operators.ids import dense_ids_distinct
+from playmart.operators.ids import dense_ids_distinct, written
 from playmart.operators.latest import latest_per_key, max_per_key
 from playmart.operators.matching import match_songs, plays
 from playmart.schemas import SONGPLAY_COLUMNS
@@ -84,12 +84,10 @@ def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
 def fact_songplays(events: DataFrame, songs: DataFrame, first_id: int | Column = 1) -> DataFrame:
     """Distinct matched plays numbered ``first_id`` .. in fact-column order.
 
-    The deduplication and the id order share one range shuffle on the fact
-    columns (start time first, so ranges split evenly even when one user or
-    song dominates); ids are then derived from checkpointed partitions.
+    The plays are matched once and the distinct ones written; the range shuffle that orders
+    the ids samples its input, which then means those files and not the match join.
     """
-    candidates = songplay_candidates(events, songs)
-    return dense_ids_distinct(candidates, SONGPLAY_COLUMNS, "songplay_id", start=first_id)
+    return dense_ids_distinct(written(songplay_rows(events, songs), "songplays"), SONGPLAY_COLUMNS, "songplay_id", start=first_id)
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ Layouts mirror the warehouse declarations of the original schema:
 * ``sorted``    range-partitioned and sorted on a key, so Parquet min/max
   statistics let key-range filters skip files and row groups (``SORTKEY``).
 * ``plain``     written as produced.
+* ``batches``   one partition per load batch, each with a folder of its own.  Adding the
+  partition to the catalog is what makes a batch visible; a retried batch takes its place.
 """
 
 from __future__ import annotations
@@ -23,13 +25,17 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playmart.schemas import TableSpec
 from playmart.session import path_join
 
 RUN_PROPERTY = "playmart.run_id"
+BATCH_COLUMN = "load_batch"
+_INCOMING = "__incoming_"
 
 
 def quote(name: str) -> str:
@@ -63,6 +69,11 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{quote(self.database)}.{quote(name)}")
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table, without the batch that loaded them."""
+        return self.read_batches(name).drop(BATCH_COLUMN)
+
+    def read_batches(self, name: str) -> DataFrame:
+        """The rows of a table, with ``load_batch`` if it is loaded in batches."""
         return self.spark.table(self.qualified(name))
 
     def run_id_of(self, name: str) -> str | None:
@@ -70,7 +81,18 @@ class Warehouse:
             return None
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
         props = {r["key"]: r["value"] for r in rows}
-        return props.get(RUN_PROPERTY)
+        return props.get(RUN_PROPERTY) or None
+
+    def set_run_id(self, name: str, run_id: str | None) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{RUN_PROPERTY}' = '{run_id or ''}')")
+
+    def _description(self, name: str) -> tuple[list, str]:
+        """What must be equal for two tables to differ in their folder only, and the folder."""
+        rows = [(r["col_name"], r["data_type"]) for r in
+                self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()]
+        details = rows.index(("# Detailed Table Information", ""))
+        kept = ("Num Buckets", "Bucket Columns", "Sort Columns", "Provider")
+        return rows[:details] + [r for r in rows[details:] if r[0] in kept], dict(rows[details:])["Location"]
 
     # ------------------------------------------------------------------- DDL
     def drop(self, name: str) -> None:
@@ -86,6 +108,9 @@ class Warehouse:
         if layout == "bucketed" and spec.bucket_key:
             k = quote(spec.bucket_key)
             clause = f" CLUSTERED BY ({k}) SORTED BY ({k}) INTO {self.num_buckets} BUCKETS"
+        if layout == "batches":
+            cols += f", {BATCH_COLUMN} string"
+            clause = f" PARTITIONED BY ({BATCH_COLUMN})"
         path = self._version_path(spec.name, uuid.uuid4().hex[:12])
         self.spark.sql(
             f"CREATE TABLE {self.qualified(spec.name)} ({cols}) USING parquet{clause} "
@@ -111,17 +136,14 @@ class Warehouse:
     def stage(self, df: DataFrame, spec: TableSpec, layout: str = "plain", run_id: str | None = None) -> str:
         """Write ``df`` to a new version under a staging name; return that name."""
         token = uuid.uuid4().hex[:12]
-        staging = f"{spec.name}__incoming_{token}"
+        staging = f"{spec.name}{_INCOMING}{token}"
         data = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
         writer = self._layout(data, spec, layout)
         writer.format("parquet").mode("errorifexists").option(
             "path", self._version_path(spec.name, token)
         ).saveAsTable(self.qualified(staging))
         if run_id is not None:
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(staging)} SET TBLPROPERTIES "
-                f"('{RUN_PROPERTY}' = '{run_id}')"
-            )
+            self.set_run_id(staging, run_id)
         return staging
 
     def new_version_path(self, name: str) -> str:
@@ -135,24 +157,39 @@ class Warehouse:
         columns are exposed.  A missing folder gives an empty table.
         """
         token = uuid.uuid4().hex[:12]
-        staging = f"{spec.name}__incoming_{token}"
+        staging = f"{spec.name}{_INCOMING}{token}"
         cols = ", ".join(f"{quote(f.name)} {_sql_type(f.dataType)}" for f in spec.schema.fields)
         self.spark.sql(
             f"CREATE TABLE {self.qualified(staging)} ({cols}) USING parquet LOCATION '{folder}'"
         )
         if run_id is not None:
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(staging)} SET TBLPROPERTIES "
-                f"('{RUN_PROPERTY}' = '{run_id}')"
-            )
+            self.set_run_id(staging, run_id)
         self.publish(staging, spec.name)
         return self.read(spec.name)
 
     def publish(self, staging: str, name: str) -> None:
-        """Make a staged version the table ``name`` (catalog-only switch)."""
-        self.drop(name)
+        """Make a staged version the table ``name`` (catalog-only switch).
+
+        An existing table with the same columns and buckets stays and only changes its
+        folder, so readers find either the old or the new rows at any time.
+        """
+        if self.exists(name):
+            shape, folder = self._description(staging)
+            if self._description(name)[0] == shape:
+                run_id = self.run_id_of(staging)
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
+                self.set_run_id(name, run_id)
+                self.spark.catalog.refreshTable(self.qualified(name))
+                self.drop(staging)
+                return
+            self.drop(name)
         self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
 
+    def discard_unpublished(self) -> None:
+        """Forget staged versions that a stopped run left behind; no other run may be writing."""
+        for table in self.spark.sql(f"SHOW TABLES IN {quote(self.database)} LIKE '*{_INCOMING}*'").collect():
+            self.discard(table["tableName"])
+
     def discard(self, staging: str) -> None:
         """Forget a staged version that will not be published."""
         self.drop(staging)
@@ -162,10 +199,32 @@ class Warehouse:
         self.publish(self.stage(df, spec, layout, run_id), spec.name)
         return self.read(spec.name)
 
-    # ------------------------------------------------------- batch logs
-    def batch_log(self, spec: TableSpec) -> "BatchLog":
-        """The append-only batch log of table ``spec.name`` below this warehouse."""
-        return BatchLog(self.spark, path_join(self.root, spec.name, "batches"), spec.schema)
+    # ---------------------------------------------------------- load batches
+    def batches(self, name: str) -> set[str]:
+        """The batches that a table holds."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        return {r["partition"].split("=", 1)[1] for r in rows}
+
+    def add_batch(self, folder: str, spec: TableSpec, batch: str) -> DataFrame:
+        """Add the Parquet files in ``folder`` to the table as one batch; return its rows.
+
+        A batch of the same name is replaced.  The files may hold more columns than the
+        table.  A missing folder is a batch without rows.
+        """
+        if not self.exists(spec.name):
+            self.create_empty(spec, "batches")
+        table, partition = self.qualified(spec.name), f"PARTITION ({BATCH_COLUMN} = '{batch}')"
+        if batch in self.batches(spec.name):
+            self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")
+        else:
+            self.spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(table)
+        return self.read_batches(spec.name).where(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
+
+    def forget_batches(self, name: str, batches: set[str]) -> None:
+        """Take batches out of a table; their files stay."""
+        for batch in sorted(batches):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({BATCH_COLUMN} = '{batch}')")
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to an existing table, matching columns by name."""
@@ -176,6 +235,16 @@ class Warehouse:
         return self.read(name)
 
 
+def _committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The commit records below ``path``; none if nothing was ever committed there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], T._parse_datatype_string(schema))
+
+
 class BatchLog:
     """An append-only table kept as one folder per load batch.
 
@@ -185,6 +254,8 @@ class BatchLog:
     for readers without anything being deleted or rewritten in place.
     """
 
+    COMMIT = "batch_id string, folder string, committed_ns long"
+
     def __init__(self, spark: SparkSession, root: str, schema) -> None:
         self.spark = spark
         self.root = root
@@ -198,28 +269,20 @@ class BatchLog:
         folder = path_join(self.root, "data", f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
         data = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         data.write.mode("errorifexists").parquet(folder)
-        commit = self.spark.createDataFrame(
-            [(str(batch_id), folder, time.time_ns())], "batch_id string, folder string, committed_ns long"
-        )
+        commit = self.spark.createDataFrame([(str(batch_id), folder, time.time_ns())], self.COMMIT)
         commit.coalesce(1).write.mode("append").parquet(self._commits_path())
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def folders(self, after: str | None = None) -> list[str]:
         """The committed folder of each batch (one row per batch reaches the driver)."""
-        try:
-            commits = self.spark.read.parquet(self._commits_path())
-        except Exception:
-            return []
+        commits = _committed(self.spark, self._commits_path(), self.COMMIT)
         if after is not None:
             commits = commits.where(F.col("batch_id") > F.lit(after))
         latest = commits.groupBy("batch_id").agg(F.max_by("folder", "committed_ns").alias("folder"))
         return sorted(r["folder"] for r in latest.collect())
 
     def batch_ids(self) -> set[str]:
-        try:
-            commits = self.spark.read.parquet(self._commits_path())
-        except Exception:
-            return set()
+        commits = _committed(self.spark, self._commits_path(), self.COMMIT)
         return {r["batch_id"] for r in commits.select("batch_id").distinct().collect()}
 
     def read(self, after: str | None = None) -> DataFrame:
@@ -231,10 +294,7 @@ class BatchLog:
 
     def latest(self) -> tuple[str | None, DataFrame]:
         """``(batch id, rows)`` of the highest committed batch id."""
-        try:
-            commits = self.spark.read.parquet(self._commits_path())
-        except Exception:
-            return None, self.spark.createDataFrame([], self.schema)
+        commits = _committed(self.spark, self._commits_path(), self.COMMIT)
         row = commits.orderBy(F.col("batch_id").desc(), F.col("committed_ns").desc()).first()
         if row is None:
             return None, self.spark.createDataFrame([], self.schema)
@@ -246,10 +306,7 @@ class BatchLog:
         Used when each batch stores a full snapshot: a retried batch reads
         the same predecessor again, so its result does not depend on tries.
         """
-        try:
-            commits = self.spark.read.parquet(self._commits_path())
-        except Exception:
-            return self.spark.createDataFrame([], self.schema)
+        commits = _committed(self.spark, self._commits_path(), self.COMMIT)
         row = (
             commits.where(F.col("batch_id") < F.lit(batch_id))
             .orderBy(F.col("batch_id").desc(), F.col("committed_ns").desc())
@@ -271,6 +328,8 @@ class BucketedState:
     state as its first attempt.  Nothing is rewritten or deleted in place.
     """
 
+    COMMIT = "bucket int, folder string, batch_id string, committed_ns long"
+
     def __init__(self, spark: SparkSession, root: str, schema, key: str, buckets: int = 64) -> None:
         self.spark = spark
         self.root = root
@@ -285,10 +344,7 @@ class BucketedState:
         return path_join(self.root, "commits")
 
     def _current(self, before: str | None = None) -> dict[int, str]:
-        try:
-            commits = self.spark.read.parquet(self._commits_path())
-        except Exception:
-            return {}
+        commits = _committed(self.spark, self._commits_path(), self.COMMIT)
         if before is not None:
             commits = commits.where(F.col("batch_id") < F.lit(before))
         latest = commits.groupBy("bucket").agg(
@@ -303,22 +359,16 @@ class BucketedState:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def write(self, rows: DataFrame, touched: list[int], batch_id: str, check=None) -> None:
-        """Store ``rows`` as the new contents of the ``touched`` buckets.
-
-        ``check`` is called with the stored rows before anything is
-        committed; if it raises, readers never see the new folder.
-        """
+    def write(self, rows: DataFrame, touched: list[int], batch_id: str) -> None:
+        """Store ``rows`` as the new contents of the ``touched`` buckets."""
         folder = path_join(self.root, "data", f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
         data = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         data = data.withColumn("_bucket", self.bucket_of(F.col(self.key)))
         data.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
         stored = self.spark.read.parquet(folder)
-        if check is not None:
-            check(stored.select(*[f.name for f in self.schema.fields]))
         filled = {int(r["_bucket"]) for r in stored.select("_bucket").distinct().collect()}
         now = time.time_ns()
         records = [(b, path_join(folder, f"_bucket={b}") if b in filled else "", str(batch_id), now)
                    for b in sorted(set(touched) | filled)]
-        commit = self.spark.createDataFrame(records, "bucket int, folder string, batch_id string, committed_ns long")
+        commit = self.spark.createDataFrame(records, self.COMMIT)
         commit.coalesce(1).write.mode("append").parquet(self._commits_path())

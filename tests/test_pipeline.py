@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playmart import jobs
 from playmart.plans import loading, pipeline, star
 from playmart.schemas import SONGPLAY_COLUMNS, STAGING_EVENTS
+from playmart.session import DataQualityError
 from playmart.sources import staged as st
 from tests.conftest import rows_of
 
@@ -20,7 +23,7 @@ def test_end_to_end_rerun_and_restart_agree(spark, sf001):
     assert set(one) == {"staging_events", "staging_songs", "users_max_ts", "users", "songs",
                         "artists", "time", "songplays"}
     assert _counts(jobs.etl_rerun_replace(spark, sf001)) == one
-    for stop in ("staging_events", "quarantine", "users", "songplays"):
+    for stop in ("staging_events", "quarantine_log_lines", "users", "songplays"):
         assert _counts(jobs.etl_restart_after_stop(spark, sf001, stop_after=stop)) == one
 
 
@@ -144,6 +147,7 @@ def test_restart_leaves_the_tables_of_an_uninterrupted_run(spark, sf001):
     except pipeline.StopRequested:
         pass
     pipeline.run_etl(stopped, raw, resume=True)
+    assert spark.sql(f"SHOW TABLES IN {stopped.database} LIKE '*incoming*'").count() == 0
     for spec in pipeline.ETL_TABLES + pipeline.QUARANTINES:
         assert rows_of(stopped.read(spec.name)) == rows_of(clean.read(spec.name)), spec.name
 
@@ -163,8 +167,22 @@ def test_users_merge_rewrites_only_touched_buckets_and_retries_cleanly(spark):
     after = store._current()
     changed = {b for b in after if after[b] != before.get(b)}
     assert changed == {int(r[0]) for r in spark.range(1).select(store.bucket_of(F.lit(1))).collect()}
-    got = sorted((r.user_id, r.level) for r in pipeline.read_users(wh).collect())
+    got = sorted((r.user_id, r.level) for r in pipeline.publish_users(wh).collect())
     assert got == [(1, "paid"), (1, "paid"), (2, "free"), (3, "paid")]
+    assert wh.read("users").count() == 4
+
+
+def test_a_name_missing_in_an_early_batch_may_come_later(spark):
+    # Made-up events: the first one lacks the first name.
+    cols = "userid int, ts bigint, firstname string, lastname string, gender string, level string"
+    wh = jobs.new_warehouse(spark, "late_name")
+    pipeline.merge_users(wh, spark.createDataFrame([(1, 10, None, "a", "F", "free")], cols), "000000000001")
+    with pytest.raises(DataQualityError):
+        pipeline.publish_users(wh)
+    assert not wh.exists("users")
+    pipeline.merge_users(wh, spark.createDataFrame([(1, 11, "A", "a", "F", "free")], cols), "000000000002")
+    pipeline.publish_users(wh)
+    assert rows_of(wh.read("users")) == [(1, "A", "a", "F", "free")]
 
 
 def test_incremental_load_rerun_appends_nothing(spark, sf001):
@@ -173,6 +191,33 @@ def test_incremental_load_rerun_appends_nothing(spark, sf001):
     first = pipeline.load_new_log_files(wh, pipeline.log_files_up_to(lines, "2018-12-31"), paths)
     second = pipeline.load_new_log_files(wh, lines, paths)
     assert pipeline.load_new_log_files(wh, lines, paths).count() == 0
-    total = wh.batch_log(STAGING_EVENTS).read()
+    total = wh.read(STAGING_EVENTS.name)
     assert total.count() == first.count() + second.count()
     assert rows_of(total) == rows_of(jobs.json_load_paths(spark, sf001))
+
+
+def test_files_arriving_after_a_stopped_load_are_loaded_once(spark, sf001, monkeypatch):
+    from playmart.sources.tables import Warehouse
+    wh = jobs.new_warehouse(spark, "incr_stop")
+    lines, paths = st.log_lines(spark, sf001), st.event_paths(spark, sf001)
+    real = Warehouse.add_batch
+
+    def stop_before_the_last_step(self, folder, spec, batch):
+        if spec.name == STAGING_EVENTS.name:
+            raise pipeline.StopRequested("stopped")
+        return real(self, folder, spec, batch)
+
+    monkeypatch.setattr(Warehouse, "add_batch", stop_before_the_last_step)
+    with pytest.raises(pipeline.StopRequested):
+        pipeline.load_new_log_files(wh, pipeline.log_files_up_to(lines, "2018-12-31"), paths)
+    monkeypatch.setattr(Warehouse, "add_batch", real)
+    pipeline.load_new_log_files(wh, lines, paths)
+    assert rows_of(wh.read(STAGING_EVENTS.name)) == rows_of(jobs.json_load_paths(spark, sf001))
+    assert rows_of(wh.read("quarantine_log_lines")) == rows_of(jobs.quarantine_bad_log_lines(spark, sf001))
+
+
+def test_creating_an_existing_table_fails(spark):
+    wh = jobs.new_warehouse(spark, "create_twice")
+    pipeline.reset_schema(wh)
+    with pytest.raises(AnalysisException):
+        wh.create_empty(STAGING_EVENTS, "batches")

@@ -75,7 +75,7 @@ def test_stream_log_ingest_stages_each_file_once(spark, sf001):
         stream = sj.log_file_stream(spark, f"{root}/src/*/*.txt", 4)
         sj.start_log_ingest(stream, mapping, wh, f"{root}/ckpt").awaitTermination()
     want = loading.staged_events(loading.parse_log_lines(lines, paths))
-    from playmart.plans.pipeline import LINE_QUARANTINE
-    assert rows_of(wh.batch_log(STAGING_EVENTS).read()) == rows_of(want)
-    bad = {r.reason for r in wh.batch_log(LINE_QUARANTINE).read().collect()}
-    assert bad <= {"malformed", "type", "width"}
+    assert rows_of(wh.read(STAGING_EVENTS.name)) == rows_of(want)
+    bad = loading.bad_log_lines(loading.parse_log_lines(lines, paths)).groupBy("reason").count()
+    assert bad.count() > 0
+    assert rows_of(wh.read("quarantine_log_lines").groupBy("reason").count()) == rows_of(bad)
