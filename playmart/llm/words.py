@@ -72,16 +72,17 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) ->
     after[:-1] = solid[1:]
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     ends = np.flatnonzero(solid & ~after) + 1
-    size = 1 << max(21, int(len(data)).bit_length())
-    up, down = powers(size)
-    values = data.astype(np.uint64) + np.uint64(1)
+    if not len(starts):
+        return starts, ends, starts.astype(np.uint64), np.zeros(len(offsets), np.int64)
+    values = data[solid].astype(np.uint64) + np.uint64(1)
     if lower:
-        values[(data >= 65) & (data <= 90)] += np.uint64(32)
-    values *= up[: len(data)]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return starts, ends, hashes, np.searchsorted(starts, offsets).astype(np.int64)
+        values[(values >= 66) & (values <= 91)] += np.uint64(32)
+    # Each byte counts by its place in its word, so the powers reach no further than the longest word.
+    sizes = (ends - starts).astype(np.int32)
+    first = np.cumsum(sizes, dtype=np.int32) - sizes
+    up, _ = powers(1 << max(8, int(sizes.max()).bit_length()))
+    values *= up[np.arange(len(values), dtype=np.int32) - np.repeat(first, sizes)]
+    return starts, ends, mix(np.add.reduceat(values, first)), np.searchsorted(starts, offsets).astype(np.int64)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
