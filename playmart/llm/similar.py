@@ -231,7 +231,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, bucket_by
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
 
 
-def _link(members: DataFrame, sets: DataFrame, percent: int, most_sets: int = 2048, rows_per_task: int = 8192) -> DataFrame:
+def _link(members: DataFrame, sets: DataFrame, percent: int, most_sets: int = 2048, rows_per_task: int = 2048) -> DataFrame:
     """(node, component) of the sets that have links."""
     # All that share an n-gram gather round the set that has the fewest n-grams of its own.
     centres = (members.groupBy("key").agg(F.min(F.struct("own", "doc_id")).alias("c"), F.count("*").alias("n"))
