@@ -29,11 +29,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages of 240 bytes and more that occur more than once; a text without rest goes."""
-    kept = substrings.remove_repeated_strings(docs, width=240).select(
-        "doc_id", F.when(F.col("n_removed") == 0, F.col("kept").cast("string"))
-        .otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))).alias("text"))
-    return (docs.drop("text").join(kept, "doc_id").filter("text <> ''")
-            .withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns))
+    others = [c for c in docs.columns if c != "text"]
+    rest = F.col("kept").cast("string")
+    cut = substrings.remove_repeated_strings(docs, width=240, carry=others).select(
+        "carried.*", F.when(F.col("n_removed") == 0, rest)
+        .otherwise(F.replace(F.make_valid_utf8(rest), F.lit("�"), F.lit(""))).alias("text"))
+    return cut.filter("text <> ''").withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,12 +9,13 @@ strings together, and its permuted common prefixes show which are long enough.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.llm.anchors import anchor_runs
 from playmart.llm.packed import grow, joined, pack_hashes, runs, shrink, unpack_hashes
@@ -27,6 +28,7 @@ _PACKED = "bucket int, anchors binary, contents binary, " + ", ".join(f"{f} bina
 _SPOTS = "part bigint, again boolean, anchors binary, fine binary, single binary, " + ", ".join(f"{f} binary" for f in _FIELDS)
 _REGION = "shard bigint, doc bigint, start bigint, count int, single boolean, region binary"
 _SPANS = "part bigint, docs binary, starts binary, stops binary"
+_KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 #: Ends each region; no UTF-8 text holds it.
 _END = b"\xff"
 
@@ -190,27 +192,37 @@ def _keep_rest(texts: pa.Table, spans: pa.Table) -> pa.Table:
         rest = b"".join([*kept, data[at:]])
         out.append((len(data), len(data) - len(rest), n_spans, rest))
     n_bytes, n_removed, n_spans, kept = zip(*out, strict=True) if out else ((),) * 4
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_bytes": pa.array(n_bytes, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
-                     "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
+    found = pa.table({"doc_id": pa.array(ids, pa.int64()), "n_bytes": pa.array(n_bytes, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
+                      "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
+    return found.append_column("carried", texts["carried"]) if "carried" in texts.column_names else found
 
 
-def remove_repeated_strings(docs: DataFrame, width: int = 400, bucket_bytes: int = 32 << 20, part_bytes: int = 8 << 20, crowd: int = 2000) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, width: int = 400, bucket_bytes: int = 32 << 20, part_bytes: int = 8 << 20,
+                            shard_bytes: int = 2 << 20, crowd: int = 2000, carry: Sequence[str] = ()) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of ``docs`` (``doc_id``, ``text``).
 
     Each byte goes that lies in a string of ``width`` bytes which also starts elsewhere in
     the texts, the same text included.  ``kept`` holds the other bytes.  A null text is
-    empty.  Rows without an id are left out, and an id names one text.
+    empty.  Rows without an id are left out, and an id names one text.  The columns in
+    ``carry`` come along in a struct ``carried``, which saves joining the texts back.
+    ``shard_bytes`` of text for each suffix array keep its memory small.
     """
     size = text_bytes(docs)
     bits, parts = max(8, int(size // bucket_bytes).bit_length()), max(1, -(-size // part_bytes))
-    rows = docs.filter("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    docs = docs.filter("doc_id is not null")
+    columns = [F.col("doc_id").cast("bigint"), F.col("text").cast("string")]
+    rows = docs.select(*columns)
     spots = stored(rows.mapInArrow(_find(width, width // 4, bits), _PACKED).groupBy("bucket")
                    .applyInArrow(_compare(parts, bits, crowd), _SPOTS), "anchors")
-    texts = rows.withColumn("part", F.pmod("doc_id", F.lit(parts)).cast("bigint"))
+    part = F.pmod("doc_id", F.lit(parts)).cast("bigint").alias("part")
+    texts = rows.select("*", part)
     regions = (texts.groupBy("part").cogroup(spots.filter("not again").groupBy("part"))
-               .applyInArrow(_cut_out(width, parts), _REGION))
+               .applyInArrow(_cut_out(width, max(1, -(-size // shard_bytes))), _REGION))
     found = regions.groupBy("shard").applyInArrow(_search(width, parts), _SPANS)
     whole = spots.filter("again").select("part", "docs", "starts", "counts").mapInArrow(_whole_spans(width), _SPANS)
     spans = stored(found.union(whole), "repeated-spans")
-    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(
-        _keep_rest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    shape = StructType.fromDDL(_KEPT)
+    if carry:
+        whole_rows = docs.select(*columns, F.struct(*carry).alias("carried"))
+        texts, shape = whole_rows.select("*", part), shape.add(whole_rows.schema["carried"])
+    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(_keep_rest, shape)
