@@ -290,6 +290,28 @@ def append_songplays(wh: Warehouse, batch_events: DataFrame, songs: DataFrame) -
     return wh.append(facts, SONGPLAYS.name).where(F.col("songplay_id") >= int(start))
 
 
+def append_times(wh: Warehouse, batch_events: DataFrame) -> None:
+    """Append the event times of a batch that ``time`` does not hold yet.
+
+    Run it before ``append_songplays``, so that every fact finds its time.
+    """
+    new = star.dim_time(batch_events).join(wh.read(TIME.name).select("start_time"), "start_time", "left_anti")
+    require_valid(new, TIME)
+    wh.append(new, TIME.name)
+
+
+def append_catalog(wh: Warehouse, new_songs: DataFrame) -> None:
+    """Append newly staged songs to ``songs``, and artist descriptions not stored yet to ``artists``.
+
+    ``songs`` keeps repeated rows, as in a full build, so each batch must be appended once.
+    """
+    songs = star.dim_songs(new_songs)
+    artists = star.dim_artists(new_songs).subtract(wh.read(ARTISTS.name))
+    require_all_valid([(songs, SONGS), (artists, ARTISTS)])
+    wh.append(songs, SONGS.name)
+    wh.append(artists, ARTISTS.name)
+
+
 # ------------------------------------------------------------ user merges
 def users_state(events: DataFrame) -> DataFrame:
     """Each user's rows at their latest event time, with that time."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart import jobs
 from playmart.plans import loading, pipeline, star
-from playmart.schemas import SONGPLAY_COLUMNS, STAGING_EVENTS
+from playmart.schemas import ARTISTS, SONGPLAY_COLUMNS, SONGS, STAGING_EVENTS, TIME
 from playmart.session import DataQualityError
 from playmart.sources import staged as st
 from tests.conftest import rows_of
@@ -66,6 +66,19 @@ def test_append_batch_continues_ids(spark, sf01):
     assert rows_of(appended.select(*SONGPLAY_COLUMNS)) == rows_of(batch)
 
 
+def test_appended_dimensions_equal_a_full_build(spark, sf001):
+    events, songs = st.staged_events(spark, sf001), st.staged_songs(spark, sf001)
+    late, second = F.col("ts") >= jobs.BATCH_CUTOFF_MS, F.pmod(F.xxhash64("song_id"), F.lit(3)) == 0
+    wh = jobs.new_warehouse(spark, "append_dims")
+    for df, spec in ((star.dim_time(events.where(~late)), TIME), (star.dim_songs(songs.where(~second)), SONGS),
+                     (star.dim_artists(songs.where(~second)), ARTISTS)):
+        wh.replace(df, spec, pipeline.LAYOUTS[spec.name])
+    pipeline.append_times(wh, events)  # also holds times stored before
+    pipeline.append_catalog(wh, songs.where(second))
+    for want, spec in ((star.dim_time(events), TIME), (star.dim_songs(songs), SONGS), (star.dim_artists(songs), ARTISTS)):
+        assert rows_of(wh.read(spec.name)) == rows_of(want), spec.name
+
+
 def test_upsert_users_equals_users_over_all_events(spark, sf01):
     merged = jobs.upsert_users_dim(spark, sf01)
     assert rows_of(merged) == rows_of(star.dim_users(st.staged_events(spark, sf01)))
