@@ -20,13 +20,16 @@ from playmart.llm.tokens import as_list_array, code_points, encode_texts, load_r
 
 #: A match is decided by what it covers and up to two characters after it.
 _LOOKAHEAD = 3
+#: Rows of a batch turned into Python objects at once; bounds a worker's memory.
+_ROWS = 500
 
 
 def encode_column(text: Column, rank_file: str) -> Column:
     """Ids of each text as ``array<int>``; null and empty texts give no ids."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return as_list_array(*encode_texts(texts.to_pylist(), rank_file))
+        parts = [encode_texts(texts.slice(at, _ROWS).to_pylist(), rank_file) for at in range(0, max(1, len(texts)), _ROWS)]
+        return as_list_array(*map(np.concatenate, zip(*parts, strict=True)))
 
     return encode(text)
 
@@ -37,7 +40,9 @@ def decode_column(ids: Column, rank_file: str) -> Column:
     def decode(rows: pa.Array) -> pa.Array:
         token = load_ranks(rank_file)[1].__getitem__
         values, offsets = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
-        return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())
+        return pa.concat_arrays([
+            pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(offsets[at:at + _ROWS], offsets[at + 1:at + _ROWS + 1])], pa.binary())
+            for at in range(0, max(1, len(rows)), _ROWS)])
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 

@@ -24,7 +24,7 @@ _MASK = (1 << 64) - 1
 _SLOT_BITS = 21
 _POOL_LIMIT = 6_000_000
 #: Characters handled at once; bounds a worker's memory whatever the batch holds.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 
 
 @functools.lru_cache(maxsize=2)
