@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in stages.
 
 Each stage takes the documents that the one before it kept, as written Parquet, and all but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``.  The last returns the sequences with their token ids.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import quality, similar, substrings
-from playmart.llm.queries import pack_digests
+from playmart.llm import packing, quality, similar, substrings
+from playmart.llm.queries import rank_file
 from playmart.llm.storage import stored, table
 
 
@@ -39,7 +39,7 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 2048 tokens."""
-    return pack_digests(docs)
+    return packing.pack_tokens(packing.token_pieces(docs, rank_file()))
 
 
 STAGES = [

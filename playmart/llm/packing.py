@@ -136,6 +136,20 @@ def _pack_group(capacity: int, slack: int, level: int):
     return run
 
 
+def pack_tokens(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """(sequence_id, doc_ids, tokens) for each sequence packed from ``pieces`` (see ``token_pieces``).
+
+    Only numbers and lengths are packed; the ids join them afterwards.  A full piece is a
+    sequence by itself.
+    """
+    pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    full = pieces.filter(F.col("length") == capacity).select(
+        (-1 - F.col("number")).alias("sequence_id"), F.array("doc_id").alias("doc_ids"), "tokens")
+    short = pieces.filter(F.col("length") < capacity)
+    placed = pack(short.select("number", "length"), capacity).select("number", "sequence_id", "offset")
+    return full.unionByName(assemble(short.join(placed, "number")))
+
+
 def assemble(placed: DataFrame) -> DataFrame:
     """One row per sequence with its token ids, from packed pieces that carry ``tokens``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "tokens", "doc_id")))

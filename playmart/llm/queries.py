@@ -15,7 +15,7 @@ from playmart.llm import bpe, chat, packing, quality, repeats, sharding, similar
 from playmart.llm.storage import stored, table
 
 
-def _rank_file() -> str:
+def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
@@ -32,20 +32,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 2048 tokens."""
-    return pack_digests(table(spark, folder, "documents"))
-
-
-def pack_digests(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, _rank_file()).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    docs = table(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, rank_file()).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return packing.pack(stored(pieces, "pieces")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded to token ids and decoded again."""
-    rank_file = _rank_file()
-    ids = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), rank_file).select("doc_id", "ids")
-    return ids.withColumn("decoded", bpe.decode_column(F.col("ids"), rank_file)).select(
+    ranks = rank_file()
+    ids = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks).select("doc_id", "ids")
+    return ids.withColumn("decoded", bpe.decode_column(F.col("ids"), ranks)).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
