@@ -3,7 +3,7 @@
 A document fails outright if it is very short or mostly repeats itself.  Beyond that, a
 rule rejects documents whose measure lies above a cut-off.  Labelled documents decide, for
 each stratum, which cut-offs may be used: a cut-off counts as safe if an exact binomial
-test, corrected for the number of tests, shows that it rejects at most a stated share of
+test, corrected for the strata and rules tested, shows that it rejects at most a stated share of
 good documents.  Among the safe ones the lowest is used; without one, the rule stays off.
 Everything is built from DataFrame functions.
 """
@@ -107,25 +107,33 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "la
 
     With probability ``1 - error`` no rule rejects more than ``max_risk`` of a stratum's
     good documents.  ``labels`` has ``doc_id`` and ``quality`` (1: good); rows without an id
-    or a label don't count.  The half of the labels with an even id hash proposes cut-offs
-    (those that reject a bad document), the other half tests them.
+    or a label don't count.
+
+    Bad documents choose what is tested, and only good ones test it, so none need be held
+    out.  The strata share ``error`` evenly, and the rules of a stratum by the bad documents
+    they can reject.  The cut-offs of one rule need no further share: a lower one rejects
+    all that a higher one does, so they count as tested from the highest down to the first
+    that fails.
     """
     marked = (labels.filter("quality is not null").select("doc_id", "quality").distinct()
-              .join(measured.filter("not base_failed"), "doc_id")
-              .withColumn("tests", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1))
+              .join(measured.filter("not base_failed"), "doc_id"))
     tried = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(float(c)).alias("cutoff"), (F.expr(RULES[r]) > c).alias("rejects"))
                       for r in RULES for c in CUTOFFS[r]])
-    counts = (marked.select(F.col(stratum).alias("stratum"), "quality", "tests", F.explode(tried).alias("t"))
+    counts = (marked.select(F.col(stratum).alias("stratum"), "quality", F.explode(tried).alias("t"))
               .groupBy("stratum", F.col("t.rule").alias("rule"), F.col("t.cutoff").alias("cutoff"))
-              .agg(F.count_if(F.expr("not tests and quality = 0 and t.rejects")).alias("bad_hit"),
-                   F.count_if(F.expr("tests and quality = 1")).alias("good"),
-                   F.count_if(F.expr("tests and quality = 1 and t.rejects")).alias("good_hit")))
+              .agg(F.count_if(F.expr("quality = 0 and t.rejects")).alias("bad_hit"),
+                   F.count_if(F.expr("quality = 1")).alias("good"),
+                   F.count_if(F.expr("quality = 1 and t.rejects")).alias("good_hit")))
     proposed = counts.filter("bad_hit > 0")
-    tests = proposed.agg(F.count("*").alias("tests"))
-    safe = proposed.join(F.broadcast(tests)).filter(
+    by_rule = proposed.groupBy("stratum", "rule").agg(F.max("bad_hit").alias("hits"), F.collect_list(F.struct("cutoff", "good", "good_hit")).alias("cuts"))
+    by_stratum = by_rule.groupBy("stratum").agg(F.sum("hits").alias("all_hits"), F.collect_list(F.struct("rule", "hits", "cuts")).alias("rules"))
+    strata = by_stratum.agg(F.count("*").alias("strata"))
+    tests = (by_stratum.join(F.broadcast(strata)).select("stratum", "strata", "all_hits", F.inline("rules"))
+             .select("stratum", "rule", (error * F.col("hits") / F.col("all_hits") / F.col("strata")).alias("share"), F.inline("cuts")))
+    safe = tests.filter(
         # A tail can only be small if fewer are rejected than expected.
         F.when(F.col("good_hit") < max_risk * F.col("good"), binomial_tail(F.col("good_hit"), F.col("good"), max_risk))
-        .otherwise(1.0) <= error / F.col("tests"))
+        .otherwise(1.0) <= F.col("share"))
     return safe.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 
 
