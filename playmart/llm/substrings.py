@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,7 +35,11 @@ _END = b"\xff"
 
 
 def _find(width: int, gram: int, bits: int):
-    """Anchors of all texts, dealt by hash."""
+    """Anchors of all texts, dealt by hash.
+
+    Of equal surroundings in a slice of text two are sent, which shows that they repeat.  The
+    others are repeats already; they travel without anchors, each slice's to any one bucket.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch["text"]):
@@ -46,9 +51,16 @@ def _find(width: int, gram: int, bits: int):
                 doc = np.searchsorted(offsets, found.start, "right") - 1
                 values = (part["doc_id"].to_numpy()[doc], found.start - offsets[doc], found.count, found.place)
                 bucket = (found.anchor >> np.uint64(64 - bits)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
+                alike = np.lexsort((found.content, found.anchor))
+                anchor, content = found.anchor[alike], found.content[alike]
+                known = alike[2:][(anchor[2:] == anchor[:-2]) & (content[2:] == content[:-2])]
+                order = np.delete(np.arange(len(bucket)), known)
+                order = order[np.argsort(bucket[order], kind="stable")]
                 rows = [(int(bucket[order[lo]]), pack_hashes(found.anchor[at]), found.content[at].tobytes(), *[shrink(v[at]) for v in values])
                         for lo, hi in zip(*runs(bucket[order]), strict=True) for at in [order[lo:hi]]]
+                if len(known):
+                    spread = int(mix(values[0][:1].astype(np.uint64))[0] >> np.uint64(64 - bits))
+                    rows.append((spread, None, None, *[shrink(v[known]) for v in values]))
                 columns = list(zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32())] + [pa.array(c, pa.binary()) for c in columns[1:]],
                                                  ["bucket", "anchors", "contents", *_FIELDS])
@@ -59,15 +71,18 @@ def _find(width: int, gram: int, bits: int):
 def _compare(parts: int, bits: int, crowd: int):
     """Tell whole repeats from surroundings that need a closer look; drop what occurs once."""
     def run(table: pa.Table) -> pa.Table:
+        bucket = table["bucket"][0].as_py()
+        known = table.filter(pc.is_null(table["anchors"]))
+        table = table.filter(pc.is_valid(table["anchors"]))
         anchor = joined([unpack_hashes(a) for a in table["anchors"].to_pylist()], np.uint64)
-        anchor += np.uint64(table["bucket"][0].as_py() >> (bits - 8) << 56)
+        anchor += np.uint64(bucket >> (bits - 8) << 56)
         content = joined([np.frombuffer(c, np.uint64) for c in table["contents"].to_pylist()], np.uint64)
         doc, start, count, place = (joined([grow(v, np.int64) for v in table[f].to_pylist()], np.int64) for f in _FIELDS)
         order = np.lexsort((start, doc, content, anchor))
         anchor, content, doc, start, count, place = (v[order] for v in (anchor, content, doc, start, count, place))
         n = len(anchor)
-        new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-        new_variant = new_anchor | np.concatenate([[True], content[1:] != content[:-1]])
+        new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])[:n]
+        new_variant = new_anchor | np.concatenate([[True], content[1:] != content[:-1]])[:n]
         first = np.flatnonzero(new_variant)
         copies = np.diff(np.append(first, n))
         group = np.cumsum(new_anchor[first]) - 1
@@ -77,8 +92,10 @@ def _compare(parts: int, bits: int, crowd: int):
         again = np.repeat(~single, copies)
         chosen = first[look]  # one place stands for all copies
         fine, lone = variants[group][look] > crowd, single[look]
+        doc, start, count, place = (
+            np.concatenate([v, *[grow(k, np.int64) for k in known[f].to_pylist()]]) for f, v in zip(_FIELDS, (doc, start, count, place), strict=True))
         rows = []
-        for whole, at in ((True, np.flatnonzero(again)), (False, chosen)):
+        for whole, at in ((True, np.append(np.flatnonzero(again), np.arange(n, len(doc)))), (False, chosen)):
             part = doc[at] % parts
             by_part = np.argsort(part, kind="stable")
             for lo, hi in zip(*runs(part[by_part]), strict=True):
