@@ -25,7 +25,7 @@ def _page_id(record: str) -> Column:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to WARC archives, equal payloads once, and read back."""
-    records = warc.archive_pages(table(spark, folder, "pages")).filter("problem is null")
+    records = warc.archive_pages(table(spark, folder, "pages"))
     return records.select(_page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           _page_id("refers_to").alias("refers_to"), "target_uri")
 

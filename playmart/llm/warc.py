@@ -114,7 +114,7 @@ def _parse(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | str:
 def _fields(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | str:
     if not _START.match(data, at) or data[at: at + 3] == _GZIP:
         return "no version line"
-    end = data.find(b"\r\n\r\n", at, at + 65536)
+    end = data.find(b"\r\n\r\n", at)
     if end < 0:
         return "endless header"
     lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
@@ -202,7 +202,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
-    """Write pages to archives, equal payloads once, and return the records read back."""
+    """Write pages to archives, equal payloads once, and return the records read back.
+
+    A damaged stretch in archives just written is an error.
+    """
     path = path or scratch_location(pages.sparkSession, "archives")
     write_archives(plan_revisits(pages), path)
-    return read_archives(pages.sparkSession, path)
+    return without_gaps(read_archives(pages.sparkSession, path))
+
+
+def without_gaps(records: DataFrame) -> DataFrame:
+    """``records`` as they are; reading them fails at the first quarantined gap."""
+    gap = F.format_string("%s: damaged from byte %d to %d: %s", "archive", "position", "stop", "problem")
+    return records.filter(F.when(F.col("problem").isNull(), True).otherwise(F.raise_error(gap).cast("boolean")))

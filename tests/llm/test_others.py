@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import chat, topk, warc
@@ -19,6 +20,21 @@ def test_pages_survive_the_archives(spark, tmp_path):
     assert got["<urn:page:5>"]["payload_digest"] == hashlib.sha1(b"").hexdigest()
 
 
+def test_a_page_with_a_very_long_url_is_kept(spark, tmp_path):
+    url = "http://a/" + "x" * 70_000
+    pages = spark.createDataFrame([(1, url, "long"), (2, "http://b", "short")], "page_id bigint, url string, html string")
+    rows = warc.archive_pages(pages, str(tmp_path / "a")).collect()
+    assert {(r["target_uri"], bytes(r["payload"])) for r in rows} == {(url, b"long"), ("http://b", b"short")}
+
+
+def test_a_gap_in_new_archives_is_an_error(spark):
+    # A made-up gap, as the reader reports it.
+    records = spark.createDataFrame([("a", 0, 9, None), ("a", 9, 12, "no version line")], "archive string, position bigint, stop bigint, problem string")
+    assert warc.without_gaps(records.filter("problem is null")).count() == 1
+    with pytest.raises(Exception, match="damaged from byte 9 to 12: no version line"):
+        warc.without_gaps(records).select("archive").collect()
+
+
 def test_salvage_goes_on_after_damage():
     records = [warc.record_bytes(i, "http://a", f"page {i} " * 30, None, "2020-01-01T00:00:00Z") for i in range(4)]
     # The second record is corrupted on purpose.
