@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, chat, packing, quality, repeats, sharding, similar, substrings, topk, warc
+from playmart.llm import bpe, chat, negatives, packing, phrases, quality, repeats, sharding, similar, substrings, topk, toxicity, warc
 from playmart.llm.storage import stored, table
 
 
@@ -90,3 +90,26 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
         sharding.shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh label is moved to the next class first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(negatives.labelled_vectors(table(spark, folder, "embeddings"), label), F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents scored for toxicity by a model that never saw a fifth of the labels."""
+    docs = table(spark, folder, "documents")
+
+    def held_out(column: str) -> Column:
+        return F.crc32(F.col(column).cast("string").cast("binary")) % 5 == 0
+
+    model = toxicity.learn(docs, table(spark, folder, "labels").filter(~held_out("doc_id")))
+    return toxicity.score(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))
