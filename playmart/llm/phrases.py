@@ -10,6 +10,7 @@ that no frequent beginning fills a task, and each partition merges its runs into
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -50,27 +51,37 @@ class HatTrie:
         edges = np.append(np.searchsorted(keys, self.starts), len(keys))
         for i in range(len(self.leaves) - 1, -1, -1):
             if edges[i] < edges[i + 1]:
-                leaf = self.leaves[i]
-                self.size -= len(leaf)
-                leaf.update(keys[edges[i]: edges[i + 1]].tolist())
-                self.size += len(leaf)
-                if len(leaf) > self.burst:
-                    self._burst(i)
-
-    def _burst(self, i: int) -> None:
+                self._put(i, keys[edges[i]: edges[i + 1]])
+
+    def _put(self, i: int, keys: np.ndarray) -> None:
+        """Count sorted keys in leaf ``i``; too many burst it before they are counted."""
+        if len(keys) > self.burst and keys[0] < keys[-1]:
+            cut = self._burst(i, keys)
+            at = np.searchsorted(keys, cut)
+            self._put(i + 1, keys[at:])
+            self._put(i, keys[:at])
+            return
         leaf = self.leaves[i]
-        keys = np.sort(np.fromiter(leaf, np.int64, len(leaf)))
+        self.size -= len(leaf)
+        leaf.update(keys.tolist())
+        self.size += len(leaf)
+        if len(leaf) > self.burst:
+            self._burst(i, np.sort(np.fromiter(leaf, np.int64, len(leaf))))
+
+    def _burst(self, i: int, keys: np.ndarray) -> int:
+        """Split leaf ``i`` near the middle of some sorted ``keys`` in its range; the upper half's first key."""
+        middle = len(keys) // 2
+        if keys[middle] == keys[0]:
+            middle = int(np.searchsorted(keys, keys[0], "right"))
         for word in range(_MAX_WORDS - 1, -1, -1):
-            # The middle key without the words after this one; the next words if nothing lies before it.
-            shift = _BITS * word
-            cut = int(keys[len(keys) // 2]) >> shift << shift
+            # Between leading words if possible, otherwise between later ones.
+            cut = int(keys[middle]) >> (_BITS * word) << (_BITS * word)
             if cut > keys[0]:
                 break
-        self.leaves[i: i + 1] = [Counter({k: leaf[k] for k in half.tolist()}) for half in np.split(keys, [np.searchsorted(keys, cut)])]
+        leaf = self.leaves[i]
+        self.leaves[i: i + 1] = [Counter({k: n for k, n in leaf.items() if k < cut}), Counter({k: n for k, n in leaf.items() if k >= cut})]
         self.starts.insert(i + 1, cut)
-        for at in (i + 1, i):
-            if len(self.leaves[at]) > self.burst:
-                self._burst(at)
+        return cut
 
     def spill(self, keep: int) -> tuple[np.ndarray, np.ndarray]:
         """Empty the largest leaves until at most ``keep`` keys are left; their keys in order, and counts."""
@@ -91,14 +102,15 @@ class HatTrie:
 
 
 class _Words(dict):
-    """Ids of words in order of appearance, from 1."""
+    """Ids of words in order of appearance, from 1, and a hash of each; id 0 is no word."""
 
     def __init__(self) -> None:
-        self.bytes = 0
+        self.bytes, self.hashes = 0, array("L", [0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = n = len(self) + 1
         self.bytes += len(word)
+        self.hashes.append(zlib.crc32(word))
         return n
 
 
@@ -141,30 +153,29 @@ def _keys(ids: np.ndarray, piece: np.ndarray, longest: int) -> np.ndarray:
 
 
 def _columns(keys: np.ndarray) -> np.ndarray:
-    """The word ids of each key, 0 where it has fewer words."""
-    return np.stack([keys >> (_BITS * (_MAX_WORDS - 1 - n)) & ((1 << _BITS) - 1) for n in range(_MAX_WORDS)], 1)
+    """The first, second and third word ids of all keys, 0 where they have fewer words."""
+    return np.stack([(keys >> (_BITS * (_MAX_WORDS - 1 - n)) & ((1 << _BITS) - 1)).astype(np.int32) for n in range(_MAX_WORDS)])
 
 
-def _deal(lang: str | None, keys: np.ndarray, times: np.ndarray, words: list[bytes], parts: int) -> Iterator[tuple]:
+def _deal(lang: str, keys: np.ndarray, times: np.ndarray, words: list[bytes], hashes: np.ndarray, parts: int) -> Iterator[tuple]:
     """A run for each partition: its words, and the keys over their places there, in order."""
-    ids, place = np.unique(_columns(keys), return_inverse=True)
-    used = [words[i - 1] if i else b"" for i in ids.tolist()]
+    place = _columns(keys)
     # The hash only deals phrases to partitions, where their words are compared.
-    spread = np.fromiter(map(zlib.crc32, used), np.uint64, len(used))
-    place = place.reshape(-1, _MAX_WORDS)
-    part = np.zeros(len(keys), np.uint64)
-    for n in range(_MAX_WORDS):
-        part = mix(part * np.uint64(31) + spread[place[:, n]])
-    part = (part % np.uint64(parts)).astype(np.int64)
+    part = hashes[place[0]]
+    for column in place[1:]:
+        part = part * np.uint64(0x9E3779B97F4A7C15) + hashes[column]
+    part = (mix(part) % np.uint64(parts)).astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
+    new = np.zeros(len(words), np.int64)
     for start, stop in zip(*runs(part[order]), strict=True):
         rows = order[start:stop]
-        own, at = np.unique(place[rows], return_inverse=True)
-        if len(used[own[0]]):  # place 0 stands for no word
-            own, at = np.insert(own, 0, 0), at + 1
-        at = at.reshape(-1, _MAX_WORDS).astype(np.int64)
-        key = sum(at[:, n] << (_BITS * (_MAX_WORDS - 1 - n)) for n in range(_MAX_WORDS))
-        yield (int(part[rows[0]]), lang, pa.compress(b"\n".join([used[i] for i in own[1:]]), "zstd", asbytes=True),
+        at = place[:, rows]
+        own = np.sort(at, axis=None)
+        own = own[runs(own)[0]]
+        own = own[own > 0]
+        new[own] = np.arange(1, len(own) + 1)
+        key = sum(new[column] << (_BITS * (_MAX_WORDS - 1 - n)) for n, column in enumerate(at))
+        yield (int(part[rows[0]]), lang, pa.compress(b"\n".join([words[i] for i in own.tolist()]), "zstd", asbytes=True),
                shrink(key), shrink(times[rows]))
 
 
@@ -190,11 +201,11 @@ def phrase_counts(docs: DataFrame, longest: int = 3, min_count: int = 10, max_ke
 
         def spilled(share: float) -> Iterator[pa.RecordBatch]:
             """The largest subtrees as runs, until ``share`` of the keys is left."""
-            listed = list(words)
+            listed, hashes = [b"", *words], np.array(words.hashes, np.uint64)
             for lang, trie in tries.items():
                 keys, times = trie.spill(int(trie.size * share))
                 if len(keys):
-                    rows = list(_deal(lang, keys, times, listed, parts))
+                    rows = list(_deal(lang, keys, times, listed, hashes, parts))
                     kinds = (pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.binary())
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
                                                      ["part", "lang", "words", "keys", "times"])
@@ -219,20 +230,20 @@ def phrase_counts(docs: DataFrame, longest: int = 3, min_count: int = 10, max_ke
         sizes = [len(t) for t in texts]
         coded = pa.array([w for t in texts for w in t], pa.binary()).dictionary_encode()
         places = np.split(coded.indices.to_numpy().astype(np.int64) + 1, np.cumsum(sizes)[:-1])
-        columns = np.concatenate([np.append(0, ids)[_columns(grow(k, np.int64))] for ids, k in zip(places, table["keys"].to_pylist(), strict=True)])
+        columns = np.concatenate([np.append(0, ids)[_columns(grow(k, np.int64))] for ids, k in zip(places, table["keys"].to_pylist(), strict=True)], 1)
         times = np.concatenate([grow(t, np.int64) for t in table["times"].to_pylist()])
-        total = int(times[columns[:, 1] == 0].sum())
-        key, base = columns[:, 0], len(coded.dictionary) + 1
-        for n in range(1, _MAX_WORDS):
+        total = int(times[columns[1] == 0].sum())
+        key, base = columns[0], len(coded.dictionary) + 1
+        for column in columns[1:]:
             if int(key.max()) >= 2**62 // base:
                 key = np.unique(key, return_inverse=True)[1]
-            key = key * base + columns[:, n]
+            key = key * base + column
         order = np.argsort(key)
         first, _ = runs(key[order])
         sums = np.add.reduceat(times[order], first)
         often = np.flatnonzero(sums >= min_count)
         names = [b""] + coded.dictionary.to_pylist()
-        phrases = [[names[i].decode() for i in row if i] for row in columns[order[first[often]]].tolist()]
+        phrases = [[names[i].decode() for i in row if i] for row in columns[:, order[first[often]]].T.tolist()]
         lang = table["lang"][0].as_py()
         return pa.table({"lang": pa.array([lang] * (len(often) + 1), pa.string()), "words": pa.array(phrases + [None], pa.list_(pa.string())),
                          "times": pa.array(np.append(sums[often], total), pa.int64())})

@@ -29,11 +29,11 @@ from playmart.llm.storage import stored
 _LOOKALIKES = str.maketrans("авекмнорстухѕіјһԁԛԝ" + "αεικνορτυχγ", "abekmhopctyxsijhdqw" + "aeikvoptuxy")
 # Digits and signs that stand for letters inside a word.
 _SUBSTITUTES = str.maketrans("0134578@$", "oieastbas")
-_MIXED = re.compile(r"[\w@$]*[0134578@$][\w@$]*")
+_SUBSTITUTE = re.compile(r"[0134578@$]+")
+_GREEK_OR_CYRILLIC = re.compile("[\u0370-\u052f]")
 _WORD = re.compile(r"[^\W_]+")
-_LETTER = re.compile(r"[^\W\d_]")
 _START, _END = "\x01", "\x02"
-_SHORTEST, _LONGEST = 3, 9  # letters of a beginning
+_SHORTEST, _LONGEST = 3, 7  # letters of a beginning
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,18 @@ class ToxicityModel:
     curve: tuple[float, ...] = ()
 
 
+def _letters(found: re.Match) -> str:
+    """Letters for digits next to a letter; numbers stay."""
+    beside = found.string[max(0, found.start() - 1): found.start()] + found.string[found.end(): found.end() + 1]
+    return found[0].translate(_SUBSTITUTES) if any(map(str.isalpha, beside)) else found[0]
+
+
 def folded_words(text: str | None) -> list[str]:
     """The words of a text in small Latin letters where they look like such; a null text has none."""
-    text = unicodedata.normalize("NFKC", text or "").casefold().translate(_LOOKALIKES)
-    text = _MIXED.sub(lambda m: m[0].translate(_SUBSTITUTES) if _LETTER.search(m[0]) else m[0], text)
-    return _WORD.findall(text)
+    text = unicodedata.normalize("NFKC", text or "").casefold()
+    if _GREEK_OR_CYRILLIC.search(text):
+        text = text.translate(_LOOKALIKES)
+    return _WORD.findall(_SUBSTITUTE.sub(_letters, text))
 
 
 def _automaton(weights: dict[str, float]) -> ahocorasick.Automaton:
@@ -119,7 +126,7 @@ def _count(examples: DataFrame, entries_of) -> DataFrame:
     return counted.groupBy("entry").agg(*[F.sum(c).alias(c) for c in ("docs0", "docs1", "times0", "times1")])
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_entries: int = 5_000, min_docs: int = 3) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 8_000, max_entries: int = 5_000, min_docs: int = 3) -> ToxicityModel:
     """Fit a model on documents with a label ``toxic`` of 0 or 1; other labels don't count.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``.  At most
@@ -152,10 +159,12 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_en
     weights = {r["entry"]: r["weight"] for r in
                typical.select("entry", F.log(rate).alias("weight")).orderBy(F.desc("weight"), "entry").limit(max_entries).collect()}
     if weights:
+        known, sizes = frozenset(weights), range(_SHORTEST + 1, _LONGEST + 2)
+
         def phrases(words: list[str]) -> Counter:
             """Pairs of neighbouring words of which one matches the lexicon."""
-            automaton = _automaton(weights)
-            hits = {w for w in set(words) if any(True for _ in automaton.iter_long(_marked([w])))}
+            marked = {w: _marked([w]) for w in set(words)}
+            hits = {w for w, m in marked.items() if m in known or any(m[:n] in known for n in sizes)}
             return Counter(_marked([a, b]) for a, b in zip(words, words[1:], strict=False) if a in hits or b in hits)
 
         harmless = _count(examples, phrases).filter(
