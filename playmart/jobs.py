@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from playmart.operators import matching, quality
 from playmart.operators.ids import dense_ids_distinct
 from playmart.operators.latest import latest_per_key as _latest_rows
-from playmart.plans import activity, analytics, approx, loading, pipeline, star
+from playmart.plans import activity, affinity, analytics, approx, loading, pipeline, refresh, star
 from playmart.schemas import (
     ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, USERS_MAX_TS,
 )
 from playmart.session import scratch_location
 from playmart.sources import staged as st
+from playmart.sources.files import file_date
 from playmart.sources.tables import Warehouse
 
 # Events before this instant (2019-01-01 00:00:00 UTC) form the "existing"
@@ -150,6 +151,23 @@ def join_colocated(spark, folder):
     return analytics.plays_by_title_colocated(fact, songs)
 
 
+# --------------------------------------------------------------- affinity
+def related_songs(spark, folder):
+    """For each song, the ten songs most often played in the same sessions."""
+    return affinity.related_songs(_fact_rows(spark, folder), _songs(spark, folder))
+
+
+def recommend_songs(spark, folder):
+    """Ten unheard songs for each listener, learned from the plays before 2019."""
+    before = F.col("start_time") < F.lit("2019-01-01 00:00:00").cast("timestamp_ntz")
+    return affinity.recommend_songs(_fact_rows(spark, folder).where(before))
+
+
+def artist_identity_groups(spark, folder):
+    """Artist ids that stand for one artist because they share names, directly or through other ids."""
+    return affinity.artist_identity_groups(_songs(spark, folder))
+
+
 # ------------------------------------------------------------ event log
 def daily_active_users(spark, folder):
     """Distinct known users per day and how many of them were paid that day."""
@@ -161,6 +179,11 @@ def session_summary(spark, folder):
     return activity.session_summary(_events(spark, folder))
 
 
+def sessionize_events(spark, folder):
+    """Sessions by gaps of over 30 minutes in each user's events, compared with the logged session ids."""
+    return activity.sessionize(_events(spark, folder))
+
+
 def duplicate_event_rows(spark, folder):
     """Staged event rows occurring more than once, with their copy counts."""
     return activity.duplicate_event_rows(_events(spark, folder))
@@ -489,6 +512,22 @@ def load_staging(spark, folder):
     return pipeline.load_staging(wh, _raw(spark, folder))
 
 
+def load_reconciliation(spark, folder):
+    """What became of the lines of each log file, from delivery to the fact table."""
+    good, bad = _staged_lines(spark, folder)
+    return loading.reconcile_log_files(st.log_lines(spark, folder), good, bad, json_load_auto(spark, folder))
+
+
+def reset_schema(spark, folder):
+    """Fill the staging and star tables, then drop them and create them again empty."""
+    wh = new_warehouse(spark, "reset")
+    events, songs = _events(spark, folder), _songs(spark, folder)
+    for df, spec in ((events, STAGING_EVENTS), (songs, STAGING_SONGS)):
+        wh.replace(df, spec)
+    pipeline.build_star(wh, events, songs)
+    return pipeline.reset_report(wh)
+
+
 # --------------------------------------------------------------- pipelines
 def etl_end_to_end(spark, folder):
     """Raw JSON records to populated staging and star tables in one run."""
@@ -531,6 +570,34 @@ def incremental_log_load(spark, folder):
     return appended
 
 
+# Song files whose path sorts before this one form the first run of the incremental refresh.
+FIRST_REFRESH_DOCS_BEFORE = "song_data/I"
+
+
+def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    return before.withColumnRenamed("row_count", "rows_before").join(after, "table_name").select("table_name", "rows_before", "row_count")
+
+
+def refresh_star(spark, folder):
+    """Load early log and song files, then all files: rows of each table before and after."""
+    wh = new_warehouse(spark, "refresh")
+    raw = _raw(spark, folder)
+    early = pipeline.RawInputs(pipeline.log_files_up_to(raw.lines, FIRST_LOAD_LAST_DAY), raw.paths,
+                               raw.docs.where(F.col("path") < FIRST_REFRESH_DOCS_BEFORE))
+    before = pipeline.run_etl(wh, early)
+    return _before_and_after(before, refresh.take_in_new_files(wh, raw))
+
+
+def reload_corrected_logs(spark, folder):
+    """Reload the log files of December 2018, corrected to their even lines: rows of each table before and after."""
+    wh = new_warehouse(spark, "reload")
+    raw = _raw(spark, folder)
+    before = pipeline.run_etl(wh, raw)
+    december = raw.lines.where(F.date_trunc("month", file_date(F.col("path"))) == F.lit("2018-12-01"))
+    after = refresh.reload_log_files(wh, december.select("path"), december.where(F.col("line_no") % 2 == 0), raw.paths)
+    return _before_and_after(before, after)
+
+
 def append_songplays_batch(spark, folder):
     """Facts of the events from 2019 on, appended after the facts of 2018."""
     wh = new_warehouse(spark, "append_batch")

@@ -12,10 +12,14 @@ driver to build the column expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.time import start_time
+from playmart.operators.matching import CATALOG_KEYS, match_condition, plays
+from playmart.plans.star import songplay_candidates
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.files import file_date
 from playmart.sources.json_records import bad_rows, good_rows, key_path, parse_records, split_by_reason
@@ -59,6 +63,26 @@ def stage_song_docs(docs: DataFrame, location: str):
     return split_by_reason(parse_song_docs(docs), STAGING_SONGS, DOC_KEYS, location)
 
 
+def reconcile_log_files(lines: DataFrame, good: DataFrame, bad: DataFrame, songs: DataFrame) -> DataFrame:
+    """What became of the lines of each log file, from delivery to the fact table.
+
+    ``good`` and ``bad`` are what ``stage_log_lines`` made of ``lines``; ``songs`` are the staged songs.
+    Every file appears, and its lines are blank, rejected or staged.
+    """
+    catalog = songs.select(*CATALOG_KEYS).distinct()
+    played = plays(good)
+    parts = {
+        "lines": lines, "rejected": bad, "staged": good, "plays": played,
+        "matched_plays": played.join(catalog, match_condition(played, catalog), "left_semi"),
+        "facts": songplay_candidates(good, songs, keep=("path",)).distinct(),
+    }
+    counted = [df.groupBy("path").agg(F.count("*").alias("n")).withColumn("part", F.lit(name)) for name, df in parts.items()]
+    totals = reduce(DataFrame.unionByName, counted).groupBy("path").agg(
+        *[F.coalesce(F.sum(F.when(F.col("part") == name, F.col("n"))), F.lit(0)).cast("bigint").alias(name) for name in parts])
+    return totals.select("path", "lines", (F.col("lines") - F.col("rejected") - F.col("staged")).alias("blank"),
+                         "rejected", "staged", "plays", "matched_plays", "facts")
+
+
 def staged_events(parsed_lines: DataFrame) -> DataFrame:
     return good_rows(parsed_lines, STAGING_EVENTS)
 

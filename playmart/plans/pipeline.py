@@ -31,7 +31,7 @@ from playmart.schemas import (
 )
 from playmart.sources.files import file_date
 from playmart.session import DataQualityError, path_join
-from playmart.sources.tables import BucketedState, Warehouse
+from playmart.sources.tables import FULL_LOAD, RELEASE, BucketedState, Warehouse
 
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
 
@@ -72,7 +72,6 @@ STAR_ORDER = STAR_TABLES
 ETL_TABLES = STAGING_ORDER + STAR_ORDER
 # Tables that a batch of log files goes to; the last one makes the batch count.
 LINE_TABLES = (LINE_QUARANTINE, LOADED_FILES, STAGING_EVENTS)
-FULL_LOAD = "full"
 
 
 @dataclass
@@ -99,12 +98,21 @@ def _notify(on_publish: Callable[[str], None] | None, name: str) -> None:
 
 def reset_schema(wh: Warehouse) -> None:
     """Drop the eight tables, the quarantines and the list of loaded files, then create them empty."""
+    wh.drop(RELEASE)
     for spec in ETL_TABLES + QUARANTINES + (LOADED_FILES,):
         wh.drop(spec.name)
     for spec in ETL_TABLES + QUARANTINES + (LOADED_FILES,):
         wh.create_empty(spec, LAYOUTS[spec.name])
 
 
+def reset_report(wh: Warehouse) -> DataFrame:
+    """Reset the schema; for each table the rows it held, the rows it holds and its columns."""
+    dropped = {spec.name: wh.read(spec.name).count() if wh.exists(spec.name) else 0 for spec in ETL_TABLES}
+    reset_schema(wh)
+    rows = [(name, n, wh.read(name).count(), len(wh.read(name).columns)) for name, n in dropped.items()]
+    return wh.spark.createDataFrame(rows, "table_name string, rows_dropped bigint, row_count bigint, column_count int")
+
+
 def load_staging_events(
     wh: Warehouse, lines: DataFrame, paths: DataFrame, run_id: str | None = None,
     on_publish: Callable[[str], None] | None = None,

@@ -63,13 +63,14 @@ def dim_time(events: DataFrame) -> DataFrame:
     return seconds.select("start_time", *calendar_fields(F.col("start_time")))
 
 
-def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """One row per (play, matching song row), before deduplication."""
+def songplay_candidates(events: DataFrame, songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (play, matching song row), before deduplication; ``keep`` names event columns to carry along."""
     p = plays(events).select(
-        "song", "artist", "length", "ts", "userid", "level", "sessionid", "location", "useragent"
+        *keep, "song", "artist", "length", "ts", "userid", "level", "sessionid", "location", "useragent"
     )
     c = songs.select("title", "artist_name", "duration", "song_id", "artist_id")
     return match_songs(p, c).select(
+        *keep,
         start_time("ts").alias("start_time"),
         F.col("userid").alias("user_id"),
         "level",

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,8 @@ from playmart.session import path_join
 
 RUN_PROPERTY = "playmart.run_id"
 BATCH_COLUMN = "load_batch"
+FULL_LOAD = "full"
+RELEASE = "pending_release"
 _INCOMING = "__incoming_"
 
 
@@ -101,16 +103,19 @@ class Warehouse:
     def _version_path(self, name: str, token: str) -> str:
         return path_join(self.root, name, f"v-{token}")
 
-    def create_empty(self, spec: TableSpec, layout: str = "plain") -> None:
-        """Create an empty typed table; fails if the table already exists."""
+    def create_empty(self, spec: TableSpec, layout: str = "plain", batched: bool = False) -> None:
+        """Create an empty typed table; fails if the table already exists.
+
+        ``batched`` tables of any layout take their rows in load batches.
+        """
         cols = ", ".join(f"{quote(f.name)} {_sql_type(f.dataType)}" for f in spec.schema.fields)
         clause = ""
-        if layout == "bucketed" and spec.bucket_key:
-            k = quote(spec.bucket_key)
-            clause = f" CLUSTERED BY ({k}) SORTED BY ({k}) INTO {self.num_buckets} BUCKETS"
-        if layout == "batches":
+        if batched or layout == "batches":
             cols += f", {BATCH_COLUMN} string"
             clause = f" PARTITIONED BY ({BATCH_COLUMN})"
+        if layout == "bucketed" and spec.bucket_key:
+            k = quote(spec.bucket_key)
+            clause += f" CLUSTERED BY ({k}) SORTED BY ({k}) INTO {self.num_buckets} BUCKETS"
         path = self._version_path(spec.name, uuid.uuid4().hex[:12])
         self.spark.sql(
             f"CREATE TABLE {self.qualified(spec.name)} ({cols}) USING parquet{clause} "
@@ -213,19 +218,78 @@ class Warehouse:
         """
         if not self.exists(spec.name):
             self.create_empty(spec, "batches")
-        table, partition = self.qualified(spec.name), f"PARTITION ({BATCH_COLUMN} = '{batch}')"
-        if batch in self.batches(spec.name):
+        self._set_batch(spec.name, batch, folder)
+        self.spark.catalog.refreshTable(self.qualified(spec.name))
+        return self.read_batches(spec.name).where(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
+
+    def _set_batch(self, name: str, batch: str, folder: str) -> None:
+        table, partition = self.qualified(name), f"PARTITION ({BATCH_COLUMN} = '{batch}')"
+        if batch in self.batches(name):
             self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")
         else:
             self.spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(table)
-        return self.read_batches(spec.name).where(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
 
     def forget_batches(self, name: str, batches: set[str]) -> None:
         """Take batches out of a table; their files stay."""
         for batch in sorted(batches):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({BATCH_COLUMN} = '{batch}')")
 
+    def is_batched(self, name: str) -> bool:
+        return BATCH_COLUMN in self.read_batches(name).columns
+
+    def keep_in_batches(self, spec: TableSpec, layout: str) -> None:
+        """Turn a table into one that takes load batches; what it holds becomes its first batch.
+
+        Only the catalog changes.  Stopped at any point, the next call completes it.
+        """
+        renamed = f"{spec.name}__in_batches"
+        if not self.exists(spec.name) and self.exists(renamed):
+            self.spark.sql(f"ALTER TABLE {self.qualified(renamed)} RENAME TO {self.qualified(spec.name)}")
+        if self.is_batched(spec.name):
+            return
+        folder = self._description(spec.name)[1]
+        self.drop(renamed)
+        self.create_empty(replace(spec, name=renamed), layout, batched=True)
+        self.add_batch(folder, replace(spec, name=renamed), FULL_LOAD)
+        self.drop(spec.name)
+        self.spark.sql(f"ALTER TABLE {self.qualified(renamed)} RENAME TO {self.qualified(spec.name)}")
+
+    def batch_folder(self, name: str, batch: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} PARTITION ({BATCH_COLUMN} = '{batch}')").collect()
+        return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+    def write_batch(self, df: DataFrame, spec: TableSpec, layout: str) -> str:
+        """Write ``df`` in the layout of a table without adding it; return its folder."""
+        staging = self.stage(df, spec, layout)
+        folder = self._description(staging)[1]
+        self.drop(staging)
+        return folder
+
+    def release(self, changes: list[tuple[TableSpec, str, str | None]]) -> None:
+        """Change the batches of several tables as one step: ``(table, batch, folder)``, no folder to take it out.
+
+        The list of changes is stored first.  A run stopped before that has changed nothing;
+        stopped after it, ``finish_release`` carries out the rest.
+        """
+        rows = [(spec.name, batch, folder or "") for spec, batch, folder in changes]
+        listed = self.spark.createDataFrame(rows, "table_name string, batch string, folder string")
+        listed.coalesce(1).write.option("path", self.new_version_path(RELEASE)).saveAsTable(self.qualified(RELEASE))
+        self.finish_release()
+
+    def finish_release(self) -> None:
+        """Carry out the changes of a release that was stopped, if there is one."""
+        if not self.exists(RELEASE):
+            return
+        changes = self.spark.table(self.qualified(RELEASE)).orderBy("table_name", F.col("folder") == "").collect()
+        for name, batch, folder in changes:
+            if folder:
+                self._set_batch(name, batch, folder)
+            else:
+                self.forget_batches(name, {batch})
+        for name in sorted({c["table_name"] for c in changes}):
+            self.spark.catalog.refreshTable(self.qualified(name))
+        self.drop(RELEASE)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to an existing table, matching columns by name."""
         target = self.read(name)
