@@ -641,9 +641,9 @@ SELECT e.userid, e.ts, e.firstname, e.lastname, e.gender, e.level
 FROM listen_events e JOIN ({star.USERS_MAX_TS_SQL}) m ON e.userid = m.userid AND e.ts = m.mx_ts
 """
 
-JOIN_FACT_DIMENSION_SQL = f"""
-SELECT f.song_id, f.songplay_id, s.title
-FROM ({star.FACT_SONGPLAYS_SQL}) f JOIN song_catalog s ON f.song_id = s.song_id
+TITLED_PLAYS_SQL = f"""
+SELECT f.song_id, s.title
+FROM ({star.SONGPLAY_ROWS_SQL}) f JOIN song_catalog s ON f.song_id = s.song_id
 """
 
 LATEST_PER_KEY_SQL = """
@@ -665,8 +665,6 @@ TABLE_APPEND_SQL = f"""
 SELECT * FROM ({star.DIM_SONGS_SQL}) UNION ALL SELECT * FROM ({star.DIM_SONGS_SQL})
 """
 
-WRITE_BUCKETED_SQL = star.FACT_SONGPLAYS_SQL
-
 CHECK_WIDTH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, '{col}' AS column_name, {width} AS max_width, "
     f"count(*) FILTER (WHERE length({col}) > {width}) AS over_count FROM {table}"

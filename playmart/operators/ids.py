@@ -43,18 +43,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 def assign_dense_ids(
-    ordered: DataFrame,
+    rows: DataFrame,
     id_col: str,
     start: int | Column = 1,
     first: bool = True,
 ) -> DataFrame:
-    """Give each row of a range-partitioned, sorted frame a dense id.
+    """Give each row a dense id.
 
-    Ids follow partition order, then row order inside each partition.
+    Ids follow partition order, then row order inside each partition, so those of a
+    range-partitioned, sorted frame follow its order.
     ``start`` is the first id (a literal or a scalar column).
     """
-    spark = ordered.sparkSession
-    stored = written(ordered, "dense-ids")
+    spark = rows.sparkSession
+    stored = written(rows, "dense-ids")
     cols = stored.columns
     tagged = stored.select(
         *cols,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.functions.time import start_time
-from playmart.operators.ids import dense_ids_distinct, written
+from playmart.operators.ids import assign_dense_ids, written
 from playmart.operators.quality import require_all_valid
 from playmart.plans import loading, star
 from playmart.plans.pipeline import (
@@ -111,7 +111,7 @@ def _store_facts(changes: _Changes, candidates: DataFrame) -> None:
     # Only facts of the same song and second can be equal; that leaves few of the stored ones to compare.
     near = stored.join(found.select("start_time", "song_id").distinct(), ["start_time", "song_id"], "left_semi").select(*SONGPLAY_COLUMNS)
     new = found.select(*SONGPLAY_COLUMNS).join(near, _equal(found, near, SONGPLAY_COLUMNS), "left_anti")
-    changes.add(dense_ids_distinct(new, SONGPLAY_COLUMNS, "songplay_id", start=int(last) + 1), SONGPLAYS)
+    changes.add(assign_dense_ids(new, "songplay_id", start=int(last) + 1), SONGPLAYS)
 
 
 def _store_users(changes: _Changes, state: DataFrame, kept: DataFrame | None = None) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.time import calendar_fields, start_time
-from playmart.operators.ids import dense_ids_distinct, written
+from playmart.operators.ids import assign_dense_ids
 from playmart.operators.latest import latest_per_key, max_per_key
 from playmart.operators.matching import match_songs, plays
 from playmart.schemas import SONGPLAY_COLUMNS
@@ -83,12 +83,8 @@ def songplay_candidates(events: DataFrame, songs: DataFrame, keep: tuple[str, ..
 
 
 def fact_songplays(events: DataFrame, songs: DataFrame, first_id: int | Column = 1) -> DataFrame:
-    """Distinct matched plays numbered ``first_id`` .. in fact-column order.
-
-    The plays are matched once and the distinct ones written; the range shuffle that orders
-    the ids samples its input, which then means those files and not the match join.
-    """
-    return dense_ids_distinct(written(songplay_rows(events, songs), "songplays"), SONGPLAY_COLUMNS, "songplay_id", start=first_id)
+    """Distinct matched plays, numbered from ``first_id`` without gaps in no particular order."""
+    return assign_dense_ids(songplay_rows(events, songs).select(*SONGPLAY_COLUMNS), "songplay_id", start=first_id)
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:

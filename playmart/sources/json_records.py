@@ -10,7 +10,8 @@ and every staged column is read from it by a JSON path.  Conversion rules:
 * a numeric column accepts a JSON number or a string holding one; integer
   columns accept a zero fraction (``1540919166796.0``) and reject any other
   fraction or a value outside the type's range; doubles must be finite.
-  Anything else is a ``type`` error;
+  Spark reads an unquoted number with an exponent as a double, so a fraction too
+  small for one is not seen there.  Anything else is a ``type`` error;
 * a string longer than its declared width (in code points) is a ``width``
   error.
 
@@ -59,12 +60,20 @@ def object_shape(text: Column) -> Column:
     return text.rlike(f"^{_WS}\\{{") & text.rlike(f"\\}}{_WS}$") & F.coalesce(single, F.lit(False))
 
 
+def _whole(text: Column) -> Column:
+    """Whether a JSON number has no fraction; every digit counts, also beyond a decimal's scale."""
+    digits = F.regexp_replace(F.regexp_replace(text, "[eE].*$", ""), r"[-.]", "")
+    fraction = F.length(F.regexp_extract(text, r"\.(\d+)", 1))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]\+?(-?\d+)$", 1).try_cast("bigint"), F.lit(0))
+    zeros = F.length(F.regexp_extract(digits, "(0*)$", 1))
+    with_exponent = (fraction - exponent <= zeros) | (zeros == F.length(digits))
+    return text.rlike(r"^-?\d+(\.0+)?$") | (text.rlike("[eE]") & with_exponent)
+
+
 def _numeric(text: Column, dtype: T.DataType) -> Column:
     """The text as a wide number, NULL when it is not a number as JSON writes them."""
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        # Without an exponent any digit of the fraction counts, also beyond the decimal's scale.
-        whole = text.rlike(r"^-?\d+(\.0+)?$") | text.rlike("[eE]")
-        return F.when(text.rlike(_NUMBER) & whole, text.try_cast("decimal(38,18)"))
+        return F.when(text.rlike(_NUMBER) & _whole(text), text.try_cast("decimal(38,18)"))
     if isinstance(dtype, T.DoubleType):
         return F.when(text.rlike(_NUMBER), text.try_cast("double"))
     raise TypeError(f"unsupported staged type {dtype}")

@@ -82,3 +82,10 @@ def assert_same_rows(df, folder: str, sql: str) -> None:
     got, want = rows_of(df), sql_rows(folder, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+def assert_numbered_rows(df, folder: str, sql: str, first: int = 1) -> None:
+    """``df`` has the rows of ``sql`` and numbers them from ``first`` in ``songplay_id``, in any order."""
+    ids = sorted(r["songplay_id"] for r in df.select("songplay_id").collect())
+    assert ids == list(range(first, first + len(ids)))
+    assert_same_rows(df.drop("songplay_id"), folder, sql)

@@ -21,3 +21,28 @@ def test_empty_last_line_is_kept(spark, tmp_path):
     folder.mkdir()
     (folder / "2018-11-01-events-000.json").write_text("{}\n\n")
     assert read_log_lines(spark, str(folder)).count() == 2
+
+
+def test_whole_numbers_are_told_by_all_their_digits(spark):
+    # Made-up numbers in the notations that JSON allows, quoted: Spark reads unquoted ones with an exponent as doubles.
+    numbers = {"1.00000000000000000000001e0": None, "1.5e1": 15, "1500e-2": 15, "1501e-2": None, "0.0e-9": 0, "2.50E+1": 25, "-7.0": -7,
+               "1e-400": None, "1e400": None, "20e-1": 2, "1e99999999999999999999": None}
+    docs = spark.createDataFrame([(n, '{"year":"%s"}' % n) for n in numbers], "path string, body string")
+    assert {r["path"]: None if r["reason"] else r["year"] for r in parse_song_docs(docs).collect()} == numbers
+
+
+def test_lines_keep_their_numbers_in_files_of_several_splits(spark, tmp_path):
+    folder = tmp_path / "log_data"
+    folder.mkdir()
+    files = {f"2018-11-0{n}-events-000.json": [f'{{"n": {i}, "x": "{"y" * (i % 50)}"}}' for i in range(900 * n)] for n in (1, 2, 3)}
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = read_log_lines(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 1
+        got = sorted(tuple(r) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted((f"log_data/{name}", i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))

@@ -234,3 +234,12 @@ def test_creating_an_existing_table_fails(spark):
     pipeline.reset_schema(wh)
     with pytest.raises(AnalysisException):
         wh.create_empty(STAGING_EVENTS, "batches")
+
+
+def test_a_failed_build_writes_no_table(spark, odd, tmp_path):
+    import glob
+    from playmart.sources.tables import Warehouse
+    wh = Warehouse(spark, "failed_build", str(tmp_path))
+    with pytest.raises(DataQualityError, match="songplays: .*user_id is null"):
+        pipeline.build_star(wh, st.staged_events(spark, odd), st.staged_songs(spark, odd))
+    assert glob.glob(f"{tmp_path}/**/*.parquet", recursive=True) == []

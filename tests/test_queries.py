@@ -7,7 +7,7 @@ import pytest
 from playmart import jobs
 from playmart.operators import matching
 from playmart.plans import activity, analytics, star
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_numbered_rows, assert_same_rows
 
 CASES = [
     (jobs.top_songs, analytics.TOP_SONGS_SQL),
@@ -42,8 +42,6 @@ CASES = [
     (jobs.dim_songs, star.DIM_SONGS_SQL),
     (jobs.dim_artists, star.DIM_ARTISTS_SQL),
     (jobs.dim_time, star.DIM_TIME_SQL),
-    (jobs.fact_songplays, star.FACT_SONGPLAYS_SQL),
-    (jobs.write_bucketed, jobs.WRITE_BUCKETED_SQL),
     (jobs.write_sorted, jobs.WRITE_SORTED_SQL),
     (jobs.build_star, jobs.BUILD_STAR_SQL),
     (jobs.check_not_null, jobs.CHECK_NOT_NULL_SQL),
@@ -56,7 +54,6 @@ CASES = [
     (jobs.filter_not_null, jobs.FILTER_NOT_NULL_SQL),
     (jobs.join_composite_key, jobs.JOIN_COMPOSITE_KEY_SQL),
     (jobs.join_to_aggregate, jobs.JOIN_TO_AGGREGATE_SQL),
-    (jobs.join_fact_dimension, jobs.JOIN_FACT_DIMENSION_SQL),
 ]
 
 
@@ -65,6 +62,20 @@ def test_job_matches_sql(spark, sf01, job, sql):
     assert_same_rows(job(spark, sf01), sf01, sql)
 
 
+@pytest.mark.parametrize("job,sql", [
+    (jobs.fact_songplays, star.SONGPLAY_ROWS_SQL),
+    (jobs.write_bucketed, star.SONGPLAY_ROWS_SQL),
+], ids=["fact_songplays", "write_bucketed"])
+def test_numbered_facts_match_sql(spark, sf01, job, sql):
+    assert_numbered_rows(job(spark, sf01), sf01, sql)
+
+
+def test_titled_facts_match_sql(spark, sf01):
+    titled = jobs.join_fact_dimension(spark, sf01)
+    assert_same_rows(titled.select("song_id", "title"), sf01, jobs.TITLED_PLAYS_SQL)
+    assert titled.select("songplay_id").distinct().count() == jobs.fact_songplays(spark, sf01).count()
+
+
 @pytest.mark.parametrize("job,sql", [
     (jobs.level_changes, activity.LEVEL_CHANGES_SQL),
     (jobs.user_level_history, activity.USER_LEVEL_HISTORY_SQL),

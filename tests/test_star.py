@@ -6,7 +6,7 @@ from __future__ import annotations
 from playmart.plans import star
 from playmart.schemas import SONGPLAY_COLUMNS
 from playmart.sources import staged as st
-from tests.conftest import assert_same_rows, rows_of
+from tests.conftest import assert_numbered_rows, assert_same_rows, rows_of
 
 
 def test_builders_match_sql(spark, sf01):
@@ -18,18 +18,10 @@ def test_builders_match_sql(spark, sf01):
     assert_same_rows(star.dim_time(ev), sf01, star.DIM_TIME_SQL)
 
 
-def test_fact_ids_match_sql_order(spark, sf01):
+def test_numbered_facts_match_sql_however_partitioned(spark, sf01):
     ev, so = st.staged_events(spark, sf01), st.staged_songs(spark, sf01)
-    assert_same_rows(star.fact_songplays(ev, so), sf01, star.FACT_SONGPLAYS_SQL)
-
-
-def test_ids_do_not_depend_on_partitioning(spark, sf001):
-    ev, so = st.staged_events(spark, sf001), st.staged_songs(spark, sf001)
-    a = rows_of(star.fact_songplays(ev.repartition(3), so))
-    b = rows_of(star.fact_songplays(ev.repartition(17), so.repartition(5)))
-    assert a == b
-    ids = sorted(r[0] for r in a)
-    assert ids == list(range(1, len(ids) + 1))
+    assert_numbered_rows(star.fact_songplays(ev, so), sf01, star.SONGPLAY_ROWS_SQL)
+    assert_numbered_rows(star.fact_songplays(ev.repartition(17), so.repartition(5)), sf01, star.SONGPLAY_ROWS_SQL)
 
 
 def test_ids_continue_from_start(spark, sf001):
