@@ -28,8 +28,7 @@ def encode_column(text: Column, rank_file: str) -> Column:
     """Ids of each text as ``array<int>``; null and empty texts give no ids."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [encode_texts(texts.slice(at, _ROWS).to_pylist(), rank_file) for at in range(0, max(1, len(texts)), _ROWS)]
-        return as_list_array(*map(np.concatenate, zip(*parts, strict=True)))
+        return _encoded(texts, rank_file)
 
     return encode(text)
 
@@ -38,33 +37,61 @@ def decode_column(ids: Column, rank_file: str) -> Column:
     """The bytes that the ids stand for; null and empty arrays give no bytes."""
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        token = load_ranks(rank_file)[1].__getitem__
-        values, offsets = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
-        return pa.concat_arrays([
-            pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(offsets[at:at + _ROWS], offsets[at + 1:at + _ROWS + 1])], pa.binary())
-            for at in range(0, max(1, len(rows)), _ROWS)])
+        return _decoded(rows, rank_file)
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def _both_columns(text: Column, rank_file: str) -> Column:
+    """Ids of each text and the bytes that they decode to, from one worker per task."""
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, rank_file)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, rank_file)], ["ids", "decoded"])
+
+    return both(text)
+
+
+def _encoded(texts: pa.Array, rank_file: str) -> pa.ListArray:
+    parts = [encode_texts(texts.slice(at, _ROWS).to_pylist(), rank_file) for at in range(0, max(1, len(texts)), _ROWS)]
+    return as_list_array(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _decoded(rows: pa.ListArray, rank_file: str) -> pa.Array:
+    token = load_ranks(rank_file)[1].__getitem__
+    values, offsets = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+    return pa.concat_arrays([
+        pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(offsets[at:at + _ROWS], offsets[at + 1:at + _ROWS + 1])], pa.binary())
+        for at in range(0, max(1, len(rows)), _ROWS)])
+
+
 def encode(docs: DataFrame, rank_file: str, text_col: str = "text", out_col: str = "ids",
-           chunk_chars: int = 32_768, overlap: int = 1_024) -> DataFrame:
-    """Add ``out_col`` with the token ids of the whole ``text_col``.
+           chunk_chars: int = 32_768, overlap: int = 1_024, decoded_col: str | None = None) -> DataFrame:
+    """Add ``out_col`` with the token ids of the whole ``text_col``, and ``decoded_col`` with the bytes they decode to.
 
     Null and empty texts get an empty array, repeated rows each keep their own result, and
     an existing column called ``out_col`` is replaced.  Texts of at most ``chunk_chars``
     characters are encoded where they are read; equal longer ones are encoded once.
     """
-    docs = docs.drop(out_col) if out_col != text_col else docs
+    docs = docs.drop(*{out_col, decoded_col} - {text_col, None})
     text = F.col(text_col)
     is_long = F.coalesce(F.char_length(text) > chunk_chars, F.lit(False))
-    short = docs.filter(~is_long).withColumn(out_col, encode_column(text, rank_file))
+    short = docs.filter(~is_long)
+    if decoded_col is None:
+        short = short.withColumn(out_col, encode_column(text, rank_file))
+    else:
+        both = F.col("__both")
+        short = short.withColumn("__both", _both_columns(text, rank_file)).withColumns(
+            {out_col: both["ids"], decoded_col: both["decoded"]}).drop("__both")
     digest, key = F.sha2(text, 256), "__text_digest"
     long_texts = docs.filter(is_long).select(digest.alias("digest"), text.alias("text"))
     encoded = _encode_long(long_texts, rank_file, chunk_chars, overlap)
     long = (docs.filter(is_long).withColumn(key, digest)
             .join(encoded.withColumnsRenamed({"digest": key, "ids": "__ids"}), key, "left")
-            .withColumn(out_col, F.col("__ids")).select(short.columns))
+            .withColumn(out_col, F.col("__ids")))
+    if decoded_col is not None:
+        long = long.withColumn(decoded_col, decode_column(F.col("__ids"), rank_file))
+    long = long.select(short.columns)
     return short.unionByName(long)
 
 

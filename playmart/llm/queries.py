@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import bpe, chat, negatives, packing, phrases, quality, repeats, sharding, similar, substrings, topk, toxicity, warc
-from playmart.llm.storage import stored, table
+from playmart.llm.storage import small_batches, stored, table
 
 
 def rank_file() -> str:
@@ -40,9 +40,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded to token ids and decoded again."""
-    ranks = rank_file()
-    ids = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks).select("doc_id", "ids")
-    return ids.withColumn("decoded", bpe.decode_column(F.col("ids"), ranks)).select(
+    small_batches(spark)
+    encoded = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), rank_file(), decoded_col="decoded")
+    return encoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -12,6 +12,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Hand at most ``size`` of rows to a Python worker at once, in this session from now on.
+
+    The usual bound lets a batch of texts take up much of an executor's memory, once in the
+    executor and several times in the worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and return it read back.
 

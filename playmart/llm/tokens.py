@@ -15,6 +15,8 @@ import pyarrow as pa
 import regex
 import tiktoken
 
+from playmart.llm.words import LONG_WORD, digest64
+
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -199,6 +201,8 @@ def _encode_slice(texts: list[str], cache: TokenCache) -> tuple[np.ndarray, np.n
     sums = np.zeros(len(cp) + 1, np.uint64)
     np.cumsum((cp.astype(np.uint64) + np.uint64(1)) * powers[: len(cp)], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * inverse[starts]
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        hashes[i] = digest64(cp[starts[i]: ends[i]].tobytes())
     where, count = cache.lookup(text, starts, ends, hashes)
     total = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
     ids = cache.pool[np.repeat(where - total[:-1], count) + np.arange(total[-1])]

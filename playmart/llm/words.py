@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
+#: Longer words are hashed by their digest, as polynomials modulo 2**64 can be equal for different long words.
+LONG_WORD = 256
 #: Text bytes handled at once; bounds a worker's memory.
 SLICE_BYTES = 2 << 20
 
@@ -56,6 +59,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def digest64(data: bytes) -> np.uint64:
+    """The first 64 bits of a cryptographic hash."""
+    return np.uint64(int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little"))
+
+
 def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and 64-bit hash of every word, and the number of words before each text."""
     if len(data) == 0:
@@ -82,7 +90,11 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) ->
     first = np.cumsum(sizes, dtype=np.int32) - sizes
     up, _ = powers(1 << max(8, int(sizes.max()).bit_length()))
     values *= up[np.arange(len(values), dtype=np.int32) - np.repeat(first, sizes)]
-    return starts, ends, mix(np.add.reduceat(values, first)), np.searchsorted(starts, offsets).astype(np.int64)
+    hashes = mix(np.add.reduceat(values, first))
+    for i in np.flatnonzero(sizes > LONG_WORD).tolist():
+        word = data[starts[i]: ends[i]].tobytes()
+        hashes[i] = digest64(word.lower() if lower else word)
+    return starts, ends, hashes, np.searchsorted(starts, offsets).astype(np.int64)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
