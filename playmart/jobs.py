@@ -518,14 +518,46 @@ def load_reconciliation(spark, folder):
     return loading.reconcile_log_files(st.log_lines(spark, folder), good, bad, json_load_auto(spark, folder))
 
 
+def _filled_warehouse(spark, folder, label: str) -> Warehouse:
+    """A new warehouse with the given events and songs as staged rows, and the star built from them."""
+    wh = new_warehouse(spark, label)
+    pipeline.reset_schema(wh)
+    for df, spec in ((_events(spark, folder), STAGING_EVENTS), (_songs(spark, folder), STAGING_SONGS)):
+        wh.replace(df, spec)
+    pipeline.build_star(wh, wh.read(STAGING_EVENTS.name), wh.read(STAGING_SONGS.name))
+    return wh
+
+
 def reset_schema(spark, folder):
     """Fill the staging and star tables, then drop them and create them again empty."""
-    wh = new_warehouse(spark, "reset")
-    events, songs = _events(spark, folder), _songs(spark, folder)
-    for df, spec in ((events, STAGING_EVENTS), (songs, STAGING_SONGS)):
-        wh.replace(df, spec)
-    pipeline.build_star(wh, events, songs)
-    return pipeline.reset_report(wh)
+    return pipeline.reset_report(_filled_warehouse(spark, folder, "reset"))
+
+
+def erase_users(spark, folder):
+    """Remove every trace of users who cancelled their account: rows lost and left in each table."""
+    wh = _filled_warehouse(spark, folder, "erase")
+    before = pipeline.row_counts(wh, pipeline.ETL_TABLES).withColumnRenamed("row_count", "before")
+    cancelled = wh.read(STAGING_EVENTS.name).where(F.col("page") == "Cancellation Confirmation").select("userid")
+    after = refresh.erase_users(wh, cancelled)
+    return before.join(after, "table_name").select("table_name", (F.col("before") - F.col("row_count")).alias("removed_rows"), "row_count")
+
+
+def clean_up_storage(spark, folder):
+    """Run the end-to-end job, stop a second run midway, finish it, then delete what is no longer needed."""
+    wh = new_warehouse(spark, "clean_up")
+    raw = _raw(spark, folder)
+    pipeline.run_etl(wh, raw)
+
+    def stop(name: str) -> None:
+        if name == "users":
+            raise pipeline.StopRequested(name)
+
+    try:
+        pipeline.run_etl(wh, raw, on_publish=stop)
+    except pipeline.StopRequested:
+        pass
+    pipeline.run_etl(wh, raw, resume=True)
+    return refresh.clean_up(wh)
 
 
 # --------------------------------------------------------------- pipelines

@@ -72,6 +72,12 @@ class _Changes:
             self.add(stored.where(F.col(BATCH_COLUMN).isin(*hit)).join(gone, same, "left_anti"), spec, "-kept")
             self.drop(spec, hit)
 
+    def rewrite(self, rows: DataFrame, spec: TableSpec, batches: set[str]) -> None:
+        """Put ``rows`` in place of what the ``batches`` of a table hold; the batches keep their names."""
+        folder = self.wh.new_version_path(spec.name)
+        rows.where(F.col(BATCH_COLUMN).isin(*batches)).write.partitionBy(BATCH_COLUMN).parquet(folder)
+        self.steps.extend((spec, b, f"{folder}/{BATCH_COLUMN}={b}") for b in sorted(batches))
+
     def release(self) -> None:
         require_all_valid(self.checks)
         self.wh.release(self.steps)
@@ -216,3 +222,36 @@ def reload_log_files(wh: Warehouse, files: DataFrame, lines: DataFrame, paths: D
     _store_users(changes, state, kept)
     changes.release()
     return row_counts(wh, ETL_TABLES)
+
+
+def erase_users(wh: Warehouse, users: DataFrame) -> DataFrame:
+    """Remove all rows of the ``users`` (``userid``) from all tables, then every file that still holds any.
+
+    Returns the row count of each table.  Times that no other event needs go too; facts that
+    stay keep their ids.
+    """
+    _prepare(wh)
+    changes = _Changes(wh)
+    users = written(users.select("userid").where("userid is not null").distinct(), "erased_users")
+    staged = rows_by_file(wh, STAGING_EVENTS)
+    erased = written(staged.join(users, "userid", "left_semi").select("ts", BATCH_COLUMN), "erased_events")
+    hit = {r[0] for r in erased.select(BATCH_COLUMN).distinct().collect()}
+    if hit:
+        left = staged.join(users, "userid", "left_anti").select(staged.columns)
+        changes.rewrite(left, STAGING_EVENTS, hit)
+        seconds = erased.select(start_time("ts").alias("start_time")).distinct()
+        changes.take_out(seconds.subtract(left.select(start_time("ts").alias("start_time"))), TIME)
+        for spec, column in ((USERS_MAX_TS, "userid"), (USERS, "user_id"), (SONGPLAYS, "user_id")):
+            changes.take_out(users.select(F.col("userid").alias(column)), spec)
+        changes.release()
+    clean_up(wh)
+    return row_counts(wh, ETL_TABLES)
+
+
+def clean_up(wh: Warehouse) -> DataFrame:
+    """Delete old table versions, leftovers of stopped runs and scratch files: rows and deleted files of each table."""
+    for spec in (STAGING_EVENTS, STAGING_SONGS):
+        wh.drop(f"{spec.name}_by_file")  # made again when needed; it would hold on to old files
+    deleted = wh.delete_old_files()
+    rows = [(spec.name, wh.read(spec.name).count(), deleted.get(spec.name, 0)) for spec in ETL_TABLES]
+    return wh.spark.createDataFrame(rows, "table_name string, row_count bigint, deleted_files bigint")

@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Scratch folders that this process made, oldest first.
+_scratch_made: list[str] = []
+
+
 class DataQualityError(RuntimeError):
     """Raised when a table would violate its declared constraints."""
 
@@ -55,7 +59,47 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint folder for one job's outputs."""
-    return _join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    folder = _join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    _scratch_made.append(folder)
+    return folder
+
+
+def scratch_count() -> int:
+    """How many scratch folders this process has made; pass it to ``delete_scratch`` later."""
+    return len(_scratch_made)
+
+
+def delete_scratch(spark: SparkSession, since: int, keep: str = "") -> None:
+    """Delete the scratch folders made after the first ``since``, but not those at or around ``keep``.
+
+    Frames that still read them can't be used any more.
+    """
+    for folder in _scratch_made[since:]:
+        if not keep.startswith(folder):
+            delete_unused(spark, folder, set())
+
+
+def delete_unused(spark: SparkSession, folder: str, used: set[str]) -> int:
+    """Delete a folder that this process made, but nothing at, in or around the folders ``used``; the files deleted."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return 0
+    here = path.toUri().getPath()
+    if any(here == u or here.startswith(u + "/") for u in used):
+        return 0
+    if any(u.startswith(here + "/") for u in used):
+        inner = [f.getPath().toString() for f in files.listStatus(path) if f.isDirectory()]
+        return sum(delete_unused(spark, f, used) for f in inner)
+    deleted = sum(1 for f in _files_below(files, path) if not f.startswith(("_", ".")))
+    files.delete(path, True)
+    return deleted
+
+
+def _files_below(files, path):
+    found = files.listFiles(path, True)
+    while found.hasNext():
+        yield found.next().getPath().getName()
 
 
 def path_join(base: str, *parts: str) -> str:

@@ -5,7 +5,7 @@ below one root folder.  Each write goes to a new version folder and is
 registered under a staging name first; the public name is switched to it
 only after the write has committed, so a job stopped at any point never
 leaves a half-written table under the public name.  Old version folders
-are left in place (they may still be read by running queries).
+stay, as running queries may still read them, until ``delete_old_files``.
 
 Layouts mirror the warehouse declarations of the original schema:
 
@@ -23,7 +23,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.schemas import TableSpec
-from playmart.session import path_join
+from playmart.session import delete_scratch, delete_unused, path_join, scratch_count
 
 RUN_PROPERTY = "playmart.run_id"
 BATCH_COLUMN = "load_batch"
@@ -57,8 +58,11 @@ class Warehouse:
     # Write tasks (and files) per bucket; more than one spreads a hot key's
     # bucket over several tasks instead of one.
     files_per_bucket: int = 1
+    # Version folders that this object made, with their table.
+    _made: list[tuple[str, str]] = field(default_factory=list, repr=False)
 
     def __post_init__(self) -> None:
+        self._scratch_before = scratch_count()
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION '{self.root}'"
         )
@@ -101,7 +105,9 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def _version_path(self, name: str, token: str) -> str:
-        return path_join(self.root, name, f"v-{token}")
+        folder = path_join(self.root, name, f"v-{token}")
+        self._made.append((name, folder))
+        return folder
 
     def create_empty(self, spec: TableSpec, layout: str = "plain", batched: bool = False) -> None:
         """Create an empty typed table; fails if the table already exists.
@@ -122,6 +128,33 @@ class Warehouse:
             f"LOCATION '{path}'"
         )
 
+    # -------------------------------------------------------------- clean-up
+    def _folders_in_use(self) -> set[str]:
+        """Where the rows of all tables lie."""
+        folders = []
+        for row in self.spark.sql(f"SHOW TABLES IN {quote(self.database)}").where("not isTemporary").collect():
+            name = row["tableName"]
+            if self.is_batched(name):
+                folders += [self.batch_folder(name, batch) for batch in self.batches(name)]
+            else:
+                folders.append(self._description(name)[1])
+        return {urlparse(f).path.rstrip("/") for f in folders}
+
+    def delete_old_files(self) -> dict[str, int]:
+        """Delete what this object wrote and no table needs any more; the files deleted for each table.
+
+        That is older versions, leftovers of stopped runs and scratch files.  What other
+        processes wrote stays.  No run may be writing, and queries that started before
+        must have ended.
+        """
+        self.finish_release()
+        self.discard_unpublished()
+        used, deleted = self._folders_in_use(), {}
+        for name, folder in self._made:
+            deleted[name] = deleted.get(name, 0) + delete_unused(self.spark, folder, used)
+        delete_scratch(self.spark, self._scratch_before, keep=self.root)
+        return deleted
+
     # ---------------------------------------------------------------- writes
     def _layout(self, df: DataFrame, spec: TableSpec, layout: str):
         if layout == "bucketed":

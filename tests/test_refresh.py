@@ -97,3 +97,49 @@ def test_corrected_files_replace_what_they_gave(spark, sf001):
         assert _contents(wh) == want
         after = _ids(wh)
         assert len(after) < len(before) and all(before[k] == v for k, v in after.items() if k in before)
+
+
+def _stored_users(wh):
+    """User ids in any file below the warehouse and the scratch folders of this session."""
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+    found = set()
+    for path in glob.glob(os.path.join(os.path.dirname(wh.root.replace("file:", "")), "**", "*.parquet"), recursive=True):
+        file = pq.ParquetFile(path)
+        for name in {"userid", "user_id"} & set(file.schema_arrow.names):
+            found |= set(file.read([name])[name].to_pylist())
+    return found
+
+
+def test_erased_users_leave_no_trace(spark, sf001, tmp_path, monkeypatch):
+    from playmart import session
+    monkeypatch.setattr(session, "checkpoint_dir", lambda spark: str(tmp_path))
+    wh = jobs._filled_warehouse(spark, sf001, "erase")
+    events = jobs._events(spark, sf001)
+    erased = events.where("page = 'Cancellation Confirmation' and userid is not null").select("userid").distinct()
+    gone = {r[0] for r in erased.collect()} or {events.where("userid is not null").first()["userid"]}
+    ids = _ids(wh)
+    refresh.erase_users(wh, spark.createDataFrame([(u,) for u in gone], "userid int"))
+    assert gone and not gone & _stored_users(wh)
+    left = events.where(F.col("userid").isNull() | ~F.col("userid").isin(*gone))
+    fresh = jobs.new_warehouse(spark, "left")
+    pipeline.build_star(fresh, left, jobs._songs(spark, sf001))
+    assert rows_of(wh.read("staging_events")) == rows_of(left)
+    for spec in pipeline.STAR_ORDER:
+        assert rows_of(wh.read(spec.name).drop("songplay_id")) == rows_of(fresh.read(spec.name).drop("songplay_id")), spec.name
+    assert _ids(wh).items() <= ids.items()
+
+
+def test_a_clean_up_keeps_current_tables(spark, sf001, full):
+    rows = {r["table_name"]: r for r in jobs.clean_up_storage(spark, sf001).collect()}
+    assert all(r["row_count"] == len(full[name]) for name, r in rows.items())
+    assert all(r["deleted_files"] > 0 for r in rows.values())
+    raw = jobs._raw(spark, sf001)
+    wh = _full_load(spark, _early(raw))
+    refresh.clean_up(wh)
+    refresh.take_in_new_files(wh, raw)
+    refresh.clean_up(wh)
+    assert _contents(wh) == full
+    assert {r["deleted_files"] for r in refresh.clean_up(wh).collect()} == {0}
