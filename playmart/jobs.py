@@ -646,8 +646,9 @@ def upsert_users_dim(spark, folder):
     events = _events(spark, folder)
     before = events.where(F.col("ts") < F.lit(BATCH_CUTOFF_MS))
     batch = events.where(F.col("ts") >= F.lit(BATCH_CUTOFF_MS))
-    pipeline.publish_users_state(wh, before, "000000000000")
-    pipeline.merge_users(wh, batch, "000000000001")
+    pipeline.merge_users(wh, before, "2018")
+    pipeline.publish_users(wh)
+    pipeline.merge_users(wh, batch, "2019")
     return pipeline.publish_users(wh)
 
 

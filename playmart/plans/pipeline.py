@@ -30,8 +30,8 @@ from playmart.schemas import (
     USERS, USERS_MAX_TS, TableSpec, struct_of,
 )
 from playmart.sources.files import file_date
-from playmart.session import DataQualityError, path_join
-from playmart.sources.tables import FULL_LOAD, RELEASE, BucketedState, Warehouse
+from playmart.session import DataQualityError
+from playmart.sources.tables import FULL_LOAD, RELEASE, Warehouse
 
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
 
@@ -334,43 +334,24 @@ def users_state(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_users_state(state: DataFrame, batch_events: DataFrame) -> DataFrame:
-    """Upsert a batch into a users state by user id.
-
-    A user whose batch time is later than the stored one takes the
-    batch's rows; an equal time adds the batch's tied rows; an earlier
-    (late-arriving) time changes nothing.  Users absent from the batch
-    keep their rows.
-    """
-    incoming = users_state(batch_events)
-    old = state.groupBy("user_id").agg(F.max("ts").alias("_old_ts"))
-    new = incoming.groupBy("user_id").agg(F.max("ts").alias("_new_ts"))
-    replaced = old.join(new, "user_id").where(F.col("_new_ts") > F.col("_old_ts")).select("user_id")
-    kept = state.join(replaced, "user_id", "left_anti")
-    added = (
-        incoming.join(old, "user_id", "left")
-        .where(F.col("_old_ts").isNull() | (F.col("ts") >= F.col("_old_ts")))
-        .drop("_old_ts")
-    )
-    return kept.unionByName(added)
+def latest_users(state: DataFrame) -> DataFrame:
+    """Each user's state rows at their latest event time: later rows win, equal times stay side by side."""
+    return latest_per_key(state, "user_id", "ts").select(*USERS_STATE.columns)
 
 
-def users_store(wh: Warehouse) -> BucketedState:
-    """The users state (users rows plus the event time they describe), bucketed by user id."""
-    return BucketedState(wh.spark, path_join(wh.root, USERS_STATE.name), USERS_STATE.schema, "user_id",
-                         buckets=wh.num_buckets)
+def merge_users(wh: Warehouse, batch_events: DataFrame, batch: str) -> None:
+    """Add a batch of events to the users state; ``publish_users`` then updates ``users``.
 
-
-def publish_users_state(wh: Warehouse, events: DataFrame, batch_id: str = "000000000000") -> DataFrame:
-    """Store the users state built from ``events`` and publish ``users`` from it."""
-    store = users_store(wh)
-    store.write(users_state(events), list(range(store.buckets)), batch_id)
-    return publish_users(wh)
+    Each batch stores only its own users.  Running the last batch again gives the same
+    result.  The state may lack a required value that a later event supplies; only
+    published rows are checked.
+    """
+    wh.add_increment(users_state(batch_events), USERS_STATE, batch, latest_users)
 
 
 def publish_users(wh: Warehouse) -> DataFrame:
-    """Make the rows of the users state the table ``users``, once they are valid."""
-    staged = wh.stage(users_store(wh).read().select(*USERS.columns), USERS, LAYOUTS[USERS.name])
+    """Make the latest rows of the users state the table ``users``, once they are valid."""
+    staged = wh.stage(latest_users(wh.read(USERS_STATE.name)).select(*USERS.columns), USERS, LAYOUTS[USERS.name])
     try:
         require_valid(wh.read(staged), USERS)
     except DataQualityError:
@@ -378,19 +359,3 @@ def publish_users(wh: Warehouse) -> DataFrame:
         raise
     wh.publish(staged, USERS.name)
     return wh.read(USERS.name)
-
-
-def merge_users(wh: Warehouse, batch_events: DataFrame, batch_id: str) -> None:
-    """Merge a batch of events into the users state; ``publish_users`` then updates ``users``.
-
-    Only the buckets of the batch's users are read and rewritten.  The
-    merge reads the state as it was before ``batch_id``, so running the
-    same batch again gives the same result.  The state may lack a required
-    value that a later event supplies; only published rows are checked.
-    """
-    store = users_store(wh)
-    users = batch_events.where(F.col("userid").isNotNull()).select(
-        store.bucket_of(F.col("userid")).alias("_b")).distinct()
-    touched = sorted(int(r["_b"]) for r in users.collect())
-    if touched:
-        store.write(merge_users_state(store.read(touched, before=batch_id), batch_events), touched, batch_id)

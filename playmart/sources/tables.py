@@ -21,15 +21,13 @@ Layouts mirror the warehouse declarations of the original schema:
 
 from __future__ import annotations
 
-import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playmart.schemas import TableSpec
 from playmart.session import delete_scratch, delete_unused, path_join, scratch_count
@@ -39,6 +37,8 @@ BATCH_COLUMN = "load_batch"
 FULL_LOAD = "full"
 RELEASE = "pending_release"
 _INCOMING = "__incoming_"
+# Once a running result has this many earlier increments, they are combined into one.
+FOLD_EVERY = 16
 
 
 def quote(name: str) -> str:
@@ -323,6 +323,25 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.qualified(name))
         self.drop(RELEASE)
 
+    def add_increment(self, df: DataFrame, spec: TableSpec, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what one batch adds to a running result, such as its counts; readers combine all increments.
+
+        Batches come in the order of their names, and only the last one may be run again:
+        it then takes the place of its first attempt.  So only earlier ones are combined
+        for good, every ``FOLD_EVERY`` batches.
+        """
+        self.finish_release()
+        if not self.exists(spec.name):
+            self.create_empty(spec, "batches")
+        folder = self.write_batch(df, spec, "plain")
+        earlier = sorted(b for b in self.batches(spec.name) if b < batch)
+        if len(earlier) < FOLD_EVERY:
+            self.add_batch(folder, spec, batch)
+            return
+        rows = self.read_batches(spec.name).where(F.col(BATCH_COLUMN) < batch).drop(BATCH_COLUMN)
+        folded = (spec, earlier[-1], self.write_batch(combine(rows), spec, "plain"))
+        self.release([folded, (spec, batch, folder)] + [(spec, old, None) for old in earlier[:-1]])
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to an existing table, matching columns by name."""
         target = self.read(name)
@@ -330,142 +349,3 @@ class Warehouse:
         ordered.write.insertInto(self.qualified(name), overwrite=False)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
-
-
-def _committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The commit records below ``path``; none if nothing was ever committed there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], T._parse_datatype_string(schema))
-
-
-class BatchLog:
-    """An append-only table kept as one folder per load batch.
-
-    Every attempt at a batch writes a new folder and then a one-row commit
-    record naming it; readers take the last committed folder of each batch.
-    A batch retried after a failure therefore replaces its earlier attempt
-    for readers without anything being deleted or rewritten in place.
-    """
-
-    COMMIT = "batch_id string, folder string, committed_ns long"
-
-    def __init__(self, spark: SparkSession, root: str, schema) -> None:
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-
-    def _commits_path(self) -> str:
-        return path_join(self.root, "commits")
-
-    def write(self, df: DataFrame, batch_id: str) -> DataFrame:
-        """Store one batch; returns the batch as stored."""
-        folder = path_join(self.root, "data", f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
-        data = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        data.write.mode("errorifexists").parquet(folder)
-        commit = self.spark.createDataFrame([(str(batch_id), folder, time.time_ns())], self.COMMIT)
-        commit.coalesce(1).write.mode("append").parquet(self._commits_path())
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def folders(self, after: str | None = None) -> list[str]:
-        """The committed folder of each batch (one row per batch reaches the driver)."""
-        commits = _committed(self.spark, self._commits_path(), self.COMMIT)
-        if after is not None:
-            commits = commits.where(F.col("batch_id") > F.lit(after))
-        latest = commits.groupBy("batch_id").agg(F.max_by("folder", "committed_ns").alias("folder"))
-        return sorted(r["folder"] for r in latest.collect())
-
-    def batch_ids(self) -> set[str]:
-        commits = _committed(self.spark, self._commits_path(), self.COMMIT)
-        return {r["batch_id"] for r in commits.select("batch_id").distinct().collect()}
-
-    def read(self, after: str | None = None) -> DataFrame:
-        """All committed batches, or only those with an id above ``after``."""
-        folders = self.folders(after)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def latest(self) -> tuple[str | None, DataFrame]:
-        """``(batch id, rows)`` of the highest committed batch id."""
-        commits = _committed(self.spark, self._commits_path(), self.COMMIT)
-        row = commits.orderBy(F.col("batch_id").desc(), F.col("committed_ns").desc()).first()
-        if row is None:
-            return None, self.spark.createDataFrame([], self.schema)
-        return row["batch_id"], self.spark.read.schema(self.schema).parquet(row["folder"])
-
-    def latest_before(self, batch_id: str) -> DataFrame:
-        """The last committed batch with an id below ``batch_id`` (ids compare as text).
-
-        Used when each batch stores a full snapshot: a retried batch reads
-        the same predecessor again, so its result does not depend on tries.
-        """
-        commits = _committed(self.spark, self._commits_path(), self.COMMIT)
-        row = (
-            commits.where(F.col("batch_id") < F.lit(batch_id))
-            .orderBy(F.col("batch_id").desc(), F.col("committed_ns").desc())
-            .select("folder")
-            .first()
-        )
-        if row is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(row["folder"])
-
-
-class BucketedState:
-    """A keyed table kept as hash buckets; an update rewrites only the buckets it touches.
-
-    Each write stores the new contents of some buckets in a new folder and
-    then one commit record per bucket.  Readers take, for every bucket, the
-    folder of its latest commit.  ``before`` reads the state as it was
-    before a given batch id, so a retried batch merges against the same
-    state as its first attempt.  Nothing is rewritten or deleted in place.
-    """
-
-    COMMIT = "bucket int, folder string, batch_id string, committed_ns long"
-
-    def __init__(self, spark: SparkSession, root: str, schema, key: str, buckets: int = 64) -> None:
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self.key = key
-        self.buckets = buckets
-
-    def bucket_of(self, col) -> "F.Column":
-        return F.pmod(F.hash(col), F.lit(self.buckets))
-
-    def _commits_path(self) -> str:
-        return path_join(self.root, "commits")
-
-    def _current(self, before: str | None = None) -> dict[int, str]:
-        commits = _committed(self.spark, self._commits_path(), self.COMMIT)
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < F.lit(before))
-        latest = commits.groupBy("bucket").agg(
-            F.max_by("folder", F.struct("batch_id", "committed_ns")).alias("folder")
-        )
-        return {int(r["bucket"]): r["folder"] for r in latest.collect() if r["folder"]}
-
-    def read(self, buckets: list[int] | None = None, before: str | None = None) -> DataFrame:
-        current = self._current(before)
-        folders = [f for b, f in sorted(current.items()) if buckets is None or b in buckets]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def write(self, rows: DataFrame, touched: list[int], batch_id: str) -> None:
-        """Store ``rows`` as the new contents of the ``touched`` buckets."""
-        folder = path_join(self.root, "data", f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
-        data = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        data = data.withColumn("_bucket", self.bucket_of(F.col(self.key)))
-        data.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
-        stored = self.spark.read.parquet(folder)
-        filled = {int(r["_bucket"]) for r in stored.select("_bucket").distinct().collect()}
-        now = time.time_ns()
-        records = [(b, path_join(folder, f"_bucket={b}") if b in filled else "", str(batch_id), now)
-                   for b in sorted(set(touched) | filled)]
-        commit = self.spark.createDataFrame(records, self.COMMIT)
-        commit.coalesce(1).write.mode("append").parquet(self._commits_path())

@@ -92,7 +92,7 @@ def test_merge_ignores_late_rows_and_keeps_ties(spark):
     batch = spark.createDataFrame(
         [(1, 11, "A", "a", "F", "paid"), (2, 20, "B", "b", "M", "paid"), (3, 5, "C", "c", None, "free"),
          (4, 40, "D", "d", "F", "free")], cols)
-    merged = pipeline.merge_users_state(pipeline.users_state(old), batch)
+    merged = pipeline.latest_users(pipeline.users_state(old).union(pipeline.users_state(batch)))
     got = sorted((r.user_id, r.level, r.ts) for r in merged.collect())
     assert got == [(1, "paid", 11), (2, "free", 20), (2, "paid", 20), (3, "paid", 30), (4, "free", 40)]
 
@@ -165,21 +165,16 @@ def test_restart_leaves_the_tables_of_an_uninterrupted_run(spark, sf001):
         assert rows_of(stopped.read(spec.name)) == rows_of(clean.read(spec.name)), spec.name
 
 
-def test_users_merge_rewrites_only_touched_buckets_and_retries_cleanly(spark):
+def test_a_merged_batch_of_users_can_be_run_again(spark):
     # Made-up events: batch 1 builds three users, batch 2 updates user 1 only.
     cols = "userid int, ts bigint, firstname string, lastname string, gender string, level string"
     first = spark.createDataFrame([(1, 10, "A", "a", "F", "free"), (2, 20, "B", "b", "M", "free"),
                                    (3, 30, "C", "c", None, "paid")], cols)
     second = spark.createDataFrame([(1, 11, "A", "a", "F", "paid"), (1, 11, "A", "a", "F", "paid")], cols)
-    wh = jobs.new_warehouse(spark, "buckets")
-    pipeline.publish_users_state(wh, first, "000000000000")
-    store = pipeline.users_store(wh)
-    before = store._current()
-    pipeline.merge_users(wh, second, "000000000001")
-    pipeline.merge_users(wh, second, "000000000001")  # a retried batch
-    after = store._current()
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert changed == {int(r[0]) for r in spark.range(1).select(store.bucket_of(F.lit(1))).collect()}
+    wh = jobs.new_warehouse(spark, "merge")
+    pipeline.merge_users(wh, first, "a")
+    for _ in range(2):
+        pipeline.merge_users(wh, second, "b")
     got = sorted((r.user_id, r.level) for r in pipeline.publish_users(wh).collect())
     assert got == [(1, "paid"), (1, "paid"), (2, "free"), (3, "paid")]
     assert wh.read("users").count() == 4

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.plans import activity, analytics, loading, star
 from playmart.schemas import STAGING_EVENTS
 from playmart.sources import staged as st
+from playmart.sources import tables
 from playmart.sources.tables import Warehouse
 from playmart.streaming import jobs as sj
-from tests.conftest import rows_of
+from tests.conftest import data_dir, rows_of
 
 
 def _write_chunks(spark, folder, target, parts):
@@ -27,39 +30,52 @@ def _write_chunks(spark, folder, target, parts):
 def _twice(spark, folder, start):
     root = tempfile.mkdtemp(prefix="playmart-stream-")
     source, ckpt = f"{root}/source", f"{root}/checkpoint"
+    wh = Warehouse(spark, f"s_{uuid.uuid4().hex[:8]}", f"{root}/wh")
     _write_chunks(spark, folder, source, [0, 1])
-    start(sj.event_stream(spark, source), root, ckpt).awaitTermination()
+    start(sj.event_stream(spark, source), wh, ckpt).awaitTermination()
     _write_chunks(spark, folder, source, [2, 3])
-    start(sj.event_stream(spark, source), root, ckpt).awaitTermination()
-    return root
-
-
-def test_stream_songplays_equals_batch(spark, sf001):
-    songs = st.staged_songs(spark, sf001)
-    root = _twice(spark, sf001, lambda ev, root, ck: sj.start_songplays(ev, songs, f"{root}/sink", ck))
-    want = star.songplay_rows(st.staged_events(spark, sf001), songs)
-    assert rows_of(sj.read_songplays(spark, f"{root}/sink")) == rows_of(want)
-
-
-def test_stream_hourly_plays_equals_batch(spark, sf001, monkeypatch):
-    monkeypatch.setattr(sj, "COMPACT_EVERY", 3)
-    root = _twice(spark, sf001, lambda ev, root, ck: sj.start_hourly_plays(ev, f"{root}/hourly", ck))
-    want = activity.hourly_plays(st.staged_events(spark, sf001))
-    assert rows_of(sj.read_hourly_plays(spark, f"{root}/hourly")) == rows_of(want)
-    snap_id, _ = sj._hourly_logs(spark, f"{root}/hourly")[1].latest()
-    assert snap_id is not None
-
-
-def test_stream_users_and_top_songs_equal_batch(spark, sf001):
-    wh = Warehouse(spark, f"s_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="playmart-wh-"))
-    _twice(spark, sf001, lambda ev, root, ck: sj.start_users_latest(ev, wh, ck))
-    events = st.staged_events(spark, sf001)
-    assert rows_of(sj.read_users_latest(wh)) == rows_of(star.dim_users(events))
-    songs = st.staged_songs(spark, sf001)
-    wh2 = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="playmart-wh-"))
-    _twice(spark, sf001, lambda ev, root, ck: sj.start_top_songs(ev, songs, f"{root}/partials", wh2, ck))
-    want = analytics.top_songs(star.songplay_rows(events, songs), songs)
-    assert [tuple(r) for r in sj.read_top_songs(wh2).collect()] == [tuple(r) for r in want.collect()]
+    start(sj.event_stream(spark, source), wh, ckpt).awaitTermination()
+    return wh
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_stream_songplays_and_their_counts_equal_batch(spark, which, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+    folder = data_dir(which)
+    songs = st.staged_songs(spark, folder)
+    wh = _twice(spark, folder, lambda ev, wh, ck: sj.start_songplays(ev, songs, wh, ck, ("song_id", "location")))
+    facts = star.songplay_rows(st.staged_events(spark, folder), songs)
+    assert rows_of(sj.read_songplays(wh)) == rows_of(facts)
+    assert rows_of(sj.read_plays_by_location(wh)) == rows_of(facts.groupBy("location").count())
+    assert len(wh.batches(sj.PLAY_COUNTS["location"].name)) == 2  # earlier ones were combined
+    want = analytics.top_songs(facts, songs)
+    assert [tuple(r) for r in sj.read_top_songs(wh, songs).collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_a_batch_of_plays_run_again_changes_nothing(spark):
+    # Made-up plays: the second batch repeats one of the first and one without a time.
+    cols = "start_time timestamp_ntz, user_id int, level string, song_id string, artist_id string, session_id int, location string, user_agent string"
+
+    def plays(*rows):
+        return spark.createDataFrame([(t and datetime.datetime(2018, 11, t), 1, "free", s, "A", 1, None, "x") for t, s in rows], cols)
+
+    wh = Warehouse(spark, f"p_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="playmart-wh-"))
+    sj.add_songplays(wh, plays((1, "S1"), (1, "S1"), (None, "S2")), "a")
+    for _ in range(2):
+        new = sj.add_songplays(wh, plays((1, "S1"), (None, "S2"), (3, "S3")), "b")
+        assert [r.song_id for r in new.collect()] == ["S3"]
+    sj.add_songplays(wh, plays(), "c")
+    assert sorted(r.song_id for r in sj.read_songplays(wh).collect()) == ["S1", "S2", "S3"]
+
+
+def test_stream_hourly_plays_equals_batch(spark, sf001):
+    wh = _twice(spark, sf001, sj.start_hourly_plays)
+    assert rows_of(sj.read_hourly_plays(wh)) == rows_of(activity.hourly_plays(st.staged_events(spark, sf001)))
+
+
+def test_stream_publishes_users(spark, sf001):
+    wh = _twice(spark, sf001, sj.start_users_latest)
+    assert rows_of(wh.read("users")) == rows_of(star.dim_users(st.staged_events(spark, sf001)))
 
 
 def test_stream_log_ingest_stages_each_file_once(spark, sf001):

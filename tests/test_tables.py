@@ -8,11 +8,15 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playmart.plans import analytics, star
-from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS
+from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS, TableSpec, struct_of
 from playmart.sources import staged as st
+from playmart.sources import tables
 from playmart.sources.tables import Warehouse
+from tests.conftest import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -111,17 +115,18 @@ def test_scans_prune_columns_and_push_filters(spark, sf01):
     assert "auth" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_batch_log_retry_replaces_earlier_attempt(spark):
-    from pyspark.sql import types as T
-    from playmart.sources.tables import BatchLog
-    schema = T.StructType([T.StructField("k", T.IntegerType())])
-    log = BatchLog(spark, tempfile.mkdtemp(prefix="playmart-log-"), schema)
-    assert log.read().count() == 0
-    log.write(spark.createDataFrame([(1,), (2,)], schema), "a")
-    log.write(spark.createDataFrame([(3,)], schema), "b")
-    log.write(spark.createDataFrame([(1,), (2,), (9,)], schema), "a")
-    assert sorted(r.k for r in log.read().collect()) == [1, 2, 3, 9]
-    assert log.batch_ids() == {"a", "b"}
+def test_increments_combine_and_the_last_can_be_run_again(spark, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+    spec = TableSpec(name="counts", schema=struct_of(("k", T.StringType()), ("n", T.LongType())))
+    wh = Warehouse(spark, f"inc_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="playmart-inc-"))
+
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    for batch in "abbcddef":  # b and d run twice
+        wh.add_increment(spark.createDataFrame([(batch, 1), ("all", 1)], spec.schema), spec, batch, total)
+        assert len(wh.batches("counts")) <= 3
+    assert rows_of(total(wh.read("counts"))) == rows_of(spark.createDataFrame([("all", 6)] + [(x, 1) for x in "abcdef"], spec.schema))
 
 
 def test_colocated_counts_equal_plain_join(spark, sf01):
@@ -131,19 +136,6 @@ def test_colocated_counts_equal_plain_join(spark, sf01):
     assert sorted(tuple(r) for r in jobs.join_colocated(spark, sf01).collect()) == want
 
 
-def test_batch_log_snapshot_predecessor(spark):
-    from pyspark.sql import types as T
-    from playmart.sources.tables import BatchLog
-    schema = T.StructType([T.StructField("k", T.IntegerType())])
-    log = BatchLog(spark, tempfile.mkdtemp(prefix="playmart-snap-"), schema)
-    assert log.latest_before("000001").count() == 0
-    log.write(spark.createDataFrame([(1,)], schema), "000001")
-    log.write(spark.createDataFrame([(1,), (2,)], schema), "000002")
-    log.write(spark.createDataFrame([(7,)], schema), "000001")
-    assert sorted(r.k for r in log.latest_before("000002").collect()) == [7]
-    assert sorted(r.k for r in log.latest_before("000003").collect()) == [1, 2]
-
-
 def test_skew_safe_plan_shapes(spark, sf01):
     from playmart.plans import activity
     ev, so = st.staged_events(spark, sf01), st.staged_songs(spark, sf01)
