@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playmart.operators import matching, quality
 from playmart.operators.ids import dense_ids_distinct
 from playmart.operators.latest import latest_per_key as _latest_rows
-from playmart.plans import activity, affinity, analytics, approx, loading, pipeline, refresh, star
+from playmart.plans import activity, affinity, analytics, approx, cancellations, loading, pipeline, refresh, repair, star
 from playmart.schemas import (
     ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, USERS_MAX_TS,
 )
@@ -163,6 +163,11 @@ def recommend_songs(spark, folder):
     return affinity.recommend_songs(_fact_rows(spark, folder).where(before))
 
 
+def predict_cancellations(spark, folder):
+    """How likely each listener is to cancel from 2019 on, learned from the events before."""
+    return cancellations.predict_cancellations(_events(spark, folder), BATCH_CUTOFF_MS)
+
+
 def artist_identity_groups(spark, folder):
     """Artist ids that stand for one artist because they share names, directly or through other ids."""
     return affinity.artist_identity_groups(_songs(spark, folder))
@@ -184,6 +189,11 @@ def sessionize_events(spark, folder):
     return activity.sessionize(_events(spark, folder))
 
 
+def peak_concurrent_listeners(spark, folder):
+    """For each day, the most users listening at the same moment, and when that was."""
+    return activity.peak_concurrent_listeners(_events(spark, folder))
+
+
 def duplicate_event_rows(spark, folder):
     """Staged event rows occurring more than once, with their copy counts."""
     return activity.duplicate_event_rows(_events(spark, folder))
@@ -518,6 +528,12 @@ def load_reconciliation(spark, folder):
     return loading.reconcile_log_files(st.log_lines(spark, folder), good, bad, json_load_auto(spark, folder))
 
 
+def raw_field_inventory(spark, folder):
+    """Every field that the raw log lines and song files carry, with its types."""
+    raw = _raw(spark, folder)
+    return loading.raw_field_inventory(raw.lines, raw.paths, raw.docs)
+
+
 def _filled_warehouse(spark, folder, label: str) -> Warehouse:
     """A new warehouse with the given events and songs as staged rows, and the star built from them."""
     wh = new_warehouse(spark, label)
@@ -640,6 +656,22 @@ def append_songplays_batch(spark, folder):
     return pipeline.append_songplays(wh, batch, songs)
 
 
+def merge_duplicate_songs(spark, folder):
+    """Song ids of one recording merged in a stored star; the recordings that had several."""
+    wh = new_warehouse(spark, "merge_songs")
+    events, songs = _events(spark, folder), _songs(spark, folder)
+    pipeline.build_star(wh, events, songs)
+    return repair.merge_duplicate_songs(wh, songs)
+
+
+def recover_unmatched_plays(spark, folder):
+    """Facts of plays that spell their song differently from the catalog, added to the stored fact."""
+    wh = new_warehouse(spark, "recover")
+    events, songs = _events(spark, folder), _songs(spark, folder)
+    _store(wh, star.fact_songplays(events, songs), SONGPLAYS)
+    return repair.recover_unmatched_plays(wh, events, songs)
+
+
 def upsert_users_dim(spark, folder):
     """Users built from 2018 events, then merged with the 2019 batch."""
     wh = new_warehouse(spark, "upsert")

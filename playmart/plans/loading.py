@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.time import start_time
@@ -22,7 +22,7 @@ from playmart.operators.matching import CATALOG_KEYS, match_condition, plays
 from playmart.plans.star import songplay_candidates
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.files import file_date
-from playmart.sources.json_records import bad_rows, good_rows, key_path, parse_records, split_by_reason
+from playmart.sources.json_records import bad_rows, good_rows, key_path, object_shape, parse_records, split_by_reason
 
 LINE_KEYS = ["path", "line_no"]
 DOC_KEYS = ["path"]
@@ -113,3 +113,33 @@ def late_log_lines(good_lines: DataFrame) -> DataFrame:
     return dated.where(F.col("event_date") < F.col("file_date")).withColumn(
         "days_late", F.datediff("file_date", "event_date").cast("int")
     )
+
+
+# ---------------------------------------------------------------- raw fields
+def raw_fields(records: DataFrame, text_col: str, staged: Column) -> DataFrame:
+    """Every field of the JSON objects in ``text_col``, by type: how many have it, and the first and last path.
+
+    ``staged`` says whether the column ``field`` feeds a staged column.  A key that repeats within an
+    object counts with its last value.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    objects = records.where(object_shape(F.col(text_col))).select("path", F.try_parse_json(text_col).alias("_object"))
+    fields = objects.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("_object").outer())).select("path", F.col("key").alias("field"), "value")
+    found = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    names = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+    json_type = F.lit("number")
+    for name, said in names.items():
+        json_type = F.when(found == name, said).otherwise(json_type)
+    counts = fields.groupBy("field", json_type.alias("json_type")).agg(
+        F.count("*").alias("records"), F.min("path").alias("first_path"), F.max("path").alias("last_path"))
+    return counts.withColumn("staged", staged)
+
+
+def raw_field_inventory(lines: DataFrame, paths: DataFrame, docs: DataFrame) -> DataFrame:
+    """The fields that raw log lines and song files carry, so that new, dropped or retyped ones show."""
+    key = F.replace(F.replace(F.col("field"), F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'"))
+    listed = [r["json_path"] for r in paths.select("json_path").distinct().collect()]
+    named = F.concat(F.lit("$['"), key, F.lit("']")).isin(*listed) | F.concat(F.lit("$."), "field").isin(*listed)
+    events = raw_fields(lines, "line", named).select(F.lit("log_lines").alias("source"), "*")
+    songs = raw_fields(docs, "body", F.col("field").isin(*STAGING_SONGS.columns)).select(F.lit("song_docs").alias("source"), "*")
+    return events.unionByName(songs)

@@ -26,7 +26,7 @@ from playmart.operators.latest import latest_per_key
 from playmart.operators.quality import require_all_valid, require_valid
 from playmart.plans import loading, star
 from playmart.schemas import (
-    ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, TIME,
+    ARTISTS, SONGPLAY_COLUMNS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, TIME,
     USERS, USERS_MAX_TS, TableSpec, struct_of,
 )
 from playmart.sources.files import file_date
@@ -297,6 +297,13 @@ def append_songplays(wh: Warehouse, batch_events: DataFrame, songs: DataFrame) -
     return wh.append(facts, SONGPLAYS.name).where(F.col("songplay_id") >= int(start))
 
 
+def unseen_facts(found: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the distinct fact rows ``found`` that are not stored yet; nulls are equal."""
+    # Only facts of the same song and second can be equal; that leaves few of the stored ones to compare.
+    near = stored.join(found.select("start_time", "song_id").distinct(), ["start_time", "song_id"], "left_semi")
+    return found.select(*SONGPLAY_COLUMNS).subtract(near.select(*SONGPLAY_COLUMNS))
+
+
 def append_times(wh: Warehouse, batch_events: DataFrame) -> None:
     """Append the event times of a batch that ``time`` does not hold yet.
 

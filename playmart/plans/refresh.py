@@ -25,7 +25,7 @@ from playmart.operators.ids import assign_dense_ids, written
 from playmart.operators.quality import require_all_valid
 from playmart.plans import loading, star
 from playmart.plans.pipeline import (
-    DOC_QUARANTINE, ETL_TABLES, LAYOUTS, LINE_QUARANTINE, LOADED_FILES, QUARANTINES, RawInputs, row_counts, users_state,
+    DOC_QUARANTINE, ETL_TABLES, LAYOUTS, LINE_QUARANTINE, LOADED_FILES, QUARANTINES, RawInputs, row_counts, unseen_facts, users_state,
 )
 from playmart.schemas import (
     ARTISTS, SONGPLAY_COLUMNS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, USERS_MAX_TS, TableSpec,
@@ -114,10 +114,7 @@ def _store_facts(changes: _Changes, candidates: DataFrame) -> None:
     stored = changes.wh.read(SONGPLAYS.name)
     last = stored.agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
     found = written(candidates.distinct(), "songplays")
-    # Only facts of the same song and second can be equal; that leaves few of the stored ones to compare.
-    near = stored.join(found.select("start_time", "song_id").distinct(), ["start_time", "song_id"], "left_semi").select(*SONGPLAY_COLUMNS)
-    new = found.select(*SONGPLAY_COLUMNS).join(near, _equal(found, near, SONGPLAY_COLUMNS), "left_anti")
-    changes.add(assign_dense_ids(new, "songplay_id", start=int(last) + 1), SONGPLAYS)
+    changes.add(assign_dense_ids(unseen_facts(found, stored), "songplay_id", start=int(last) + 1), SONGPLAYS)
 
 
 def _store_users(changes: _Changes, state: DataFrame, kept: DataFrame | None = None) -> None:

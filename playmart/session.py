@@ -114,9 +114,8 @@ def recommended_conf(shared_checkpoint_dir: str, cores: int, input_bytes: int =
     shuffle partitions and splits skewed ones (a hot song or user).  The
     initial shuffle partition count gives each task about 256 MB of the
     input (``input_bytes``) and at least three tasks per core, so partitions
-    fit in executor memory before adaptive coalescing.  RocksDB keeps large
-    streaming dedup state off the heap; the checkpoint folder must be shared
-    by all executors.
+    fit in executor memory before adaptive coalescing.  The checkpoint folder
+    must be shared by all executors.
     """
     partitions = max(8, cores * 3, input_bytes // (256 * 1024 * 1024))
     return {
@@ -127,6 +126,4 @@ def recommended_conf(shared_checkpoint_dir: str, cores: int, input_bytes: int =
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
