@@ -22,11 +22,11 @@ _HITS = "query_id bigint, vec_id bigint, score bigint"
 def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """(vec_id, v): each component x as floor(``scale`` * x).
 
-    Vectors that are null or hold a null or a non-finite component are left out.
+    Vectors that are null or hold a null or a non-finite component are left out, as are those without an id.
     """
     x = F.transform("embedding", lambda e: e.cast("double"))
     finite = F.forall("embedding", lambda e: e.isNotNull() & ~F.isnan(e) & (F.abs(e) < F.lit(float("inf"))))
-    return vectors.filter(F.col("embedding").isNotNull() & finite).select(
+    return vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(
         "vec_id", F.transform(x, lambda e: F.floor(e * scale)).alias("v"))
 
 
@@ -52,7 +52,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, pivots: int = 64, annulus_r
     """(query_id, rank, vec_id, score): the ``k`` best other rows for each row where ``is_query`` holds.
 
     ``vectors`` has ``vec_id`` and an integer vector ``v``.  Equal scores go to the smaller
-    ``vec_id``.  ``pivots`` rows with the lowest id hashes serve as pivots; they steer the
+    ``vec_id``.  An id that repeats asks once, and each of its rows can be found.  ``pivots`` rows with the lowest id hashes serve as pivots; they steer the
     search only.  All products are exact as long as they fit in 64 bits.
     """
     vectors = stored(vectors.select("vec_id", "v"), "vectors")
@@ -84,7 +84,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, pivots: int = 64, annulus_r
     pieces = -(-vectors.count() // annulus_rows)
     index = stored(keyed.repartitionByRange(pieces, "pivot", "distance", "vec_id").withColumn("piece", F.spark_partition_id()), "annuli")
     annuli = index.groupBy("pivot", "piece").agg(F.min("distance").alias("low"), F.max("distance").alias("high"))
-    asked = index.filter(is_query).select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"), "pivot", "distance")
+    asked = index.filter(is_query).select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"), "pivot", "distance").dropDuplicates(["query_id"])
     blocks = max(1, -(-asked.count() // query_rows))
     queries = stored(asked.repartitionByRange(blocks, "pivot", "distance", "query_id").withColumn("block", F.spark_partition_id()), "queries")
 

@@ -35,30 +35,31 @@ def plan_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     """Add ``refers_to``: the page that stores the same payload, or null for one stored itself.
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with the largest
-    ``page_id`` stores it.  A null ``html`` is an empty payload.
+    ``page_id`` stores it.  A null ``html`` is an empty payload.  Repeated rows stay one
+    record each, and a page without an id always stores its own payload.
     """
-    html = F.coalesce(F.col("html"), F.lit(""))
-    keys = (pages.filter(F.octet_length("html") >= min_bytes)
-            .select("page_id", F.sha2(html, 256).alias("same")))
+    same = F.when(F.octet_length("html") >= min_bytes, F.sha2("html", 256))
+    keys = pages.select("page_id", same.alias("same")).filter("page_id is not null and same is not null").distinct()
     stored_by = keys.groupBy("same").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = keys.join(stored_by, "same").filter("page_id < refers_to").select("page_id", "refers_to")
-    return pages.drop("refers_to").join(revisits, "page_id", "left")
+    revisits = keys.join(stored_by, "same").filter("page_id < refers_to").select("page_id", F.col("same").alias("_same"), "refers_to")
+    return pages.drop("refers_to").withColumn("_same", same).join(revisits, ["page_id", "_same"], "left").drop("_same")
 
 
 def _clean(uri: str) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", uri)
 
 
-def record_bytes(page_id: int, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
+def record_bytes(page_id: int | None, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
     """One WARC record as a gzip member: a response, or a revisit without the payload."""
     payload = (html or "").encode("utf-8", "surrogatepass")
+    name = b"urn:page:" + (b"unknown" if page_id is None else b"%d" % page_id)
     digest = base64.b32encode(hashlib.sha1(payload).digest())
     block = _HTTP % len(payload) + (payload if refers_to is None else b"")
     fields = [
         b"WARC-Type: " + (b"response" if refers_to is None else b"revisit"),
-        b"WARC-Record-ID: <urn:page:%d>" % page_id,
+        b"WARC-Record-ID: <" + name + b">",
         b"WARC-Date: " + date.encode(),
-        b"WARC-Target-URI: " + (_clean(url).encode("utf-8", "surrogatepass") if url else b"urn:page:%d" % page_id),
+        b"WARC-Target-URI: " + (_clean(url).encode("utf-8", "surrogatepass") if url else name),
         b"WARC-Payload-Digest: sha1:" + digest,
         b"WARC-Block-Digest: sha1:" + base64.b32encode(hashlib.sha1(block).digest()),
         b"Content-Type: application/http;msgtype=response",

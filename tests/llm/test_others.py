@@ -80,3 +80,19 @@ def test_chats_are_the_same_in_any_segments(spark):
 
     assert rendered(1) == rendered(1000)
     assert rendered(1000)[1].startswith("<|user|>\nhi\n\nthere<|end|>\n<|assistant|>\n< |end|>")
+
+
+def test_repeated_pages_and_pages_without_an_id(spark, tmp_path):
+    a, b = "<p>a</p>" * 200, "<p>b</p>" * 200
+    pages = [(1, "u", a), (1, "u", a), (1, "u", b), (2, "u", a), (None, None, a), (None, "u", "short")]
+    rows = warc.archive_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string"), str(tmp_path / "a")).collect()
+    got = sorted((r["record_id"], r["refers_to"] or "", r["payload_bytes"]) for r in rows)
+    assert got == [("<urn:page:1>", "", len(b)), ("<urn:page:1>", "<urn:page:2>", len(a)), ("<urn:page:1>", "<urn:page:2>", len(a)),
+                   ("<urn:page:2>", "", len(a)), ("<urn:page:unknown>", "", 5), ("<urn:page:unknown>", "", len(a))]
+
+
+def test_repeated_vectors_and_vectors_without_an_id(spark):
+    rows = [(None, [9.0]), (0, [1.0]), (0, [1.0]), (1, [2.0]), (1, [2.0]), (2, [1.0])]
+    vectors = topk.integer_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), 1)
+    found = topk.top_k(vectors, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(1, 2), (1, 2), (2, 1)]
