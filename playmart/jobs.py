@@ -23,7 +23,6 @@ from playmart.schemas import (
 )
 from playmart.session import scratch_location
 from playmart.sources import staged as st
-from playmart.sources.files import file_date
 from playmart.sources.tables import Warehouse
 
 # Events before this instant (2019-01-01 00:00:00 UTC) form the "existing"
@@ -622,28 +621,14 @@ def incremental_log_load(spark, folder):
 FIRST_REFRESH_DOCS_BEFORE = "song_data/I"
 
 
-def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
-    return before.withColumnRenamed("row_count", "rows_before").join(after, "table_name").select("table_name", "rows_before", "row_count")
-
-
 def refresh_star(spark, folder):
     """Load early log and song files, then all files: rows of each table before and after."""
     wh = new_warehouse(spark, "refresh")
     raw = _raw(spark, folder)
     early = pipeline.RawInputs(pipeline.log_files_up_to(raw.lines, FIRST_LOAD_LAST_DAY), raw.paths,
                                raw.docs.where(F.col("path") < FIRST_REFRESH_DOCS_BEFORE))
-    before = pipeline.run_etl(wh, early)
-    return _before_and_after(before, refresh.take_in_new_files(wh, raw))
-
-
-def reload_corrected_logs(spark, folder):
-    """Reload the log files of December 2018, corrected to their even lines: rows of each table before and after."""
-    wh = new_warehouse(spark, "reload")
-    raw = _raw(spark, folder)
-    before = pipeline.run_etl(wh, raw)
-    december = raw.lines.where(F.date_trunc("month", file_date(F.col("path"))) == F.lit("2018-12-01"))
-    after = refresh.reload_log_files(wh, december.select("path"), december.where(F.col("line_no") % 2 == 0), raw.paths)
-    return _before_and_after(before, after)
+    before = pipeline.run_etl(wh, early).withColumnRenamed("row_count", "rows_before")
+    return before.join(refresh.take_in_new_files(wh, raw), "table_name").select("table_name", "rows_before", "row_count")
 
 
 def append_songplays_batch(spark, folder):

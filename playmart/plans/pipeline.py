@@ -84,11 +84,13 @@ class RawInputs:
     docs: DataFrame
 
     def fingerprint(self) -> str:
-        """A run id derived from the files the inputs are read from."""
-        files = []
-        for df in (self.lines, self.paths, self.docs):
-            files.extend(sorted(df.inputFiles()))
-        return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+        """A run id derived from the rows of the inputs, in any order; one more pass over them."""
+        digests = []
+        for i, df in enumerate((self.lines, self.paths, self.docs)):
+            row = F.xxhash64(*df.columns).cast("decimal(20,0)")
+            digests.append(df.agg(F.lit(i).alias("input"), F.count("*"), F.sum(row)))
+        found = digests[0].union(digests[1]).union(digests[2]).collect()
+        return hashlib.sha1(repr(sorted(tuple(map(str, r)) for r in found)).encode()).hexdigest()[:16]
 
 
 def _notify(on_publish: Callable[[str], None] | None, name: str) -> None:

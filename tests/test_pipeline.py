@@ -165,6 +165,18 @@ def test_restart_leaves_the_tables_of_an_uninterrupted_run(spark, sf001):
         assert rows_of(stopped.read(spec.name)) == rows_of(clean.read(spec.name)), spec.name
 
 
+def test_run_ids_follow_the_rows(spark):
+    # Made-up records: what counts is the rows, neither their order nor the files they come from.
+    def run_id(*lines):
+        rows = spark.createDataFrame(lines, "path string, line_no int, line string")
+        paths = spark.createDataFrame([], "position int, column_name string, json_path string")
+        return pipeline.RawInputs(rows, paths, spark.createDataFrame([("s", "{}")], "path string, body string")).fingerprint()
+
+    a, b = ("f", 1, "{}"), ("f", 2, None)
+    assert run_id(a, b) == run_id(b, a)
+    assert len({run_id(a, b), run_id(a), run_id(a, a), run_id(a, b, b), run_id(a, ("f", 2, "")), run_id(a, ("f", 2, "x"))}) == 6
+
+
 def test_a_merged_batch_of_users_can_be_run_again(spark):
     # Made-up events: batch 1 builds three users, batch 2 updates user 1 only.
     cols = "userid int, ts bigint, firstname string, lastname string, gender string, level string"

@@ -95,3 +95,15 @@ def test_stream_log_ingest_stages_each_file_once(spark, sf001):
     bad = loading.bad_log_lines(loading.parse_log_lines(lines, paths)).groupBy("reason").count()
     assert bad.count() > 0
     assert rows_of(wh.read("quarantine_log_lines").groupBy("reason").count()) == rows_of(bad)
+
+
+def test_stream_log_ingest_takes_the_named_files_only(spark, tmp_path):
+    # Made-up log files; the name of the second also reads as a pattern for the first.
+    wh = Warehouse(spark, f"n_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
+    (tmp_path / "src").mkdir()
+    for name, users in (("day 1.json", (1, 2)), ("day [1].json", (3,)), ("empty.json", ())):
+        (tmp_path / "src" / name).write_text("".join(f'{{"userId": "{u}"}}\r\n\n' for u in users))
+        stream = sj.log_file_stream(spark, str(tmp_path / "src"), 1)
+        sj.start_log_ingest(stream, {"userid": "$.userId"}, wh, str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(r.userid for r in wh.read(STAGING_EVENTS.name).collect()) == [1, 2, 3]
+    assert wh.read("quarantine_log_lines").isEmpty() and wh.read("loaded_log_files").count() == 2  # a file without lines leaves no trace
