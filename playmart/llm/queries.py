@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, chat, negatives, packing, phrases, quality, repeats, sharding, similar, substrings, topk, toxicity, warc
+from playmart.llm import bpe, chat, packing, phrases, quality, repeats, sharding, similar, substrings, topk, toxicity, warc
 from playmart.llm.storage import small_batches, stored, table
 
 
@@ -97,12 +97,6 @@ def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return phrases.collocations(table(spark, folder, "documents"))
 
 
-def near_misses(spark: SparkSession, folder: str) -> DataFrame:
-    """Hard negatives for every hundredth vector; every seventh label is moved to the next class first."""
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return negatives.hard_negatives(negatives.labelled_vectors(table(spark, folder, "embeddings"), label), F.col("vec_id") % 100 == 0)
-
-
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """All documents scored for toxicity by a model that never saw a fifth of the labels."""
     docs = table(spark, folder, "documents")

@@ -15,7 +15,7 @@ SCHEMAS = {
 }
 OPERATORS = [
     "archived_pages", "packed_documents", "encoded_documents", "nearest_vectors", "without_repeated_strings", "similar_documents",
-    "judged_documents", "formatted_chats", "without_earlier_passages", "sharded_documents", "frequent_phrases", "near_misses", "toxicity_scores",
+    "judged_documents", "formatted_chats", "without_earlier_passages", "sharded_documents", "frequent_phrases", "toxicity_scores",
 ]
 
 
