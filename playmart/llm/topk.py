@@ -79,12 +79,16 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, pivots: int = 64, annulus_r
                 far = np.minimum(far, d)
             yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["v"], pa.array(near), pa.array(far)], ["vec_id", "v", "pivot", "distance"])
 
-    keyed = vectors.mapInArrow(to_pivots, "vec_id bigint, v array<bigint>, pivot int, distance double")
+    placed = "vec_id bigint, v array<bigint>, pivot int, distance double"
+    # Equal vectors score alike, so only their k + 1 smallest ids can be among the best k others of any row.
+    nth = F.dense_rank().over(Window.partitionBy("v").orderBy("vec_id"))
+    keyed = vectors.withColumn("nth", nth).filter(F.col("nth") <= k + 1).select("vec_id", "v").mapInArrow(to_pivots, placed)
     # Annuli: runs of the index in the order of pivot and distance, whatever a pivot holds.
     pieces = -(-vectors.count() // annulus_rows)
     index = stored(keyed.repartitionByRange(pieces, "pivot", "distance", "vec_id").withColumn("piece", F.spark_partition_id()), "annuli")
     annuli = index.groupBy("pivot", "piece").agg(F.min("distance").alias("low"), F.max("distance").alias("high"))
-    asked = index.filter(is_query).select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"), "pivot", "distance").dropDuplicates(["query_id"])
+    asked = (vectors.filter(is_query).dropDuplicates(["vec_id"]).mapInArrow(to_pivots, placed)
+             .select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"), "pivot", "distance"))
     blocks = max(1, -(-asked.count() // query_rows))
     queries = stored(asked.repartitionByRange(blocks, "pivot", "distance", "query_id").withColumn("block", F.spark_partition_id()), "queries")
 
