@@ -77,6 +77,26 @@ def test_recommendations_meet_later_plays(spark, sf01):
     assert len(pairs & late) / len(pairs) >= 2 * chance
 
 
+@pytest.mark.parametrize("block", [3, 4096])
+def test_best_songs_equal_rating_every_song(spark, monkeypatch, block):
+    monkeypatch.setattr(affinity, "BLOCK_SONGS", block)
+    monkeypatch.setattr(affinity, "GROUP_USERS", 4)
+    rng = random.Random(5)
+    # Factors and plays made up for the test; listener 1 has heard all songs but two.
+    users = {u: [rng.uniform(-0.2, 1) for _ in range(3)] for u in range(1, 20)}
+    songs = {s: [rng.uniform(0, 1) * 30 / (s + 3) for _ in range(3)] for s in range(1, 90)}
+    heard = {(u, s) for u in users for s in songs if rng.random() < 0.2 and u > 1} | {(1, s) for s in songs if s > 2}
+    got = affinity.best_songs(
+        spark.createDataFrame(list(users.items()), "user_id int, factors array<float>"),
+        spark.createDataFrame(list(songs.items()), "song int, factors array<float>"),
+        spark.createDataFrame(sorted(heard), "user_id int, song int"), 5).collect()
+    want = set()
+    for u, x in users.items():
+        unheard = sorted((-sum(a * b for a, b in zip(x, songs[s], strict=True)), s) for s in songs if (u, s) not in heard)
+        want |= {(u, i + 1, s) for i, (_, s) in enumerate(unheard[:5])}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
 def test_every_log_line_is_accounted_for(spark, sf01):
     rows = jobs.load_reconciliation(spark, sf01).collect()
     assert {r["path"] for r in rows} == {r["path"] for r in st.log_lines(spark, sf01).select("path").distinct().collect()}
