@@ -175,3 +175,21 @@ def test_recommended_settings_are_valid_spark_settings(spark, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_a_hot_keys_bucket_is_written_in_several_parts(spark):
+    wh = Warehouse(spark, f"hot_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="playmart-wh-"), num_buckets=4)
+    settings = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    songs = spark.range(60000).select(
+        F.when(F.col("id") % 3 > 0, "hot").otherwise(F.concat(F.lit("s"), "id")).alias("song_id"), F.sha2(F.col("id").cast("string"), 256).alias("title"),
+        F.lit("a").alias("artist_id"), F.lit(0).alias("year"), F.lit(1.0).alias("duration"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        stored = wh.replace(songs, SONGS, "bucketed")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert stored.where("song_id = 'hot'").select(F.input_file_name()).distinct().count() > 1
+    assert stored.count() == 60000 and stored.exceptAll(songs.select(*stored.columns)).isEmpty()
