@@ -4,7 +4,7 @@ from __future__ import annotations
 
 
 from playmart.plans import star
-from playmart.schemas import SONGPLAY_COLUMNS
+from playmart.schemas import SONGPLAY_COLUMNS, STAGING_EVENTS
 from playmart.sources import staged as st
 from tests.conftest import assert_numbered_rows, assert_same_rows, rows_of
 
@@ -77,3 +77,14 @@ def test_time_fields_at_year_edges(spark):
     assert (0, 4, 44, 11, 2018, 0) in got       # 2018-11-04 is a Sunday
     got_start = {r.start_time.isoformat() for r in star.dim_time(ev).collect()}
     assert "2018-12-31T23:59:59" in got_start
+
+
+def test_only_plays_that_lack_a_value_are_checked_for_nulls(spark):
+    # Plays made up for the test: one whole, one without a level that comes twice.
+    event = dict.fromkeys(STAGING_EVENTS.columns) | {"page": "NextSong", "song": "s", "artist": "a", "length": 1.0, "ts": 1000,
+                                                    "userid": 1, "level": "free", "sessionid": 1, "useragent": "u"}
+    rows = [event, event | {"level": None}, event | {"level": None}]
+    events = spark.createDataFrame([tuple(r[c] for c in STAGING_EVENTS.columns) for r in rows], STAGING_EVENTS.schema)
+    songs = spark.createDataFrame([("s", "a", 1.0, "S1", "A1")], "title string, artist_name string, duration double, song_id string, artist_id string")
+    got = star.incomplete_songplays(events, songs).collect()
+    assert [(r["songplay_id"], r["level"], r["song_id"]) for r in got] == [(1, None, "S1")]
