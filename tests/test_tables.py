@@ -158,6 +158,18 @@ def test_skew_safe_plan_shapes(spark, sf01):
     assert "partial_count" in top
 
 
+def test_pairs_of_related_songs_are_shuffled_once(spark, sf001):
+    from playmart.plans import affinity
+    ev, so = st.staged_events(spark, sf001), st.staged_songs(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(affinity.related_songs(star.songplay_rows(ev, so), so))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange adds up the shared sessions; nothing is joined to the pairs after that.
+    assert sum("hashpartitioning(a#" in line or "hashpartitioning(b#" in line for line in plan.splitlines()) == 1
+
+
 def test_recommended_settings_are_valid_spark_settings(spark, sf001):
     from playmart import jobs
     from playmart.session import recommended_conf
