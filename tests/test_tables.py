@@ -158,6 +158,13 @@ def test_skew_safe_plan_shapes(spark, sf01):
     assert "partial_count" in top
 
 
+def test_level_changes_compare_single_events_in_mixed_hours_only(spark, sf001):
+    from playmart.plans import activity
+    plan = _plan(activity.level_changes(st.staged_events(spark, sf001)))
+    events_window = plan.split("Window [lag(level")[1]
+    assert "LeftSemi" in events_window and "(levels" in events_window
+
+
 def test_pairs_of_related_songs_are_shuffled_once(spark, sf001):
     from playmart.plans import affinity
     ev, so = st.staged_events(spark, sf001), st.staged_songs(spark, sf001)
