@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 
+from playmart.operators import matching
 from playmart.plans import star
 from playmart.schemas import SONGPLAY_COLUMNS, STAGING_EVENTS
 from playmart.sources import staged as st
@@ -88,3 +89,14 @@ def test_only_plays_that_lack_a_value_are_checked_for_nulls(spark):
     songs = spark.createDataFrame([("s", "a", 1.0, "S1", "A1")], "title string, artist_name string, duration double, song_id string, artist_id string")
     got = star.incomplete_songplays(events, songs).collect()
     assert [(r["songplay_id"], r["level"], r["song_id"]) for r in got] == [(1, None, "S1")]
+
+
+def test_long_logs_get_more_tasks_and_large_catalogs_are_not_sorted(spark, sf001, monkeypatch):
+    monkeypatch.setattr(star, "EVENTS_PER_TASK", 100)
+    monkeypatch.setattr(matching, "SMALL_CATALOG", 10)
+    ev, so = st.staged_events(spark, sf001), st.staged_songs(spark, sf001)
+    rows = star.songplay_rows(ev, so)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert f", {-(-ev.count() // 100)}), REPARTITION_BY_NUM" in plan
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert_same_rows(rows, sf001, star.SONGPLAY_ROWS_SQL)
