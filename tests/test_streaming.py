@@ -68,6 +68,25 @@ def test_a_batch_of_plays_run_again_changes_nothing(spark):
     assert sorted(r.song_id for r in sj.read_songplays(wh).collect()) == ["S1", "S2", "S3"]
 
 
+def test_only_keys_of_stored_plays_are_moved(spark, sf001, monkeypatch):
+    monkeypatch.setattr(sj, "PLAYS_PER_TASK", 100)
+    plays = star.songplay_candidates(st.staged_events(spark, sf001), st.staged_songs(spark, sf001))
+    wh = Warehouse(spark, f"k_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="playmart-wh-"))
+    written, plans = wh.write_batch, []
+
+    def write_batch(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, *args)
+
+    monkeypatch.setattr(wh, "write_batch", write_batch)
+    assert sj.add_songplays(wh, plays, "a").count() == plays.distinct().count()
+    assert sj.add_songplays(wh, plays, "b").isEmpty()
+    stored = next(line for line in plans[1].splitlines() if "FileScan" in line and "load_batch" in line)
+    assert stored and "REPARTITION_BY_NUM" in plans[1]
+    # Stored plays enter the shuffle without their texts.
+    assert "null AS _play" in plans[1]
+
+
 def test_stream_hourly_plays_equals_batch(spark, sf001):
     wh = _twice(spark, sf001, sj.start_hourly_plays)
     assert rows_of(sj.read_hourly_plays(wh)) == rows_of(activity.hourly_plays(st.staged_events(spark, sf001)))
