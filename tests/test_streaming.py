@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.plans import activity, analytics, loading, star
+from playmart.plans import activity, analytics, loading, pipeline, star
 from playmart.schemas import STAGING_EVENTS
 from playmart.sources import staged as st
 from playmart.sources import tables
@@ -97,6 +97,16 @@ def test_stream_publishes_users(spark, sf001):
     assert rows_of(wh.read("users")) == rows_of(star.dim_users(st.staged_events(spark, sf001)))
 
 
+def test_latest_users_are_found_without_shuffling_the_events(spark, sf01):
+    events = st.staged_events(spark, sf01)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        plan = pipeline.users_state(events)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_stream_log_ingest_stages_each_file_once(spark, sf001):
     lines, paths = st.log_lines(spark, sf001), st.event_paths(spark, sf001)
     mapping = loading.event_path_map(paths)
