@@ -143,6 +143,30 @@ def test_likely_songs_match_a_full_comparison(spark, which):
     assert len(want) > 20 and got == want
 
 
+def test_similar_names_share_a_piece(spark):
+    # Made-up names, each with up to as many edits as its length allows, at both ends and throughout.
+    names = ["", "abc", "abcde", "the long fields", "a band with quite a long name feat. another"]
+    rows = set()
+    for name in names:
+        for n in range(len(name) // 4 + 2):
+            step = max(1, len(name) // (n + 1))
+            cut, longer, other = name[n:], "#" * n + name, "".join("#" if i % step == 0 and i // step < n else c for i, c in enumerate(name))
+            rows |= {name, cut, longer, name[:len(name) - n], name + "#" * n, other}
+    texts = spark.createDataFrame([(t,) for t in sorted(rows)], "_artist string")
+    got = {tuple(r) for r in repair.similar_names(texts, texts.withColumnRenamed("_artist", "_name")).collect()}
+    pairs = {(a, b, _distance(a, b)) for a in rows for b in rows}
+    assert got == {(a, b, e) for a, b, e in pairs if e <= max(len(a), len(b)) // 5}
+
+
+def test_most_other_plays_are_left_out_before_the_join(spark):
+    few = spark.createDataFrame([("s1", "a", 1.5), ("s2", "b", 0.0)], "song string, artist string, length double")
+    rows = spark.range(20_000).selectExpr("concat('s', id) as song", "if(id = 1, 'a', 'b') as artist", "if(id = 1, 1.5D, -0.0D) as length", "id")
+    left = repair._possible_matches(rows, few, ["song", "artist", "length"])
+    assert left.columns == rows.columns
+    found = [r.id for r in left.collect()]
+    assert {1, 2} <= set(found) and len(found) < 20
+
+
 def test_recovered_plays_are_added_once(spark, sf001):
     events, catalog = st.staged_events(spark, sf001), st.staged_songs(spark, sf001)
     wh = jobs.new_warehouse(spark, "recover")
