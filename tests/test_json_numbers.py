@@ -46,3 +46,16 @@ def test_lines_keep_their_numbers_in_files_of_several_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == sorted((f"log_data/{name}", i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
+
+
+def test_numbering_lines_leaves_them_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.json").write_text("one\ntwo\nthree\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_log_lines(spark, str(tmp_path), marker=None)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "one"), (2, "two"), (3, "three")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
